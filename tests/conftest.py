@@ -22,7 +22,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    extra = {}
+    extra = {"spark.driver.memory": "12g"}
     session = build_session("local[8]", "depotflow-tests", shuffle_partitions=8, extra=extra)
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="depotflow-ckpt-"))
