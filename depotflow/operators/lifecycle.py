@@ -35,6 +35,7 @@ from depotflow.functions.domain import (
     NOT_INVOICED, PARTIAL, PENDING, REJECTED, WAREHOUSE_MANAGER,
 )
 from depotflow.functions.prefix import gapless_rank, running_total
+from depotflow.session import materialize
 from depotflow.sources.schemas import MONEY
 from depotflow.sources.tables import Tables, load_tables
 
@@ -143,19 +144,24 @@ def judge_commands(t: Tables, commands: DataFrame, state: OrderState) -> DataFra
 
     Extra columns: ``actor_name``; ``delta`` (units a fulfil adds over all lines);
     ``closes`` (the command completes its order); ``new_invoice`` (flag after an
-    invoice flip); ``amount``, ``quantity_sum`` and ``item_count`` for creates.
+    invoice flip); ``amount`` for creates.
+
+    The commands joined with their facts, and the judged result, are each
+    written once to the checkpoint folder: several branches read them, and
+    recomputing their joins per branch would multiply the plan.
     """
-    cmds = command_intake(commands)
+    base = command_intake(commands)
+    well_formed = base.filter(F.col("reason").isNull())
+    pricing = create_pricing(well_formed, t.products)
+    shipping = fulfil_matches(well_formed, state.lines).withColumnRenamed("unknown_products", "unshipped")
     users = t.users.select(F.col("mobile_number").alias("actor_mobile"),
                            F.col("user_type").alias("actor_role"), F.col("user_name").alias("actor_name"))
     customers = t.customers.select("customer_id", F.lit(True).alias("customer_found"))
-    cmds = (cmds.join(users, "actor_mobile", "left")
+    cmds = (base.join(users, "actor_mobile", "left")
             .join(order_facts(state), "order_id", "left")
-            .join(customers, "customer_id", "left"))
-    well_formed = cmds.filter(F.col("reason").isNull())
-    pricing = create_pricing(well_formed, t.products)
-    shipping = fulfil_matches(well_formed, state.lines).withColumnRenamed("unknown_products", "unshipped")
-    cmds = cmds.join(pricing, "seq", "left").join(shipping, "seq", "left")
+            .join(customers, "customer_id", "left")
+            .join(pricing, "seq", "left")
+            .join(shipping, "seq", "left"))
 
     kind = F.col("kind")
     found = F.when(kind == "create", F.col("customer_found")).otherwise(F.col("order_found"))
@@ -163,7 +169,7 @@ def judge_commands(t: Tables, commands: DataFrame, state: OrderState) -> DataFra
            .when(~F.coalesce(role_allows(kind, F.col("actor_role")), F.lit(False)), F.lit("role"))
            .when((kind == "decide") & ~F.col("status").isin(ACCEPTED, REJECTED), F.lit("value"))
            .when(~F.coalesce(found, F.lit(False)), F.lit("order")))
-    cmds = cmds.withColumn("pre_reason", pre)
+    cmds = materialize(cmds.withColumn("pre_reason", pre))
 
     # Decisions: the lowest eligible decide of a Pending order wins.
     eligible = F.col("pre_reason").isNull()
@@ -171,24 +177,25 @@ def judge_commands(t: Tables, commands: DataFrame, state: OrderState) -> DataFra
                  .groupBy("order_id")
                  .agg(F.min_by(F.struct("seq", "status"), F.col("seq")).alias("d"))
                  .select("order_id", F.col("d.seq").alias("decided_seq"), F.col("d.status").alias("decision")))
-    cmds = cmds.join(decisions, "order_id", "left")
     open_from = (F.when(F.col("status0").isin(ACCEPTED, PARTIAL), F.lit(FIRST))
                  .when((F.col("status0") == PENDING) & (F.col("decision") == ACCEPTED), F.col("decided_seq")))
     in_state = F.coalesce(F.col("seq") > open_from, F.lit(False))
     candidate = eligible & kind.isin("fulfil", "complete") & in_state
-    shippable = candidate & ((kind == "complete") | (F.col("unshipped") == 0))
-    cmds = cmds.withColumn("shippable", F.coalesce(shippable, F.lit(False)))
+    shippable = F.coalesce(candidate & ((kind == "complete") | (F.col("unshipped") == 0)), F.lit(False))
 
     # Running shipped total over shippable candidates, from the current line sums.
-    ship = cmds.filter(F.col("shippable")).select(
-        "seq", "order_id", "kind", "delta", "shipped0", "total_quantity0")
+    ship = (cmds.filter(eligible & kind.isin("fulfil", "complete"))
+            .join(decisions, "order_id", "left")
+            .filter(shippable)
+            .select("seq", "order_id", "kind", "delta", "shipped0", "total_quantity0"))
     ship = running_total(ship, ["order_id"], "seq",
                          F.when(F.col("kind") == "fulfil", F.col("delta")).otherwise(F.lit(0)), "shipped_delta")
     ship = ship.withColumn(
         "closes_here", (F.col("kind") == "complete")
         | (F.col("shipped0") + F.col("shipped_delta") >= F.col("total_quantity0")))
     closing = ship.filter("closes_here").groupBy("order_id").agg(F.min("seq").alias("close_seq"))
-    cmds = (cmds.join(ship.select("seq", "shipped_delta"), "seq", "left")
+    cmds = (cmds.join(decisions, "order_id", "left")
+            .join(ship.select("seq", "shipped_delta"), "seq", "left")
             .join(closing, "order_id", "left"))
     after_close = F.coalesce(F.col("seq") > F.col("close_seq"), F.lit(False))
 
@@ -216,9 +223,9 @@ def judge_commands(t: Tables, commands: DataFrame, state: OrderState) -> DataFra
                          .otherwise(F.when(odd, F.lit(INVOICED)).otherwise(F.lit(NOT_INVOICED)))
                          .alias("new_invoice"))
     cmds = cmds.join(flips, "seq", "left")
-    return cmds.select(
+    return materialize(cmds.select(
         *COMMAND_COLUMNS, "accepted", "reason", "actor_role", "actor_name", "delta", "shipped_delta",
-        "shipped0", "closes", "new_invoice", "amount", "status0", "invoice0", "total_quantity0")
+        "shipped0", "closes", "new_invoice", "amount", "status0", "invoice0", "total_quantity0"))
 
 
 def order_command_outcomes_from(t: Tables) -> DataFrame:
@@ -306,16 +313,20 @@ def order_items_replay_from(t: Tables) -> DataFrame:
 
 # 5. New orders, timeline, shipments ------------------------------------------
 
-def new_orders(judged: DataFrame, state: OrderState, created_before: int = 0) -> DataFrame:
+def order_counts(orders: DataFrame) -> DataFrame:
+    """One row: number of orders and the highest order id."""
+    return orders.agg(F.count(F.lit(1)).alias("n_orders"),
+                      F.coalesce(F.max("order_id"), F.lit(0)).alias("max_order_id"))
+
+
+def new_orders(judged: DataFrame, counts: DataFrame, created_before: int = 0) -> DataFrame:
     """Priced new orders from accepted creates, numbered without gaps after existing orders.
 
-    ``created_before`` counts orders created by earlier batches that are not
-    part of ``state.orders``.
+    ``counts`` is the one-row result of ``order_counts`` over the stored
+    orders; ``created_before`` counts orders created by earlier batches.
     """
     creates = judged.filter(F.col("accepted") & (F.col("kind") == "create"))
-    existing = state.orders.agg(F.count(F.lit(1)).alias("n_orders"),
-                                F.coalesce(F.max("order_id"), F.lit(0)).alias("max_order_id"))
-    ranked = gapless_rank(creates, "seq", "r").crossJoin(existing)
+    ranked = gapless_rank(creates, "seq", "r").crossJoin(counts)
     number = F.col("n_orders") + F.lit(created_before) + F.col("r") + F.lit(NEW_ORDER_NUMBER_BASE)
     return ranked.select(
         "seq",
@@ -336,7 +347,7 @@ def order_intake_from(t: Tables) -> DataFrame:
     """New priced orders from accepted create commands, numbered SB-<1000 + N + r>."""
     state = OrderState.stored(t)
     judged = judge_commands(t, t.order_commands, state)
-    return new_orders(judged, state)
+    return new_orders(judged, order_counts(state.orders))
 
 
 def new_order_lines(judged: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -401,7 +412,7 @@ def timeline_events(judged: DataFrame, created: DataFrame | None = None) -> Data
 def derive_timeline_events_from(t: Tables) -> DataFrame:
     state = OrderState.stored(t)
     judged = judge_commands(t, t.order_commands, state)
-    return timeline_events(judged, new_orders(judged, state))
+    return timeline_events(judged, new_orders(judged, order_counts(state.orders)))
 
 
 def shipment_records(judged: DataFrame, products: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Broadcast joins stay behind Spark's own size
 # check (autoBroadcastJoinThreshold on the estimated plan size, re-checked by
@@ -54,3 +54,21 @@ def scratch_root(spark: SparkSession, purpose: str) -> str:
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     spark.sparkContext.setCheckpointDir(base)
     return f"{base.rstrip('/')}/depotflow/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate result feeds several branches of a plan: later
+    stages read the written rows instead of recomputing them, and a lost
+    executor is recovered from the files rather than from the full lineage.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        base = spark.conf.get("spark.checkpoint.dir", None)
+        if not base:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        sc.setCheckpointDir(base)
+    return df.checkpoint(eager=True)
