@@ -350,18 +350,21 @@ def order_intake_from(t: Tables) -> DataFrame:
     return new_orders(judged, order_counts(state.orders))
 
 
-def new_order_lines(judged: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Priced lines of new orders, with ids after the existing line ids."""
+def new_order_lines(judged: DataFrame, orders: DataFrame, products: DataFrame,
+                    max_item_id: int = 0, lines_before: int = 0) -> DataFrame:
+    """Priced lines of new orders, numbered without gaps after the existing line ids."""
     creates = judged.filter(F.col("accepted") & (F.col("kind") == "create")).select("seq", "items")
     lines = (creates.select("seq", F.posexplode("items").alias("pos", "item"))
              .join(orders.select("seq", "order_id"), "seq")
              .join(products.select(F.col("product_code").alias("pc"), "price_per_unit"),
                    F.col("item.product_code") == F.col("pc"))
-             .select("seq", "pos", "order_id", F.col("item.product_code").alias("product_code"),
-                     F.col("item.quantity").alias("quantity"), F.lit(0).cast("bigint").alias("fulfilled"),
-                     "price_per_unit",
-                     (F.col("price_per_unit") * F.col("item.quantity")).try_cast(MONEY).alias("total_price")))
-    return lines.withColumn("line_key", F.col("seq") * 1000 + F.col("pos"))
+             .withColumn("line_key", F.col("seq") * F.lit(1 << 20) + F.col("pos")))
+    lines = gapless_rank(lines, "line_key", "line_no")
+    return lines.select(
+        (F.lit(max_item_id + lines_before) + F.col("line_no")).alias("order_item_id"), "order_id",
+        F.col("item.product_code").alias("product_code"), F.col("item.quantity").alias("quantity"),
+        F.lit(0).cast("bigint").alias("fulfilled"), "price_per_unit",
+        (F.col("price_per_unit") * F.col("item.quantity")).try_cast(MONEY).alias("total_price"))
 
 
 def price_order_lines_from(t: Tables) -> DataFrame:
