@@ -168,3 +168,56 @@ def user_list(spark: SparkSession, location: str) -> DataFrame:
 
 def category_list(spark: SparkSession, location: str) -> DataFrame:
     return category_list_from(load_tables(spark, location))
+
+
+# Master data requests.
+
+def administrator_requests(t: Tables, requests: DataFrame) -> DataFrame:
+    """Requests once per seq with ``accepted``/``reason``: only administrators may create master data."""
+    roles = t.users.select(F.col("mobile_number").alias("actor_mobile"), F.col("user_type").alias("actor_role"))
+    judged = requests.dropDuplicates(["seq"]).join(roles, "actor_mobile", "left")
+    reason = F.when(F.coalesce(F.col("actor_role") != F.lit("Administrator"), F.lit(True)), F.lit("role"))
+    return judged.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+
+
+def create_regions_from(t: Tables, requests: DataFrame) -> DataFrame:
+    """Regions appended from administrators' requests (region_name, state); others rejected.
+
+    New ids follow the highest region id in use, in seq order.
+    """
+    from depotflow.functions.prefix import gapless_rank
+
+    judged = administrator_requests(t, requests)
+    top = region_list_from(t).agg(F.coalesce(F.max("region_id"), F.lit(0)).alias("max_region_id"))
+    ids = (gapless_rank(judged.filter("accepted"), "seq", "r").crossJoin(top)
+           .select("seq", (F.col("max_region_id") + F.col("r")).alias("region_id")))
+    return (judged.join(ids, "seq", "left")
+            .select("seq", "accepted", "reason", "region_id", "region_name", "state",
+                    F.when(F.col("accepted"), F.concat(F.col("region_name"), F.lit(" - "),
+                                                       F.coalesce(F.col("state"), F.lit("None"))))
+                    .alias("label")))
+
+
+def create_users_from(t: Tables, requests: DataFrame) -> DataFrame:
+    """Users appended from administrators' requests; the role text is stored unchecked.
+
+    A mobile number already in users, or requested earlier by another accepted
+    request, is rejected ('exists'), as the user key is the mobile number. No
+    password is carried.
+    """
+    judged = administrator_requests(t, requests)
+    existing = t.users.select("mobile_number", F.lit(True).alias("known"))
+    judged = judged.join(existing, "mobile_number", "left")
+    first = (judged.filter(F.col("accepted") & F.col("known").isNull())
+             .groupBy("mobile_number").agg(F.min("seq").alias("first_seq")))
+    judged = judged.join(first, "mobile_number", "left")
+    reason = F.coalesce(F.col("reason"),
+                        F.when(F.col("known") | (F.col("seq") != F.col("first_seq")), F.lit("exists")))
+    return judged.select("seq", reason.isNull().alias("accepted"), reason.alias("reason"),
+                         "user_name", "mobile_number", "user_type",
+                         F.when(reason.isNull(), F.lit(True)).alias("is_active"),
+                         F.col("ts").alias("created_at"))
+
+
+def region_list(spark: SparkSession, location: str) -> DataFrame:
+    return region_list_from(load_tables(spark, location))

@@ -183,3 +183,35 @@ def stock_variance(spark: SparkSession, location: str) -> DataFrame:
 
 def upsert_stock_variance(spark: SparkSession, location: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return upsert_stock_variance_from(load_tables(spark, location), as_of)
+
+
+def stock_units(t: Tables) -> DataFrame:
+    """The physical stock table: one row per barcoded unit with its manufacturer and location.
+
+    Rebuilt from the scan ledger: the lot is the batch id of the unit's first
+    counted scan, the sell date the time of its last scan when that moved it
+    out. Print and manufacture dates are not in the ledger and stay NULL.
+    """
+    from depotflow.operators.catalog import product_moulders
+
+    first = F.min_by(F.col("batch_id"), F.struct("datetime_timestamp", "record_id"))
+    lots = counted_scans(t).groupBy("barcode_id").agg(first.alias("lot_code"))
+    units = barcode_current_location_from(t).join(lots, "barcode_id", "left")
+    return (units.join(product_moulders(t), "product_code", "left")
+            .select("barcode_id", "lot_code", F.lit(None).cast("string").alias("series_number"),
+                    "product_code", "moulder_id",
+                    F.lit(None).cast("date").alias("date_of_print"),
+                    F.lit(None).cast("date").alias("date_of_manufacture"),
+                    F.when(~F.col("in_stock"), F.to_date("last_seen")).alias("date_of_sell"),
+                    "current_godown", F.col("last_seen").alias("date_time_last_update")))
+
+
+def stock_lookup_from(t: Tables, keys: DataFrame) -> DataFrame:
+    """Units matching product, manufacturer and current godown together.
+
+    ``keys`` holds ``product_code``, ``moulder_id`` and ``current_godown``; a
+    NULL in any of them matches nothing, as plain equality does.
+    """
+    on = ["product_code", "moulder_id", "current_godown"]
+    wanted = keys.select(*on).dropna().distinct()
+    return stock_units(t).join(wanted, on, "left_semi")
