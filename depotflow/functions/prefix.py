@@ -16,24 +16,35 @@ from pyspark.sql import functions as F
 DEFAULT_CHUNK = 1 << 20
 
 
-def running_total(df: DataFrame, keys: list[str], order_col: str, value: Column, out: str,
-                  chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """Add ``out``: the inclusive running sum of ``value`` per ``keys`` in ``order_col`` order.
+def running_totals(df: DataFrame, keys: list[str], order_col: str, values: dict[str, Column],
+                   chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Add one column per entry of ``values``: its inclusive running sum per ``keys`` in ``order_col`` order.
 
     ``order_col`` must be a non-negative integer, unique within each key.
     """
-    chunk_col = F.floor(F.col(order_col) / F.lit(chunk)).cast("bigint")
-    staged = df.withColumn("_chunk", chunk_col).withColumn("_value", value)
+    names = list(values)
+    staged = df.withColumn("_chunk", F.floor(F.col(order_col) / F.lit(chunk)).cast("bigint"))
+    for name, value in values.items():
+        staged = staged.withColumn(f"_v_{name}", value)
     within = Window.partitionBy(*keys, "_chunk").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    staged = staged.withColumn("_within", F.sum("_value").over(within))
+    for name in names:
+        staged = staged.withColumn(f"_w_{name}", F.sum(f"_v_{name}").over(within))
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (staged.groupBy(*keys, "_chunk").agg(F.sum("_value").alias("_chunk_total"))
-               .withColumn("_offset", F.coalesce(F.sum("_chunk_total").over(before), F.lit(0)))
-               .drop("_chunk_total"))
-    return (staged.join(offsets, [*keys, "_chunk"])
-            .withColumn(out, F.col("_within") + F.col("_offset"))
-            .drop("_chunk", "_value", "_within", "_offset"))
+    offsets = staged.groupBy(*keys, "_chunk").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names])
+    for name in names:
+        offsets = offsets.withColumn(f"_o_{name}", F.coalesce(F.sum(f"_t_{name}").over(before), F.lit(0)))
+    offsets = offsets.select(*keys, "_chunk", *[f"_o_{n}" for n in names])
+    result = staged.join(offsets, [*keys, "_chunk"])
+    for name in names:
+        result = result.withColumn(name, F.col(f"_w_{name}") + F.col(f"_o_{name}"))
+    return result.drop("_chunk", *[f"_{p}_{n}" for n in names for p in ("v", "w", "o")])
+
+
+def running_total(df: DataFrame, keys: list[str], order_col: str, value: Column, out: str,
+                  chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Add ``out``: the inclusive running sum of ``value`` per ``keys`` in ``order_col`` order."""
+    return running_totals(df, keys, order_col, {out: value}, chunk)
 
 
 def gapless_rank(df: DataFrame, order_col: str, out: str, keys: list[str] | None = None,

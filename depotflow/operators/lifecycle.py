@@ -34,7 +34,7 @@ from depotflow.functions.domain import (
     ACCEPTED, COMMAND_KINDS, COMPLETED, CONTRIBUTOR, DECIDERS, INVOICE_FLAGS, INVOICED, NOT_FLAGGED,
     NOT_INVOICED, PARTIAL, PENDING, REJECTED, WAREHOUSE_MANAGER,
 )
-from depotflow.functions.prefix import gapless_rank, running_total
+from depotflow.functions.prefix import gapless_rank, running_totals
 from depotflow.session import materialize
 from depotflow.sources.schemas import MONEY
 from depotflow.sources.tables import Tables, load_tables
@@ -100,35 +100,34 @@ def order_facts(state: OrderState) -> DataFrame:
             .withColumn("shipped0", F.coalesce("shipped0", F.lit(0)).cast("bigint")))
 
 
-def create_pricing(cmds: DataFrame, products: DataFrame) -> DataFrame:
-    """Per create command: unknown products, item count, quantity and amount at catalogue price."""
-    items = (cmds.filter(F.col("kind") == "create")
-             .select("seq", F.explode("items").alias("item"))
-             .select("seq", F.col("item.product_code").alias("product_code"),
-                     F.col("item.quantity").alias("quantity")))
-    priced = items.join(products.select("product_code", "price_per_unit"), "product_code", "left")
-    return priced.groupBy("seq").agg(
-        F.count_if(F.col("price_per_unit").isNull()).alias("unknown_products"),
-        F.sum(F.col("price_per_unit").cast("decimal(38,2)") * F.col("quantity")).alias("amount"))
-
+def item_checks(cmds: DataFrame, products: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per create or fulfil command, from one pass over its items.
 
-def fulfil_matches(cmds: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per fulfil command: items naming no line of the order, and units added over all lines.
-
-    An item's quantity is added to every line of the order with that product,
-    so it counts once per matching line.
+    create: ``unknown_products`` (items not in the catalogue) and ``amount``
+    (price times quantity at catalogue price). fulfil: ``unshipped`` (items on
+    none of the order's lines) and ``delta``, the units it adds over all lines:
+    an item's quantity goes to every line of the order with that product, so
+    it counts once per matching line. A line whose shipped count is NULL stays
+    NULL (NULL plus a quantity) and adds nothing.
     """
-    items = (cmds.filter(F.col("kind") == "fulfil")
-             .select("seq", "order_id", F.posexplode("items").alias("pos", "item"))
-             .select("seq", "order_id", "pos", F.col("item.product_code").alias("product_code"),
+    items = (cmds.filter(F.col("kind").isin("create", "fulfil"))
+             .select("seq", "kind", "order_id", F.explode("items").alias("item"))
+             .select("seq", "kind", "order_id", F.col("item.product_code").alias("product_code"),
                      F.col("item.quantity").alias("quantity")))
-    # A line whose shipped count is NULL stays NULL (NULL plus a quantity) and adds nothing.
     per_product = lines.groupBy("order_id", "product_code").agg(
         F.count(F.lit(1)).alias("matching_lines"), F.count("fulfilled").alias("counted_lines"))
-    matched = items.join(per_product, ["order_id", "product_code"], "left")
-    return matched.groupBy("seq").agg(
-        F.count_if(F.col("matching_lines").isNull()).alias("unknown_products"),
+    prices = products.select("product_code", "price_per_unit")
+    creates = items.filter(F.col("kind") == "create").join(prices, "product_code", "left")
+    fulfils = items.filter(F.col("kind") == "fulfil").join(per_product, ["order_id", "product_code"], "left")
+    create_checks = creates.groupBy("seq").agg(
+        F.count_if(F.col("price_per_unit").isNull()).alias("unknown_products"),
+        F.sum(F.col("price_per_unit").cast("decimal(38,2)") * F.col("quantity")).alias("amount"),
+        F.lit(None).cast("bigint").alias("unshipped"), F.lit(None).cast("bigint").alias("delta"))
+    fulfil_checks = fulfils.groupBy("seq").agg(
+        F.lit(None).cast("bigint").alias("unknown_products"), F.lit(None).cast("decimal(38,2)").alias("amount"),
+        F.count_if(F.col("matching_lines").isNull()).alias("unshipped"),
         F.coalesce(F.sum(F.col("quantity") * F.col("counted_lines")), F.lit(0)).cast("bigint").alias("delta"))
+    return create_checks.unionByName(fulfil_checks)
 
 
 # 3. Judging ----------------------------------------------------------------
@@ -151,17 +150,14 @@ def judge_commands(t: Tables, commands: DataFrame, state: OrderState) -> DataFra
     recomputing their joins per branch would multiply the plan.
     """
     base = command_intake(commands)
-    well_formed = base.filter(F.col("reason").isNull())
-    pricing = create_pricing(well_formed, t.products)
-    shipping = fulfil_matches(well_formed, state.lines).withColumnRenamed("unknown_products", "unshipped")
+    checks = item_checks(base.filter(F.col("reason").isNull()), t.products, state.lines)
     users = t.users.select(F.col("mobile_number").alias("actor_mobile"),
                            F.col("user_type").alias("actor_role"), F.col("user_name").alias("actor_name"))
     customers = t.customers.select("customer_id", F.lit(True).alias("customer_found"))
-    cmds = (base.join(users, "actor_mobile", "left")
-            .join(order_facts(state), "order_id", "left")
+    cmds = (base.join(checks, "seq", "left")
+            .join(users, "actor_mobile", "left")
             .join(customers, "customer_id", "left")
-            .join(pricing, "seq", "left")
-            .join(shipping, "seq", "left"))
+            .join(order_facts(state), "order_id", "left"))
 
     kind = F.col("kind")
     found = F.when(kind == "create", F.col("customer_found")).otherwise(F.col("order_found"))
@@ -169,7 +165,7 @@ def judge_commands(t: Tables, commands: DataFrame, state: OrderState) -> DataFra
            .when(~F.coalesce(role_allows(kind, F.col("actor_role")), F.lit(False)), F.lit("role"))
            .when((kind == "decide") & ~F.col("status").isin(ACCEPTED, REJECTED), F.lit("value"))
            .when(~F.coalesce(found, F.lit(False)), F.lit("order")))
-    cmds = materialize(cmds.withColumn("pre_reason", pre))
+    cmds = materialize(cmds.withColumn("pre_reason", pre), "commands_with_facts")
 
     # Decisions: the lowest eligible decide of a Pending order wins.
     eligible = F.col("pre_reason").isNull()
@@ -183,23 +179,33 @@ def judge_commands(t: Tables, commands: DataFrame, state: OrderState) -> DataFra
     candidate = eligible & kind.isin("fulfil", "complete") & in_state
     shippable = F.coalesce(candidate & ((kind == "complete") | (F.col("unshipped") == 0)), F.lit(False))
 
-    # Running shipped total over shippable candidates, from the current line sums.
-    ship = (cmds.filter(eligible & kind.isin("fulfil", "complete"))
-            .join(decisions, "order_id", "left")
-            .filter(shippable)
-            .select("seq", "order_id", "kind", "delta", "shipped0", "total_quantity0"))
-    ship = running_total(ship, ["order_id"], "seq",
-                         F.when(F.col("kind") == "fulfil", F.col("delta")).otherwise(F.lit(0)), "shipped_delta")
-    ship = ship.withColumn(
-        "closes_here", (F.col("kind") == "complete")
-        | (F.col("shipped0") + F.col("shipped_delta") >= F.col("total_quantity0")))
-    closing = ship.filter("closes_here").groupBy("order_id").agg(F.min("seq").alias("close_seq"))
-    cmds = (cmds.join(decisions, "order_id", "left")
-            .join(ship.select("seq", "shipped_delta"), "seq", "left")
+    invoice_ok = eligible & (kind == "invoice") & F.col("invoice0").isin(*INVOICE_FLAGS)
+
+    # One ordered pass per order: the shipped total over shippable candidates
+    # (from the current line sums) and the number of accepted invoice flips.
+    staged = cmds.join(decisions, "order_id", "left")
+    moving = (staged.filter(shippable | F.coalesce(invoice_ok, F.lit(False)))
+              .select("seq", "order_id", "kind", "delta", "shipped0", "total_quantity0", "invoice0",
+                      shippable.alias("ships")))
+    moving = running_totals(moving, ["order_id"], "seq", {
+        "shipped_delta": F.when(F.col("ships") & (F.col("kind") == "fulfil"), F.col("delta")).otherwise(F.lit(0)),
+        "flip_no": F.when(F.col("kind") == "invoice", F.lit(1)).otherwise(F.lit(0)),
+    })
+    odd = F.col("flip_no") % 2 == 1
+    moving = (moving
+              .withColumn("closes_here", F.col("ships") & (
+                  (F.col("kind") == "complete")
+                  | (F.col("shipped0") + F.col("shipped_delta") >= F.col("total_quantity0"))))
+              .withColumn("new_invoice", F.when(F.col("kind") == "invoice", F.when(
+                  F.col("invoice0") == INVOICED,
+                  F.when(odd, F.lit(NOT_INVOICED)).otherwise(F.lit(INVOICED)))
+                  .otherwise(F.when(odd, F.lit(INVOICED)).otherwise(F.lit(NOT_INVOICED))))))
+    closing = moving.filter("closes_here").groupBy("order_id").agg(F.min("seq").alias("close_seq"))
+    cmds = (staged.join(moving.select("seq", F.when(F.col("ships"), F.col("shipped_delta")).alias("shipped_delta"),
+                                      "new_invoice"), "seq", "left")
             .join(closing, "order_id", "left"))
     after_close = F.coalesce(F.col("seq") > F.col("close_seq"), F.lit(False))
 
-    invoice_ok = eligible & (kind == "invoice") & F.col("invoice0").isin(*INVOICE_FLAGS)
     state_reason = (F.when(kind == "decide",
                            F.when(F.col("status0") != PENDING, F.lit("state"))
                            .when(F.col("seq") != F.col("decided_seq"), F.lit("state")))
@@ -213,19 +219,9 @@ def judge_commands(t: Tables, commands: DataFrame, state: OrderState) -> DataFra
     cmds = cmds.withColumn("reason", F.coalesce(F.col("pre_reason"), state_reason))
     cmds = cmds.withColumn("accepted", F.col("reason").isNull())
     cmds = cmds.withColumn("closes", F.col("accepted") & F.coalesce(F.col("seq") == F.col("close_seq"), F.lit(False)))
-
-    # Invoice flips: the k-th accepted flip of an order sets the flag by parity.
-    flips = gapless_rank(cmds.filter(F.col("accepted") & (kind == "invoice")).select("seq", "order_id", "invoice0"),
-                         "seq", "flip_no", keys=["order_id"])
-    odd = F.col("flip_no") % 2 == 1
-    flips = flips.select("seq", F.when(F.col("invoice0") == INVOICED,
-                                       F.when(odd, F.lit(NOT_INVOICED)).otherwise(F.lit(INVOICED)))
-                         .otherwise(F.when(odd, F.lit(INVOICED)).otherwise(F.lit(NOT_INVOICED)))
-                         .alias("new_invoice"))
-    cmds = cmds.join(flips, "seq", "left")
     return materialize(cmds.select(
         *COMMAND_COLUMNS, "accepted", "reason", "actor_role", "actor_name", "delta", "shipped_delta",
-        "shipped0", "closes", "new_invoice", "amount", "status0", "invoice0", "total_quantity0"))
+        "shipped0", "closes", "new_invoice", "amount", "status0", "invoice0", "total_quantity0"), "judged_commands")
 
 
 def order_command_outcomes_from(t: Tables) -> DataFrame:

@@ -23,6 +23,7 @@ SESSION_DEFAULTS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -56,19 +57,16 @@ def scratch_root(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/depotflow/{purpose}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` into the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, purpose: str = "intermediate") -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared checkpoint location and read it back.
 
     Used where one intermediate result feeds several branches of a plan: later
     stages read the written rows instead of recomputing them, and a lost
     executor is recovered from the files rather than from the full lineage.
+    (A reliable ``checkpoint()`` would compute its input twice, once to count
+    and once to write.)
     """
     spark = df.sparkSession
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        base = spark.conf.get("spark.checkpoint.dir", None)
-        if not base:
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-        sc.setCheckpointDir(base)
-    return df.checkpoint(eager=True)
+    path = scratch_root(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
