@@ -221,3 +221,7 @@ def create_users_from(t: Tables, requests: DataFrame) -> DataFrame:
 
 def region_list(spark: SparkSession, location: str) -> DataFrame:
     return region_list_from(load_tables(spark, location))
+
+
+def product_stock_units(spark: SparkSession, location: str) -> DataFrame:
+    return product_stock_units_from(load_tables(spark, location))

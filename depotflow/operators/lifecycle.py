@@ -442,6 +442,22 @@ def fulfillment_records_from(t: Tables) -> DataFrame:
     return shipment_records(judged, t.products)
 
 
+def shipment_history(records: DataFrame) -> DataFrame:
+    """Per order, its shipment records oldest first (ties by seq), each with its lines."""
+    packed = F.struct(F.col("created_at").alias("sort_at"), F.col("seq").alias("fulfillment_id"),
+                      "fulfillment_type", "status_color", "note", "action_by_name", "created_at", "items")
+    fields = ("fulfillment_id", "fulfillment_type", "status_color", "note", "action_by_name", "created_at", "items")
+    return (records.groupBy("order_id")
+            .agg(F.count(F.lit(1)).alias("shipments"),
+                 F.transform(F.array_sort(F.collect_list(packed)),
+                             lambda x: F.struct(*[x[c].alias(c) for c in fields])).alias("history")))
+
+
+def fulfillment_history_from(t: Tables) -> DataFrame:
+    """Each order's shipment history as its shipment page lists it."""
+    return shipment_history(fulfillment_records_from(t))
+
+
 # 6. Single-kind appliers against the stored orders ---------------------------
 
 def commands_of_kind(t: Tables, kind: str) -> DataFrame:
@@ -568,6 +584,10 @@ def fulfillment_records(spark: SparkSession, location: str) -> DataFrame:
     return fulfillment_records_from(load_tables(spark, location))
 
 
+def fulfillment_history(spark: SparkSession, location: str) -> DataFrame:
+    return fulfillment_history_from(load_tables(spark, location))
+
+
 def decide_orders(spark: SparkSession, location: str) -> DataFrame:
     return decide_orders_from(load_tables(spark, location))
 

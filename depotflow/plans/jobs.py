@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.operators import audit, inventory, lifecycle
-from depotflow.session import materialize
+from depotflow.session import materialize, scratch_root
 from depotflow.sources.schemas import DOMAIN_TABLES
 from depotflow.sources.snapshots import read_current, upsert_latest, write_snapshot
 from depotflow.sources.tables import Tables, check_stored_schema, load_tables
@@ -52,13 +52,14 @@ def ingest_domain_tables(spark: SparkSession, location: str) -> DataFrame:
     return ingest_domain_tables_from(load_tables(spark, location))
 
 
-def publish_domain_tables(spark: SparkSession, location: str, warehouse: str) -> DataFrame:
+def publish_domain_tables(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """Load every table with its declared schema, publish it under ``warehouse``, and report quality.
 
     A stored table whose columns or types differ from its declaration fails
     the load before anything is written. Order tables are clustered by
     order id, so later per-order jobs read co-located rows.
     """
+    warehouse = warehouse or scratch_root(spark, "warehouse")
     report = ingest_domain_tables(spark, location)
     t = load_tables(spark, location)
     for name in DOMAIN_TABLES:
