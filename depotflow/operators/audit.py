@@ -26,8 +26,13 @@ DEFAULT_VERSION = "1.2"
 DEFAULT_APP_URL = "https://apps.example.test/latest"
 
 
-def distinct_calls(calls: DataFrame) -> DataFrame:
-    """One row per seq; rows sharing a seq are copies of one delivery."""
+def distinct_calls(calls: DataFrame, *columns: str) -> DataFrame:
+    """One row per seq (rows sharing a seq are copies of one delivery), with the given columns.
+
+    Projecting first keeps the deduplicating sort as narrow as the caller needs.
+    """
+    if columns:
+        calls = calls.select("seq", *[c for c in columns if c != "seq"])
     return calls.dropDuplicates(["seq"])
 
 
@@ -114,8 +119,11 @@ def geo_columns() -> tuple[Column, Column]:
     return pick("latitude").alias("latitude"), pick("longitude").alias("longitude")
 
 
-def session_events(calls: DataFrame) -> DataFrame:
-    """Login and logout events among distinct calls.
+EVENT_COLUMNS = ("login_session_id", "login_mobile", "device_token", "logout_session_id")
+
+
+def session_event_columns() -> list[Column]:
+    """Login and logout fields of a call, NULL for other calls.
 
     A login is a successful ``POST /login/`` whose response carries a bearer
     access token; a logout is a ``/logout/`` call with a bearer header.
@@ -126,13 +134,25 @@ def session_events(calls: DataFrame) -> DataFrame:
                 & F.coalesce(token.startswith(BEARER), F.lit(False)))
     auth = F.col("authorization")
     is_logout = (path == "/logout/") & F.coalesce(auth.startswith(BEARER), F.lit(False))
-    return calls.select(
-        "seq", "captured_at",
+    return [
         F.when(is_login, F.substring(token, len(BEARER) + 1, 1 << 20)).alias("login_session_id"),
         F.when(is_login, F.get_json_object(F.col("response_body"), "$.message.data.user_data.mobile_number"))
         .alias("login_mobile"),
         F.when(is_login, F.get_json_object(F.col("body"), "$.device_token")).alias("device_token"),
-        F.when(is_logout, F.substring(auth, len(BEARER) + 1, 1 << 20)).alias("logout_session_id"))
+        F.when(is_logout, F.substring(auth, len(BEARER) + 1, 1 << 20)).alias("logout_session_id")]
+
+
+def session_events(calls: DataFrame) -> DataFrame:
+    """Login and logout events, once per seq, from raw (possibly repeated) calls.
+
+    Only login and logout paths are kept before deduplicating, so the sort
+    that removes repeated deliveries covers a small slice of the calls.
+    """
+    path = url_path()
+    candidates = calls.filter(path.isin("/login/", "/logout/"))
+    events = candidates.select("seq", "captured_at", *session_event_columns())
+    events = events.filter(F.col("login_session_id").isNotNull() | F.col("logout_session_id").isNotNull())
+    return events.dropDuplicates(["seq"])
 
 
 def sessions_from_events(events: DataFrame) -> DataFrame:
@@ -163,7 +183,7 @@ def sessions_from_events(events: DataFrame) -> DataFrame:
 
 def session_state_from(t: Tables) -> DataFrame:
     """User sessions rebuilt from login and logout calls."""
-    return sessions_from_events(session_events(distinct_calls(t.http_exchanges)))
+    return sessions_from_events(session_events(t.http_exchanges))
 
 
 def devices_from_events(events: DataFrame) -> DataFrame:
@@ -177,7 +197,7 @@ def devices_from_events(events: DataFrame) -> DataFrame:
 
 
 def device_registry_from(t: Tables) -> DataFrame:
-    return devices_from_events(session_events(distinct_calls(t.http_exchanges)))
+    return devices_from_events(session_events(t.http_exchanges))
 
 
 def bearer_session() -> Column:
@@ -204,22 +224,25 @@ def attribute(calls: DataFrame, sessions: DataFrame, users: DataFrame) -> DataFr
 
 def attribute_requests_from(t: Tables) -> DataFrame:
     """Each distinct call's user, through its bearer session at capture time."""
-    calls = distinct_calls(t.http_exchanges)
-    sessions = sessions_from_events(session_events(calls))
+    sessions = sessions_from_events(session_events(t.http_exchanges))
+    calls = distinct_calls(t.http_exchanges, "captured_at", "authorization")
     keyed = calls.select("seq", "captured_at", bearer_session().alias("session_id"))
     return attribute(keyed, sessions, t.users).select("seq", "user_mobile", "user_name", "user_type")
 
 
 def normalize_request_bodies_from(t: Tables) -> DataFrame:
-    return distinct_calls(t.http_exchanges).select("seq", request_body_column().alias("request_body"))
+    calls = distinct_calls(t.http_exchanges, "content_type", "body")
+    return calls.select("seq", request_body_column().alias("request_body"))
 
 
 def extract_request_geo_from(t: Tables) -> DataFrame:
-    return distinct_calls(t.http_exchanges).select("seq", *geo_columns())
+    calls = distinct_calls(t.http_exchanges, "method", "url", "content_type", "body", "form")
+    return calls.select("seq", *geo_columns())
 
 
 def extract_status_message_from(t: Tables) -> DataFrame:
-    return distinct_calls(t.http_exchanges).select("seq", status_message_column().alias("status_message"))
+    calls = distinct_calls(t.http_exchanges, "response_body")
+    return calls.select("seq", status_message_column().alias("status_message"))
 
 
 AUDIT_COLUMNS = ("log_id", "user_mobile", "user_name", "user_type", "endpoint", "method", "status_message",
@@ -236,13 +259,12 @@ def logged_calls(calls: DataFrame) -> DataFrame:
     path = url_path()
     latitude, longitude = geo_columns()
     kept = calls.filter(~path.startswith(SKIPPED_PREFIX) & (path != SKIPPED_PATH))
-    events = session_events(kept).drop("captured_at")
     return kept.select(
         F.col("seq").alias("log_id"), "seq", "captured_at", bearer_session().alias("session_id"),
         path.alias("endpoint"), "method", status_message_column().alias("status_message"),
         request_body_column().alias("request_body"), "response_status", "ip_address", latitude, longitude,
         F.col("captured_at").alias("created_at"), F.to_date("captured_at").alias("created_date"),
-    ).join(events, "seq")
+        *session_event_columns())
 
 
 def audit_rows(logged: DataFrame, sessions: DataFrame, users: DataFrame) -> DataFrame:
@@ -251,9 +273,8 @@ def audit_rows(logged: DataFrame, sessions: DataFrame, users: DataFrame) -> Data
 
 def audit_log_build_from(t: Tables) -> DataFrame:
     """The audit log: one row per distinct logged call, with user, body, message, location and date."""
-    calls = distinct_calls(t.http_exchanges)
-    sessions = sessions_from_events(session_events(calls))
-    logged = logged_calls(calls)
+    sessions = sessions_from_events(session_events(t.http_exchanges))
+    logged = logged_calls(distinct_calls(t.http_exchanges))
     return audit_rows(logged, sessions, t.users)
 
 
@@ -299,7 +320,7 @@ def client_version_check_from(t: Tables, version: str = DEFAULT_VERSION,
     Versions compare as decimal numbers, so '1.10' equals 1.1; text that is
     not a number ('1.2.1', 'beta') gives NULL.
     """
-    calls = distinct_calls(t.http_exchanges).filter(url_path() == "/version/check")
+    calls = distinct_calls(t.http_exchanges.filter(url_path() == "/version/check"), "body")
     parsed = json_value("body")
     is_string = F.schema_of_variant(F.variant_get(parsed, "$.version", "variant")) == "STRING"
     checks = calls.filter(is_json_object("body") & F.coalesce(is_string, F.lit(False))).select(
