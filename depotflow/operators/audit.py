@@ -331,7 +331,7 @@ def client_version_check_from(t: Tables, version: str = DEFAULT_VERSION,
                          F.lit(app_url).alias("app_url"), F.lit(False).alias("is_sync_required"))
 
 
-def daily_active_users_approx_in(log: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def daily_active_users_approx_in(log: DataFrame, relative_sd: float = 0.02) -> DataFrame:
     """Approximate distinct signed-in users and exact calls per day and endpoint.
 
     Uses HyperLogLog++ sketches merged across partitions, so no per-group set
