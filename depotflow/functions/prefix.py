@@ -51,3 +51,24 @@ def gapless_rank(df: DataFrame, order_col: str, out: str, keys: list[str] | None
                  chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Add ``out``: 1, 2, 3, ... in ``order_col`` order (per ``keys`` if given), without gaps."""
     return running_total(df, keys or [], order_col, F.lit(1).cast("bigint"), out, chunk)
+
+
+def next_in_order(df: DataFrame, keys: list[str], time_col: str, tie_col: str, value_col: str, out: str,
+                  chunk_seconds: int = 86_400) -> DataFrame:
+    """Add ``out``: ``value_col`` of the next row per ``keys`` in (``time_col``, ``tie_col``) order.
+
+    The same two-level split as ``running_total``: ``lead`` runs within
+    (key, time range); the last row of a range takes the first value of the
+    key's next non-empty range, found over a table of one row per range.
+    """
+    micros = F.unix_micros(F.col(time_col).cast("timestamp"))
+    staged = df.withColumn("_chunk", F.floor(micros / F.lit(chunk_seconds * 1_000_000)).cast("bigint"))
+    within = Window.partitionBy(*keys, "_chunk").orderBy(time_col, tie_col)
+    staged = staged.withColumn("_next", F.lead(value_col).over(within))
+    firsts = (staged.groupBy(*keys, "_chunk")
+              .agg(F.min_by(F.col(value_col), F.struct(time_col, tie_col)).alias("_first")))
+    following = Window.partitionBy(*keys).orderBy("_chunk")
+    firsts = firsts.withColumn("_following", F.lead("_first").over(following)).drop("_first")
+    return (staged.join(firsts, [*keys, "_chunk"])
+            .withColumn(out, F.coalesce(F.col("_next"), F.col("_following")))
+            .drop("_chunk", "_next", "_following"))

@@ -13,10 +13,11 @@ Python runs only for the few bodies Spark's JSON functions cannot render.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.functions.json_text import normalized_body_udf, status_message_udf
+from depotflow.functions.prefix import next_in_order
 from depotflow.sources.tables import Tables, load_tables
 
 SKIPPED_PREFIX = "/uploads/products/"
@@ -164,8 +165,7 @@ def sessions_from_events(events: DataFrame) -> DataFrame:
     logins = events.filter(F.col("login_session_id").isNotNull()).select(
         F.col("login_session_id").alias("session_id"), F.col("login_mobile").alias("mobile_number"),
         F.col("captured_at").alias("valid_from"), F.col("seq").alias("login_seq"))
-    by_user = Window.partitionBy("mobile_number").orderBy("valid_from", "login_seq")
-    logins = logins.withColumn("next_login", F.lead("valid_from").over(by_user))
+    logins = next_in_order(logins, ["mobile_number"], "valid_from", "login_seq", "valid_from", "next_login")
     logouts = events.filter(F.col("logout_session_id").isNotNull()).select(
         F.col("logout_session_id").alias("session_id"), F.col("captured_at").alias("logout_at"),
         F.col("seq").alias("logout_seq"))
