@@ -271,11 +271,21 @@ def audit_rows(logged: DataFrame, sessions: DataFrame, users: DataFrame) -> Data
     return attribute(logged, sessions, users).select(*AUDIT_COLUMNS)
 
 
-def audit_log_build_from(t: Tables) -> DataFrame:
-    """The audit log: one row per distinct logged call, with user, body, message, location and date."""
+def audit_log_build_from(t: Tables, captured_from: str | None = None,
+                         captured_before: str | None = None) -> DataFrame:
+    """The audit log: one row per distinct logged call, with user, body, message, location and date.
+
+    ``captured_from`` / ``captured_before`` limit the calls logged (not the
+    sessions, which always come from every call); the bounds reach the
+    Parquet scan as pushed filters.
+    """
     sessions = sessions_from_events(session_events(t.http_exchanges))
-    logged = logged_calls(distinct_calls(t.http_exchanges))
-    return audit_rows(logged, sessions, t.users)
+    calls = t.http_exchanges
+    if captured_from:
+        calls = calls.filter(F.col("captured_at") >= F.lit(captured_from).cast("timestamp_ntz"))
+    if captured_before:
+        calls = calls.filter(F.col("captured_at") < F.lit(captured_before).cast("timestamp_ntz"))
+    return audit_rows(logged_calls(distinct_calls(calls)), sessions, t.users)
 
 
 def search_audit_log_in(log: DataFrame, user: str = "", endpoint: str = "orders",
@@ -300,7 +310,19 @@ def search_audit_log_in(log: DataFrame, user: str = "", endpoint: str = "orders"
 
 def search_audit_log_from(t: Tables, user: str = "", endpoint: str = "orders",
                           start: str | None = "2026-03-01", end: str | None = "2026-03-31") -> DataFrame:
-    return search_audit_log_in(audit_log_build_from(t), user, endpoint, start, end)
+    """Search the audit log built from the calls; the date range prunes the call scan."""
+    import datetime as dt
+
+    before = (dt.date.fromisoformat(end) + dt.timedelta(days=1)).isoformat() if end else None
+    return search_audit_log_in(audit_log_build_from(t, start, before), user, endpoint, start, end)
+
+
+def search_published_audit_log(spark: SparkSession, root: str, user: str = "", endpoint: str = "orders",
+                               start: str | None = "2026-03-01", end: str | None = "2026-03-31") -> DataFrame:
+    """Search the audit log published by ``audit_log_job``; dates prune ``created_date`` partitions."""
+    from depotflow.sources.snapshots import read_current
+
+    return search_audit_log_in(read_current(spark, root, "api_logs"), user, endpoint, start, end)
 
 
 def audit_log_detail_in(log: DataFrame, ids: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ consumer of these documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depotflow.functions.prefix import gapless_rank
 from depotflow.operators.orders import order_detail_from, order_header_from, order_lines_from
 from depotflow.session import scratch_root
 from depotflow.sources.tables import Tables, load_tables
@@ -42,10 +43,9 @@ def order_slip_header_from(t: Tables) -> DataFrame:
 
 def order_slip_lines_from(t: Tables) -> DataFrame:
     """The slip's line table per order, numbered by line id, closed by a TOTAL row (line 0)."""
-    lines = order_lines_from(t)
+    lines = gapless_rank(order_lines_from(t), "order_item_id", "line_no", keys=["order_id"])
     numbered = lines.select(
-        "order_id",
-        F.row_number().over(Window.partitionBy("order_id").orderBy("order_item_id")).alias("line_no"),
+        "order_id", F.col("line_no").cast("int").alias("line_no"),
         F.col("product_name").alias("product"),
         F.col("quantity").alias("qty"),
         F.col("fulfilled").alias("done"),
