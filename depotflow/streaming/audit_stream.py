@@ -38,13 +38,20 @@ def start_audit_log_stream(spark: SparkSession, calls_folder: str, sink: str, ch
     calls = file_stream(spark, calls_folder, HTTP_EXCHANGES, pattern, files_per_batch)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        rows = logged_calls(batch.dropDuplicates(["seq"]))
-        dates = [r[0] for r in rows.select("created_date").distinct().collect()]
-        if not dates:
-            return
-        seen = _existing_seqs(spark, sink, dates)
-        fresh = rows if seen is None else rows.join(seen, "seq", "left_anti")
-        fresh.write.mode("append").partitionBy("created_date").parquet(sink)
+        # The batch feeds two actions (its dates, then the write); keep it
+        # rather than re-reading and re-parsing it.
+        rows = logged_calls(batch.dropDuplicates(["seq"])).persist()
+        try:
+            dates = [r[0] for r in rows.select("created_date").distinct().collect()]
+            if not dates:
+                return
+            seen = _existing_seqs(spark, sink, dates)
+            fresh = rows if seen is None else rows.join(seen, "seq", "left_anti")
+            # Rebalance by date so each date gets few files; AQE splits a hot date.
+            (fresh.hint("rebalance", "created_date").write.mode("append")
+             .partitionBy("created_date").parquet(sink))
+        finally:
+            rows.unpersist()
 
     writer = calls.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
