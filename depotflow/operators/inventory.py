@@ -49,24 +49,32 @@ def direction(column: str = "movement_type") -> Column:
     return F.lower(F.trim(F.col(column)))
 
 
-def counted_scans(t: Tables) -> DataFrame:
-    """Accepted scans whose direction is inward or outward, with that direction."""
-    return (stock_ledger_ingest_from(t)
+def counted_scans(t: Tables, godown: str | None = None) -> DataFrame:
+    """Accepted scans whose direction is inward or outward, with that direction.
+
+    ``godown`` limits the scans to one godown; the filter reaches the scan.
+    """
+    scans = t.stock_movement
+    if godown:
+        scans = scans.filter(F.col("godown_id") == godown)
+    return (validated_scans(scans).filter(F.col("missing_field").isNull()).drop("missing_field")
             .withColumn("direction", direction())
             .filter(F.col("direction").isin(INWARD, OUTWARD)))
 
 
-def categorised_products(t: Tables) -> DataFrame:
-    """Products with a non-empty category: code, name and category id."""
-    return (t.products.filter(F.col("product_category").isNotNull() & (F.col("product_category") != ""))
-            .select("product_code", "product_name", F.col("product_category").alias("category_id")))
+def categorised_products(t: Tables, category: str | None = None) -> DataFrame:
+    """Products with a non-empty category (or of ``category``): code, name and category id."""
+    products = t.products.filter(F.col("product_category").isNotNull() & (F.col("product_category") != ""))
+    if category:
+        products = products.filter(F.col("product_category") == category)
+    return products.select("product_code", "product_name", F.col("product_category").alias("category_id"))
 
 
-def stock_movement_counts_from(t: Tables) -> DataFrame:
-    """Inward and outward scan rows per godown, category and product."""
-    counts = (counted_scans(t).groupBy("godown_id", "product_code", "direction")
+def stock_movement_counts_from(t: Tables, godown: str | None = None, category: str | None = None) -> DataFrame:
+    """Inward and outward scan rows per godown, category and product, optionally for one godown or category."""
+    counts = (counted_scans(t, godown).groupBy("godown_id", "product_code", "direction")
               .agg(F.count(F.lit(1)).alias("product_count")))
-    return (counts.join(categorised_products(t), "product_code")
+    return (counts.join(categorised_products(t, category), "product_code")
             .select("godown_id", "category_id", "product_code", "product_name",
                     F.col("direction").alias("movement_type"), "product_count"))
 
@@ -84,10 +92,10 @@ def expected_count(inward: Column, outward: Column) -> Column:
             .when(inward > 0, inward).otherwise(outward))
 
 
-def expected_stock_from(t: Tables) -> DataFrame:
-    """Expected units per godown and product from the scan ledger."""
-    counts = direction_counts(counted_scans(t))
-    return (counts.join(categorised_products(t), "product_code")
+def expected_stock_from(t: Tables, godown: str | None = None, category: str | None = None) -> DataFrame:
+    """Expected units per godown and product from the scan ledger, optionally for one godown or category."""
+    counts = direction_counts(counted_scans(t, godown))
+    return (counts.join(categorised_products(t, category), "product_code")
             .select("godown_id", "category_id", "product_code", "product_name",
                     expected_count(F.col("inward"), F.col("outward")).cast("bigint").alias("product_count")))
 

@@ -73,13 +73,25 @@ def orders_list_by_agent_from(t: Tables) -> DataFrame:
     return orders.join(assigned, "customer_id").select(*VIEWER_LIST_COLUMNS)
 
 
-def order_header_from(t: Tables) -> DataFrame:
+def scoped_to_viewer(t: Tables, orders: DataFrame, viewer: str | None) -> DataFrame:
+    """Orders a viewer may open: sales roles only those of customers assigned to them."""
+    if not viewer:
+        return orders
+    role = t.users.filter(F.col("mobile_number") == viewer).select("user_type").first()
+    if role is None or role["user_type"] not in (SALES_AGENT, SALES_MANAGER):
+        return orders
+    assigned = t.customer_sales_agents.filter(F.col("sales_agent_mobile") == viewer).select("customer_id")
+    return orders.join(assigned, "customer_id", "left_semi")
+
+
+def order_header_from(t: Tables, viewer: str | None = None) -> DataFrame:
     """Order header with customer, booking agent, display agent and processor.
 
     Orders of customers with no assigned agent are left out. The agent's name
     is that of the smallest assigned mobile of the customer; the mobile shown is
     whoever booked the order. The processor's fields are NULL when processed_by
-    names no user.
+    names no user. With ``viewer``, a sales agent or sales manager sees only
+    the orders of customers assigned to them; other roles see every order.
     """
     agent_of_customer = (t.customer_sales_agents.groupBy("customer_id")
                          .agg(F.min("sales_agent_mobile").alias("assigned_mobile")))
@@ -88,7 +100,7 @@ def order_header_from(t: Tables) -> DataFrame:
                          F.col("user_name").alias("sales_agent_name"))
     processor = users.select(F.col("mobile_number").alias("processed_by_mobile"),
                              F.col("user_name").alias("processed_by_name"))
-    orders = orders_with_customer(t, "business_name", "godown_id", "region_id")
+    orders = scoped_to_viewer(t, orders_with_customer(t, "business_name", "godown_id", "region_id"), viewer)
     return (orders.join(agent_of_customer, "customer_id")
             .join(agent, "assigned_mobile", "left")
             .join(processor, F.col("processed_by") == F.col("processed_by_mobile"), "left")
@@ -119,9 +131,9 @@ def nested_lines(lines: DataFrame) -> DataFrame:
     return lines.groupBy("order_id").agg(items.alias("items"))
 
 
-def order_detail_from(t: Tables) -> DataFrame:
-    """The nested order document: header fields, parties, summary and lines."""
-    header = order_header_from(t)
+def order_detail_from(t: Tables, viewer: str | None = None) -> DataFrame:
+    """The nested order document: header fields, parties, summary and lines (scoped as order_header)."""
+    header = order_header_from(t, viewer)
     items = nested_lines(order_lines_from(t))
     empty = F.array().cast("array<struct<product_code:string,product_name:string,category:string,"
                            "quantity:bigint,fulfilled:bigint,price_per_unit:decimal(10,2),"

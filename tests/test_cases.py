@@ -249,3 +249,25 @@ def test_version_check(spark, version, expected):
     t = tables(spark, http_exchanges=calls)
     (r,) = audit.client_version_check_from(t).collect()
     assert r["is_update_required"] is expected
+
+
+def test_order_header_is_scoped_for_sales_roles(spark):
+    t = tables(spark, users=USERS, customers=[dict(customer_id=1), dict(customer_id=2)],
+               customer_sales_agents=[dict(customer_id=1, sales_agent_mobile="A1"),
+                                      dict(customer_id=2, sales_agent_mobile="A2")],
+               order_headers=[order(1, "Pending", cust=1), order(2, "Pending", cust=2)])
+    ids = lambda viewer: sorted(r["order_id"] for r in orders.order_header_from(t, viewer).collect())
+    assert ids(None) == [1, 2] and ids("ADM") == [1, 2] and ids("WM") == [1, 2]
+    assert ids("A1") == [1] and ids("A2") == [2]
+    assert [r["order_id"] for r in orders.order_detail_from(t, "A1").collect()] == [1]
+
+
+def test_stock_counts_for_one_godown_and_category(spark):
+    scans = [dict(record_id=i, godown_id=g, product_code=p, barcode_id=f"B{i}", movement_type="inward",
+                  datetime_timestamp=T0) for i, (g, p) in enumerate([("G1", "A"), ("G2", "A"), ("G1", "B")])]
+    t = tables(spark, products=[product("A", category="C1"), product("B", category="C2")], stock_movement=scans)
+    got = sorted((r["godown_id"], r["product_code"]) for r in inventory.expected_stock_from(t, "G1").collect())
+    assert got == [("G1", "A"), ("G1", "B")]
+    got = sorted((r["godown_id"], r["product_code"])
+                 for r in inventory.stock_movement_counts_from(t, "G1", "C2").collect())
+    assert got == [("G1", "B")]
