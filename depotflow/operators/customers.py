@@ -60,15 +60,33 @@ def customer_list_by_agent_from(t: Tables) -> DataFrame:
                     "region_id", "warehouse_name", total.alias("total_orders")))
 
 
-def customer_profile_from(t: Tables) -> DataFrame:
-    """Every customer, active or not, of a known godown, with the godown's name."""
+def viewer_role(t: Tables, viewer: str) -> str | None:
+    row = t.users.filter(F.col("mobile_number") == viewer).select("user_type").first()
+    return row["user_type"] if row else None
+
+
+def customer_profile_from(t: Tables, viewer: str | None = None) -> DataFrame:
+    """Every customer, active or not, of a known godown, with the godown's name.
+
+    With ``viewer``, a non-administrator sees only customers assigned to them.
+    """
     columns = [f.name for f in t.customers.schema.fields]
-    return t.customers.join(godown_names(t), "godown_id").select(*columns, "warehouse_name")
+    customers = t.customers
+    if viewer and viewer_role(t, viewer) != ADMINISTRATOR:
+        assigned = t.customer_sales_agents.filter(F.col("sales_agent_mobile") == viewer).select("customer_id")
+        customers = customers.join(assigned, "customer_id", "left_semi")
+    return customers.join(godown_names(t), "godown_id").select(*columns, "warehouse_name")
+
 
+def order_stats(t: Tables, viewer: str | None = None) -> DataFrame:
+    """Per customer with orders: order count, revenue over every status, active orders.
 
-def order_stats(t: Tables) -> DataFrame:
-    """Per customer with orders: order count, revenue over every status, active orders."""
-    return (t.order_headers.groupBy("customer_id")
+    With a non-administrator ``viewer``, only the orders that viewer booked count.
+    """
+    orders = t.order_headers
+    if viewer and viewer_role(t, viewer) != ADMINISTRATOR:
+        orders = orders.filter(F.col("sales_agent_mobile") == viewer)
+    return (orders.groupBy("customer_id")
             .agg(F.count(F.lit(1)).alias("total_orders"),
                  F.sum("total_amount").cast(MONEY_SUM).alias("total_revenue"),
                  count_where(is_active_status(F.col("order_status"))).alias("active_orders")))
@@ -80,9 +98,9 @@ def with_zero_stats(df: DataFrame) -> DataFrame:
             .withColumn("active_orders", F.coalesce("active_orders", F.lit(0)).cast("bigint")))
 
 
-def customer_order_stats_from(t: Tables) -> DataFrame:
+def customer_order_stats_from(t: Tables, viewer: str | None = None) -> DataFrame:
     """Per customer, active or not: orders, revenue and active orders; zeros when none."""
-    return with_zero_stats(t.customers.select("customer_id").join(order_stats(t), "customer_id", "left")
+    return with_zero_stats(t.customers.select("customer_id").join(order_stats(t, viewer), "customer_id", "left")
                            ).select("customer_id", "total_orders", "total_revenue", "active_orders")
 
 

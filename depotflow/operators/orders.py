@@ -78,7 +78,9 @@ def scoped_to_viewer(t: Tables, orders: DataFrame, viewer: str | None) -> DataFr
     if not viewer:
         return orders
     role = t.users.filter(F.col("mobile_number") == viewer).select("user_type").first()
-    if role is None or role["user_type"] not in (SALES_AGENT, SALES_MANAGER):
+    if role is None:
+        return orders.filter(F.lit(False))
+    if role["user_type"] not in (SALES_AGENT, SALES_MANAGER):
         return orders
     assigned = t.customer_sales_agents.filter(F.col("sales_agent_mobile") == viewer).select("customer_id")
     return orders.join(assigned, "customer_id", "left_semi")

@@ -271,3 +271,19 @@ def test_stock_counts_for_one_godown_and_category(spark):
     got = sorted((r["godown_id"], r["product_code"])
                  for r in inventory.stock_movement_counts_from(t, "G1", "C2").collect())
     assert got == [("G1", "B")]
+
+
+def test_customer_views_are_scoped_for_non_administrators(spark):
+    t = tables(spark, users=USERS, godowns=[dict(godown_id="G1", godown_name="One")],
+               customers=[dict(customer_id=1, godown_id="G1"), dict(customer_id=2, godown_id="G1")],
+               customer_sales_agents=[dict(customer_id=1, sales_agent_mobile="A1")],
+               order_headers=[order(1, "Pending", cust=1, agent="A1", amount="5.00"),
+                              order(2, "Pending", cust=1, agent="A2", amount="7.00")])
+    assert [r["customer_id"] for r in customers.customer_profile_from(t, "A1").collect()] == [1]
+    assert sorted(r["customer_id"] for r in customers.customer_profile_from(t, "ADM").collect()) == [1, 2]
+    stats = {r["customer_id"]: (r["total_orders"], r["total_revenue"])
+             for r in customers.customer_order_stats_from(t, "A1").collect()}
+    assert stats[1] == (1, Decimal("5.00"))
+    stats = {r["customer_id"]: r["total_orders"] for r in customers.customer_order_stats_from(t, "ADM").collect()}
+    assert stats == {1: 2, 2: 0}
+    assert orders.order_header_from(t, "NOBODY").count() == 0
