@@ -89,14 +89,19 @@ class OrderState:
         return cls(t.order_headers, t.order_items)
 
 
-def order_facts(state: OrderState) -> DataFrame:
-    """Per order: current status, invoice flag, stored total quantity and shipped line sum."""
-    shipped = state.lines.groupBy("order_id").agg(F.sum("fulfilled").alias("shipped0"))
-    return (state.orders.select("order_id", F.col("order_status").alias("status0"),
+def order_facts(state: OrderState, with_lines: bool = True) -> DataFrame:
+    """Per order: current status, invoice flag, stored total quantity and shipped line sum.
+
+    ``with_lines=False`` skips the line sums (0) when no command will ship.
+    """
+    facts = state.orders.select("order_id", F.col("order_status").alias("status0"),
                                 F.col("invoice_status").alias("invoice0"),
                                 F.col("total_quantity").alias("total_quantity0"),
                                 F.lit(True).alias("order_found"))
-            .join(shipped, "order_id", "left")
+    if not with_lines:
+        return facts.withColumn("shipped0", F.lit(0).cast("bigint"))
+    shipped = state.lines.groupBy("order_id").agg(F.sum("fulfilled").alias("shipped0"))
+    return (facts.join(shipped, "order_id", "left")
             .withColumn("shipped0", F.coalesce("shipped0", F.lit(0)).cast("bigint")))
 
 
@@ -138,26 +143,37 @@ def role_allows(kind: Column, role: Column) -> Column:
             .otherwise(role.isNotNull()))
 
 
-def judge_commands(t: Tables, commands: DataFrame, state: OrderState) -> DataFrame:
+def judge_commands(t: Tables, commands: DataFrame, state: OrderState,
+                   kinds: tuple[str, ...] | None = None) -> DataFrame:
     """Every command once per seq with ``accepted``, ``reason`` and what it does.
 
     Extra columns: ``actor_name``; ``delta`` (units a fulfil adds over all lines);
     ``closes`` (the command completes its order); ``new_invoice`` (flag after an
     invoice flip); ``amount`` for creates.
 
+    ``kinds``, when the caller knows it, names the only kinds present; work no
+    such command needs (item checks, line sums, the ordered pass) is skipped.
+
     The commands joined with their facts, and the judged result, are each
     written once to the checkpoint folder: several branches read them, and
     recomputing their joins per branch would multiply the plan.
     """
+    present = set(kinds) if kinds is not None else set(COMMAND_KINDS)
     base = command_intake(commands)
-    checks = item_checks(base.filter(F.col("reason").isNull()), t.products, state.lines)
+    if present & {"create", "fulfil"}:
+        checks = item_checks(base.filter(F.col("reason").isNull()), t.products, state.lines)
+    else:
+        checks = base.select("seq", F.lit(None).cast("bigint").alias("unknown_products"),
+                             F.lit(None).cast("decimal(38,2)").alias("amount"),
+                             F.lit(None).cast("bigint").alias("unshipped"),
+                             F.lit(None).cast("bigint").alias("delta")).limit(0)
     users = t.users.select(F.col("mobile_number").alias("actor_mobile"),
                            F.col("user_type").alias("actor_role"), F.col("user_name").alias("actor_name"))
     customers = t.customers.select("customer_id", F.lit(True).alias("customer_found"))
     cmds = (base.join(checks, "seq", "left")
             .join(users, "actor_mobile", "left")
             .join(customers, "customer_id", "left")
-            .join(order_facts(state), "order_id", "left"))
+            .join(order_facts(state, with_lines=bool(present & {"fulfil", "complete"})), "order_id", "left"))
 
     kind = F.col("kind")
     found = F.when(kind == "create", F.col("customer_found")).otherwise(F.col("order_found"))
@@ -184,26 +200,31 @@ def judge_commands(t: Tables, commands: DataFrame, state: OrderState) -> DataFra
     # One ordered pass per order: the shipped total over shippable candidates
     # (from the current line sums) and the number of accepted invoice flips.
     staged = cmds.join(decisions, "order_id", "left")
-    moving = (staged.filter(shippable | F.coalesce(invoice_ok, F.lit(False)))
-              .select("seq", "order_id", "kind", "delta", "shipped0", "total_quantity0", "invoice0",
-                      shippable.alias("ships")))
-    moving = running_totals(moving, ["order_id"], "seq", {
-        "shipped_delta": F.when(F.col("ships") & (F.col("kind") == "fulfil"), F.col("delta")).otherwise(F.lit(0)),
-        "flip_no": F.when(F.col("kind") == "invoice", F.lit(1)).otherwise(F.lit(0)),
-    })
-    odd = F.col("flip_no") % 2 == 1
-    moving = (moving
-              .withColumn("closes_here", F.col("ships") & (
-                  (F.col("kind") == "complete")
-                  | (F.col("shipped0") + F.col("shipped_delta") >= F.col("total_quantity0"))))
-              .withColumn("new_invoice", F.when(F.col("kind") == "invoice", F.when(
-                  F.col("invoice0") == INVOICED,
-                  F.when(odd, F.lit(NOT_INVOICED)).otherwise(F.lit(INVOICED)))
-                  .otherwise(F.when(odd, F.lit(INVOICED)).otherwise(F.lit(NOT_INVOICED))))))
-    closing = moving.filter("closes_here").groupBy("order_id").agg(F.min("seq").alias("close_seq"))
-    cmds = (staged.join(moving.select("seq", F.when(F.col("ships"), F.col("shipped_delta")).alias("shipped_delta"),
-                                      "new_invoice"), "seq", "left")
-            .join(closing, "order_id", "left"))
+    if present & {"fulfil", "complete", "invoice"}:
+        moving = (staged.filter(shippable | F.coalesce(invoice_ok, F.lit(False)))
+                  .select("seq", "order_id", "kind", "delta", "shipped0", "total_quantity0", "invoice0",
+                          shippable.alias("ships")))
+        moving = running_totals(moving, ["order_id"], "seq", {
+            "shipped_delta": F.when(F.col("ships") & (F.col("kind") == "fulfil"), F.col("delta")).otherwise(F.lit(0)),
+            "flip_no": F.when(F.col("kind") == "invoice", F.lit(1)).otherwise(F.lit(0)),
+        })
+        odd = F.col("flip_no") % 2 == 1
+        moving = (moving
+                  .withColumn("closes_here", F.col("ships") & (
+                      (F.col("kind") == "complete")
+                      | (F.col("shipped0") + F.col("shipped_delta") >= F.col("total_quantity0"))))
+                  .withColumn("new_invoice", F.when(F.col("kind") == "invoice", F.when(
+                      F.col("invoice0") == INVOICED,
+                      F.when(odd, F.lit(NOT_INVOICED)).otherwise(F.lit(INVOICED)))
+                      .otherwise(F.when(odd, F.lit(INVOICED)).otherwise(F.lit(NOT_INVOICED))))))
+        closing = moving.filter("closes_here").groupBy("order_id").agg(F.min("seq").alias("close_seq"))
+        cmds = (staged.join(moving.select("seq", F.when(F.col("ships"), F.col("shipped_delta"))
+                                          .alias("shipped_delta"), "new_invoice"), "seq", "left")
+                .join(closing, "order_id", "left"))
+    else:
+        cmds = (staged.withColumn("shipped_delta", F.lit(None).cast("bigint"))
+                .withColumn("new_invoice", F.lit(None).cast("string"))
+                .withColumn("close_seq", F.lit(None).cast("bigint")))
     after_close = F.coalesce(F.col("seq") > F.col("close_seq"), F.lit(False))
 
     state_reason = (F.when(kind == "decide",
@@ -464,9 +485,14 @@ def commands_of_kind(t: Tables, kind: str) -> DataFrame:
     return t.order_commands.filter(F.col("kind") == kind)
 
 
+def judge_kind(t: Tables, kind: str) -> DataFrame:
+    """Commands of one kind judged alone against the stored orders."""
+    return judge_commands(t, commands_of_kind(t, kind), OrderState.stored(t), kinds=(kind,))
+
+
 def decide_orders_from(t: Tables) -> DataFrame:
     """Accept or reject Pending orders; per order the lowest valid decision applies."""
-    judged = judge_commands(t, commands_of_kind(t, "decide"), OrderState.stored(t))
+    judged = judge_kind(t, "decide")
     return (judged.filter("accepted")
             .select("order_id", F.col("status").alias("order_status"),
                     F.col("actor_mobile").alias("processed_by"), F.col("seq").alias("decided_seq")))
@@ -475,7 +501,7 @@ def decide_orders_from(t: Tables) -> DataFrame:
 def apply_partial_fulfillment_from(t: Tables) -> DataFrame:
     """Apply shipment commands to Accepted or Partial orders; one row per order shipped to."""
     state = OrderState.stored(t)
-    judged = judge_commands(t, commands_of_kind(t, "fulfil"), state)
+    judged = judge_commands(t, commands_of_kind(t, "fulfil"), state, kinds=("fulfil",))
     applied = judged.filter("accepted").groupBy("order_id").agg(F.count(F.lit(1)).alias("applied_commands"))
     final = replay_orders(judged, state)
     return (final.join(applied, "order_id")
@@ -484,7 +510,7 @@ def apply_partial_fulfillment_from(t: Tables) -> DataFrame:
 
 def complete_orders_from(t: Tables) -> DataFrame:
     """Force Accepted or Partial orders to Completed; per order the lowest valid command applies."""
-    judged = judge_commands(t, commands_of_kind(t, "complete"), OrderState.stored(t))
+    judged = judge_kind(t, "complete")
     return (judged.filter("accepted")
             .select("order_id", F.lit(COMPLETED).alias("order_status"),
                     F.col("total_quantity0").alias("total_fulfilled"),
@@ -493,7 +519,7 @@ def complete_orders_from(t: Tables) -> DataFrame:
 
 def toggle_invoice_status_from(t: Tables) -> DataFrame:
     """Per order with valid flips by contributors: the number of flips and the final flag."""
-    judged = judge_commands(t, commands_of_kind(t, "invoice"), OrderState.stored(t))
+    judged = judge_kind(t, "invoice")
     return (judged.filter("accepted").groupBy("order_id")
             .agg(F.count(F.lit(1)).alias("flips"),
                  F.max_by("new_invoice", "seq").alias("invoice_status")))
@@ -501,7 +527,7 @@ def toggle_invoice_status_from(t: Tables) -> DataFrame:
 
 def add_order_notes_from(t: Tables) -> DataFrame:
     """Timeline entries for note commands on existing orders by known users."""
-    judged = judge_commands(t, commands_of_kind(t, "note"), OrderState.stored(t))
+    judged = judge_kind(t, "note")
     return judged.filter("accepted").select(
         "seq", "order_id", F.lit("Note Added").alias("action_type"), F.lit("Note Added").alias("message"),
         F.col("notes").alias("note"), F.col("actor_mobile").alias("action_by_mobile"),
@@ -526,7 +552,7 @@ def attachment_links(notes: DataFrame) -> DataFrame:
 
 
 def ingest_attachments_from(t: Tables) -> DataFrame:
-    judged = judge_commands(t, commands_of_kind(t, "note"), OrderState.stored(t))
+    judged = judge_kind(t, "note")
     return attachment_links(judged.filter("accepted"))
 
 
