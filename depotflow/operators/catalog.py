@@ -188,9 +188,9 @@ def create_regions_from(t: Tables, requests: DataFrame) -> DataFrame:
     from depotflow.functions.prefix import gapless_rank
 
     judged = administrator_requests(t, requests)
-    top = region_list_from(t).agg(F.coalesce(F.max("region_id"), F.lit(0)).alias("max_region_id"))
-    ids = (gapless_rank(judged.filter("accepted"), "seq", "r").crossJoin(top)
-           .select("seq", (F.col("max_region_id") + F.col("r")).alias("region_id")))
+    top = region_list_from(t).agg(F.coalesce(F.max("region_id"), F.lit(0))).first()[0]
+    ids = (gapless_rank(judged.filter("accepted"), "seq", "r")
+           .select("seq", (F.lit(top) + F.col("r")).alias("region_id")))
     return (judged.join(ids, "seq", "left")
             .select("seq", "accepted", "reason", "region_id", "region_name", "state",
                     F.when(F.col("accepted"), F.concat(F.col("region_name"), F.lit(" - "),

@@ -183,9 +183,9 @@ def create_customers_from(t: Tables, requests: DataFrame) -> DataFrame:
               .when((F.col("actor_role") == ADMINISTRATOR) & (agents.isNull() | (F.size(agents) == 0)),
                     F.lit("agents")))
     judged = judged.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
-    top = t.customers.agg(F.coalesce(F.max("customer_id"), F.lit(0)).alias("max_customer_id"))
-    accepted = gapless_rank(judged.filter("accepted"), "seq", "r").crossJoin(top)
-    created = accepted.select("seq", (F.col("max_customer_id") + F.col("r")).alias("customer_id"))
+    top = t.customers.agg(F.coalesce(F.max("customer_id"), F.lit(0))).first()[0]
+    accepted = gapless_rank(judged.filter("accepted"), "seq", "r")
+    created = accepted.select("seq", (F.lit(top) + F.col("r")).alias("customer_id"))
     return (judged.join(created, "seq", "left")
             .select("seq", "accepted", "reason", "customer_id", *CUSTOMER_REQUEST_FIELDS,
                     F.col("actor_mobile").alias("sales_agent_mobile"),

@@ -330,24 +330,25 @@ def order_items_replay_from(t: Tables) -> DataFrame:
 
 # 5. New orders, timeline, shipments ------------------------------------------
 
-def order_counts(orders: DataFrame) -> DataFrame:
-    """One row: number of orders and the highest order id."""
-    return orders.agg(F.count(F.lit(1)).alias("n_orders"),
-                      F.coalesce(F.max("order_id"), F.lit(0)).alias("max_order_id"))
+def order_counts(orders: DataFrame) -> tuple[int, int]:
+    """Number of orders and the highest order id (one small aggregate)."""
+    row = orders.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.max("order_id"), F.lit(0)).alias("m")).first()
+    return row["n"], row["m"]
 
 
-def new_orders(judged: DataFrame, counts: DataFrame, created_before: int = 0) -> DataFrame:
+def new_orders(judged: DataFrame, counts: tuple[int, int], created_before: int = 0) -> DataFrame:
     """Priced new orders from accepted creates, numbered without gaps after existing orders.
 
-    ``counts`` is the one-row result of ``order_counts`` over the stored
-    orders; ``created_before`` counts orders created by earlier batches.
+    ``counts`` is (stored order count, highest stored order id);
+    ``created_before`` counts orders created by earlier batches.
     """
+    n_orders, max_order_id = counts
     creates = judged.filter(F.col("accepted") & (F.col("kind") == "create"))
-    ranked = gapless_rank(creates, "seq", "r").crossJoin(counts)
-    number = F.col("n_orders") + F.lit(created_before) + F.col("r") + F.lit(NEW_ORDER_NUMBER_BASE)
+    ranked = gapless_rank(creates, "seq", "r")
+    number = F.lit(n_orders + created_before + NEW_ORDER_NUMBER_BASE) + F.col("r")
     return ranked.select(
         "seq",
-        (F.col("max_order_id") + F.lit(created_before) + F.col("r")).alias("order_id"),
+        (F.lit(max_order_id + created_before) + F.col("r")).alias("order_id"),
         F.concat(F.lit("SB-"), number.cast("string")).alias("order_number"),
         "customer_id",
         F.lit(PENDING).alias("order_status"), F.lit(NOT_FLAGGED).alias("invoice_status"),

@@ -136,14 +136,26 @@ def warehouse_performance_from(t: Tables) -> DataFrame:
                     rate.alias("completion_rate")))
 
 
+def tagged(df: DataFrame, tag: str, **columns) -> DataFrame:
+    """Rows of ``df`` reduced to the named columns and a source tag, for one combined aggregate."""
+    return df.select(F.lit(tag).alias("source"), *[c.alias(n) for n, c in columns.items()])
+
+
 def dashboard_admin_from(t: Tables) -> DataFrame:
-    """One row: number of users and products, revenue over all orders, and no alerts."""
-    users = t.users.agg(F.count(F.lit(1)).alias("total_users"))
-    products = t.products.agg(F.count(F.lit(1)).alias("total_products"))
-    revenue = t.order_headers.agg(sum_or_zero(F.col("total_amount"), "decimal(20,2)").alias("total_revenue"))
-    return (users.crossJoin(products).crossJoin(revenue)
-            .select("total_users", "total_products", "total_revenue",
-                    F.lit(0).cast("bigint").alias("pending_alerts")))
+    """One row: number of users and products, revenue over all orders, and no alerts.
+
+    The three tables are counted in one global aggregate over their union,
+    with partial aggregation per scan task, rather than joined.
+    """
+    none = F.lit(None).cast("decimal(10,2)")
+    rows = (tagged(t.users, "user", amount=none)
+            .unionByName(tagged(t.products, "product", amount=none))
+            .unionByName(tagged(t.order_headers, "order", amount=F.col("total_amount"))))
+    source = F.col("source")
+    return rows.agg(count_where(source == "user").alias("total_users"),
+                    count_where(source == "product").alias("total_products"),
+                    sum_or_zero(F.when(source == "order", F.col("amount")), "decimal(20,2)").alias("total_revenue"),
+                    F.lit(0).cast("bigint").alias("pending_alerts"))
 
 
 def dashboard_sales_agent_from(t: Tables) -> DataFrame:
@@ -192,22 +204,27 @@ def dashboard_warehouse_from(t: Tables) -> DataFrame:
 
 def dashboard_contributor_from(t: Tables) -> DataFrame:
     """One row: number of orders, revenue over all orders and active customers."""
-    orders = t.order_headers.agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        sum_or_zero(F.col("total_amount"), "decimal(20,2)").alias("total_revenue"))
-    active = t.customers.agg(count_where(F.col("is_active") == F.lit(True)).alias("active_customers"))
-    return orders.crossJoin(active).select("total_orders", "total_revenue", "active_customers")
+    none = F.lit(None).cast("decimal(10,2)")
+    rows = (tagged(t.order_headers, "order", amount=F.col("total_amount"), active=F.lit(None).cast("boolean"))
+            .unionByName(tagged(t.customers, "customer", amount=none, active=F.col("is_active"))))
+    source = F.col("source")
+    return rows.agg(count_where(source == "order").alias("total_orders"),
+                    sum_or_zero(F.when(source == "order", F.col("amount")), "decimal(20,2)").alias("total_revenue"),
+                    count_where((source == "customer") & (F.col("active") == F.lit(True))).alias("active_customers"))
 
 
 def master_counts_from(t: Tables) -> DataFrame:
     """One row: users, distinct stored roles, products and distinct customer regions."""
-    users = t.users.agg(F.count(F.lit(1)).alias("users"),
-                        F.count_distinct("user_type").alias("roles"))
-    products = t.products.agg(F.count(F.lit(1)).alias("products"))
-    regions = (t.customers.select("region_id").filter(F.col("region_id").isNotNull()).distinct()
-               .agg(F.count(F.lit(1)).alias("regions")))
-    return (users.crossJoin(products).crossJoin(regions)
-            .select("users", "roles", "products", "regions"))
+    rows = (tagged(t.users, "user", role=F.col("user_type"), region=F.lit(None).cast("bigint"))
+            .unionByName(tagged(t.products, "product", role=F.lit(None).cast("string"),
+                                region=F.lit(None).cast("bigint")))
+            .unionByName(tagged(t.customers.select("region_id").filter(F.col("region_id").isNotNull()).distinct(),
+                                "region", role=F.lit(None).cast("string"), region=F.col("region_id"))))
+    source = F.col("source")
+    return rows.agg(count_where(source == "user").alias("users"),
+                    F.count_distinct(F.when(source == "user", F.col("role"))).alias("roles"),
+                    count_where(source == "product").alias("products"),
+                    count_where(source == "region").alias("regions"))
 
 
 # Entry points over stored tables.
