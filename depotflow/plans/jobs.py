@@ -146,3 +146,32 @@ def order_replay_job(spark: SparkSession, location: str, root: str, batch_id: in
     write_snapshot(headers, root, "order_headers")
     write_snapshot(lines, root, "order_items")
     return state.orders.select(*lifecycle.REPLAY_COLUMNS)
+
+
+ORDER_KEYED_TABLES = ("order_headers", "order_items", "order_timeline")
+
+
+def publish_bucketed_order_tables(spark: SparkSession, location: str, root: str, prefix: str = "depotflow",
+                                  buckets: int | None = None) -> dict[str, str]:
+    """Publish the order-keyed tables as catalog tables bucketed and sorted by ``order_id``.
+
+    Joins and aggregations on ``order_id`` between these tables then read
+    co-located buckets and skip the shuffle. Each table is an external table
+    under ``root``; returns table name -> catalog name.
+    """
+    t = load_tables(spark, location)
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    names = {}
+    for name in ORDER_KEYED_TABLES:
+        qualified = f"{prefix}_{name}"
+        (t.get(name).write.bucketBy(n, "order_id").sortBy("order_id")
+         .option("path", f"{root.rstrip('/')}/{name}").mode("errorifexists").saveAsTable(qualified))
+        names[name] = qualified
+    return names
+
+
+def catalog_tables(spark: SparkSession, location: str, names: dict[str, str]) -> Tables:
+    """Tables where the named ones come from the catalog (e.g. bucketed) and the rest from ``location``."""
+    frames = {name: spark.table(qualified).select(*DOMAIN_TABLES[name].fieldNames())
+              for name, qualified in names.items()}
+    return load_tables(spark, location).with_frames(**frames)

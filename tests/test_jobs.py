@@ -65,3 +65,17 @@ def test_upserts_are_idempotent(spark, odd, workdir):
     jobs.stock_variance_job(spark, odd, workdir, "2027-01-01 00:00:00")
     snap = read_current(spark, workdir, "stock_variance")
     assert snap.count() == snap.select("product_code").distinct().count()
+
+
+def test_bucketed_order_tables_join_without_shuffle(spark, sf001, workdir):
+    import uuid
+
+    from depotflow.operators import reports
+
+    names = jobs.publish_bucketed_order_tables(spark, sf001, workdir, prefix=f"t{uuid.uuid4().hex[:8]}")
+    t = jobs.catalog_tables(spark, sf001, names)
+    df = reports.pending_items_summary_from(t)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(order_id" not in plan
+    want = reports.pending_items_summary(spark, sf001)
+    assert sorted(map(tuple, df.collect())) == sorted(map(tuple, want.collect()))
