@@ -115,3 +115,19 @@ def test_price_order_lines(spark, case):
     got = {(r["seq"], r["line_no"]): (r["product_code"], r["quantity"], r["total_price"])
            for r in lifecycle.price_order_lines(spark, location).collect()}
     assert got == want
+
+
+def test_orders_whose_commands_span_many_seq_chunks(spark, odd):
+    # Stretch seq so that every order's commands fall into different chunks of
+    # the running totals; the outcome must not change.
+    t = load_tables(spark, odd)
+    stretched = t.order_commands.withColumn("seq", F.col("seq") * 3_000_001)
+    t2 = t.with_frames(order_commands=stretched)
+    model_outcomes, model_orders, *_ = lifecycle_model.run(
+        rows(stretched), rows(t.order_headers), rows(t.order_items), rows(t.users),
+        {r["customer_id"] for r in rows(t.customers)}, rows(t.products))
+    got = {r["seq"]: (r["kind"], r["order_id"], r["accepted"], r["reason"])
+           for r in lifecycle.order_command_outcomes_from(t2).collect()}
+    assert got == model_outcomes
+    final = {r["order_id"]: r["total_fulfilled"] for r in lifecycle.order_command_replay_from(t2).collect()}
+    assert final == {oid: o["total_fulfilled"] for oid, o in model_orders.items()}
