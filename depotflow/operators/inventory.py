@@ -222,4 +222,5 @@ def stock_lookup_from(t: Tables, keys: DataFrame) -> DataFrame:
     """
     on = ["product_code", "moulder_id", "current_godown"]
     wanted = keys.select(*on).dropna().distinct()
-    return stock_units(t).join(wanted, on, "left_semi")
+    units = stock_units(t)
+    return units.join(wanted, on, "left_semi").select(*units.columns)
