@@ -109,10 +109,13 @@ ORDER_ARRAY_TYPE = ("array<struct<order_id:bigint,order_number:string,order_stat
                     "invoice_status:string,created_at:timestamp_ntz,total_amount:string>>")
 
 
-def customer_order_history_from(t: Tables) -> DataFrame:
+def customer_order_history_from(t: Tables, viewer: str | None = None) -> DataFrame:
     """Per customer profile: order statistics and every order, newest first, as one record.
 
-    Amounts are written as text with two decimals and no grouping.
+    Amounts are written as text with two decimals and no grouping. With a
+    non-administrator ``viewer``, only customers assigned to them appear and
+    the statistics count only orders the viewer booked, while the order list
+    still shows every order of the customer.
     """
     packed = F.struct(F.col("created_at").alias("sort_at"), F.col("order_id").alias("sort_id"),
                       "order_id", "order_number", "order_status", "invoice_status", "created_at",
@@ -123,13 +126,11 @@ def customer_order_history_from(t: Tables) -> DataFrame:
                             ((a["sort_at"] == b["sort_at"]) & (a["sort_id"] > b["sort_id"])), -1)
         .when((a["sort_at"] == b["sort_at"]) & (a["sort_id"] == b["sort_id"]), 0).otherwise(1))
     history = (t.order_headers.groupBy("customer_id")
-               .agg(F.count(F.lit(1)).alias("total_orders"),
-                    F.sum("total_amount").cast(MONEY_SUM).alias("total_revenue"),
-                    count_where(is_active_status(F.col("order_status"))).alias("active_orders"),
-                    F.transform(newest_first, lambda o: F.struct(*[o[c].alias(c) for c in ORDER_FIELDS]))
+               .agg(F.transform(newest_first, lambda o: F.struct(*[o[c].alias(c) for c in ORDER_FIELDS]))
                     .alias("orders")))
-    profile = customer_profile_from(t).select("customer_id", "business_name", "warehouse_name")
-    return (with_zero_stats(profile.join(history, "customer_id", "left"))
+    profile = customer_profile_from(t, viewer).select("customer_id", "business_name", "warehouse_name")
+    return (with_zero_stats(profile.join(order_stats(t, viewer), "customer_id", "left")
+                            .join(history, "customer_id", "left"))
             .withColumn("orders", F.coalesce("orders", F.array().cast(ORDER_ARRAY_TYPE)))
             .select("customer_id", "business_name", "warehouse_name", "total_orders", "total_revenue",
                     "active_orders", "orders"))

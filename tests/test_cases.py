@@ -287,3 +287,17 @@ def test_customer_views_are_scoped_for_non_administrators(spark):
     stats = {r["customer_id"]: r["total_orders"] for r in customers.customer_order_stats_from(t, "ADM").collect()}
     assert stats == {1: 2, 2: 0}
     assert orders.order_header_from(t, "NOBODY").count() == 0
+
+
+def test_customer_history_for_an_agent_lists_every_order_but_counts_their_own(spark):
+    t = tables(spark, users=USERS, godowns=[dict(godown_id="G1", godown_name="One")],
+               customers=[dict(customer_id=1, godown_id="G1"), dict(customer_id=2, godown_id="G1")],
+               customer_sales_agents=[dict(customer_id=1, sales_agent_mobile="A1")],
+               order_headers=[order(1, "Pending", cust=1, agent="A1", amount="5.00", at=T0),
+                              order(2, "Pending", cust=1, agent="A2", amount="7.00", at=T0 + dt.timedelta(hours=1))])
+    (r,) = customers.customer_order_history_from(t, "A1").collect()
+    assert (r["customer_id"], r["total_orders"], r["total_revenue"]) == (1, 1, Decimal("5.00"))
+    assert [o["order_id"] for o in r["orders"]] == [2, 1]
+    assert [o["total_amount"] for o in r["orders"]] == ["7.00", "5.00"]
+    everyone = {x["customer_id"]: x["total_orders"] for x in customers.customer_order_history_from(t).collect()}
+    assert everyone == {1: 2, 2: 0}
