@@ -70,7 +70,7 @@ def standard_rules() -> list[Rule]:
     return [
         Rule("symbols", F.col("n_symbols") > 0.1 * F.col("n_words")),
         Rule("word_length", (F.col("word_chars") < 2 * F.col("n_words")) | (F.col("word_chars") > 15 * F.col("n_words"))),
-        Rule("repeated_lines", F.col("n_dup_lines") > 0.3 * F.col("n_lines")),
+        Rule("repeated_lines", F.col("n_dup_lines") > 0.5 * F.col("n_lines")),
         Rule("capitals", count(r"\p{Lu}") > 0.5 * count(r"\p{L}")),
         Rule("exclamations", F.length("text") - F.length(F.translate("text", "!", "")) > 0.2 * F.col("n_words")),
         Rule("no_letters", count(r"\p{L}") < 0.5 * F.col("word_chars")),
