@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from depotflow.llm import exact_dedup, quality_rules, url_filter
+from depotflow.llm import bpe, exact_dedup, html_text, packing, quality_rules, url_filter
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """Path of a tokenizer's file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Which document each document is an exact copy of."""
     return exact_dedup.duplicate_groups(_table(spark, tables, "documents"))
@@ -25,3 +33,24 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each page's address is allowed, and by which rule."""
     return url_filter.judge_urls(_table(spark, tables, "pages")).select("page_id", "host", "path", "rule", "verdict")
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of each page and its number of characters."""
+    return html_text.extract_text(_table(spark, tables, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_digests(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of each document's token ids and of the text decoded from them."""
+    ranks = bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizers))
+    decoded = bpe.decode_ids(bpe.encode_texts(_table(spark, tables, "documents"), ranks), ranks)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def packed_documents(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each piece of each document stands in the training sequences."""
+    with open(tokenizer_file("byte_bpe_50k.json", tokenizers), encoding="utf-8") as file:
+        tokenizer = file.read()
+    pieces = packing.token_pieces(_table(spark, tables, "documents"), tokenizer)
+    return packing.pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
