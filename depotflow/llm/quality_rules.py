@@ -37,7 +37,8 @@ def measured(documents: DataFrame, text_column: str = "text") -> DataFrame:
     n_words; word_chars, the characters in words; n_symbols; n_lines, the
     lines with a word; n_dup_lines, those equal to an earlier one; and
     n_repeat_words, the words in three-word windows that occur twice or more
-    in the text. All are 0 for a null or empty text.
+    in the text. All are 0 for a null or empty text. row numbers the rows in no
+    particular order.
     """
     rows = documents.select(F.struct(*(documents[f"`{name}`"] for name in documents.columns)).alias("document"),
                             F.coalesce(documents[text_column], F.lit("")).alias("text"))
@@ -55,7 +56,8 @@ def measured(documents: DataFrame, text_column: str = "text") -> DataFrame:
     same = lambda window, other: F.coalesce(window.hash == F.get("_windows", other).hash, F.lit(False))
     repeated = F.filter("_windows", lambda window, at: same(window, at - 1) | same(window, at + 1))
     covered = F.flatten(F.transform(repeated, lambda window: F.array(window["at"], window["at"] + 1, window["at"] + 2)))
-    return rows.select(*(name for name in rows.columns if name != "_windows"),
+    # Spark moves no filter below a projection with a row number. There it would compute the measures anew for each rule.
+    return rows.select(F.monotonically_increasing_id().alias("row"), *(name for name in rows.columns if name != "_windows"),
                        F.size(F.array_distinct(covered)).cast("long").alias("n_repeat_words"))
 
 
@@ -110,4 +112,4 @@ def judge(documents: DataFrame, rules: list[Rule] | None = None, text_column: st
 
 def good_documents(documents: DataFrame, text_column: str = "text") -> DataFrame:
     """The documents that pass every rule, with their columns as they are."""
-    return judge(documents, text_column=text_column).where("kept").select("document.*")
+    return judge(documents, text_column=text_column).where("kept AND row >= 0").select("document.*")

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotflow.llm import bpe, exact_dedup, html_text, packing, quality_rules, url_filter
+from depotflow.llm import (
+    bpe, exact_dedup, html_text, lm_scoring, near_dedup, packing, quality_rules, substring_dedup, url_filter,
+)
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -50,7 +52,25 @@ def token_digests(spark: SparkSession, tables: str, tokenizers: str | None = Non
 
 def packed_documents(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of each document stands in the training sequences."""
-    with open(tokenizer_file("byte_bpe_50k.json", tokenizers), encoding="utf-8") as file:
-        tokenizer = file.read()
-    pieces = packing.token_pieces(_table(spark, tables, "documents"), tokenizer)
+    ranks = bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizers))
+    pieces = packing.token_pieces(_table(spark, tables, "documents"), ranks)
     return packing.pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of each document without the passages that occur more than once."""
+    documents = _table(spark, tables, "documents").select("doc_id", "text")
+    return substring_dedup.remove_repeats(documents).select(
+        "document.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles."""
+    found = near_dedup.near_duplicates(_table(spark, tables, "documents"), length=3, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def document_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each document is to models that learn from six sevenths of the documents."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    return lm_scoring.score_texts(_table(spark, tables, "documents"), held_out)
