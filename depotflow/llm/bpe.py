@@ -71,12 +71,13 @@ class EncodedPiece:
         vocabulary, data, last = self.vocabulary, self.data, self.last
         ids, longest, neighbours = vocabulary.ids, vocabulary.longest, vocabulary.neighbours
         for end in range(len(last) + 1, stop + 1):
-            for start in range(max(0, end - longest), end):
-                part = data[start:end]
-                if part in ids:
-                    pair = last[start - 1] if start else START, ids[part]
-                    if neighbours[pair] if pair in neighbours else vocabulary.may_follow(*pair):
-                        last.append(pair[1])
+            for start in range(end - longest if end > longest else 0, end):
+                token = ids.get(data[start:end])
+                if token is not None:
+                    pair = last[start - 1] if start else START, token
+                    fits = neighbours.get(pair)
+                    if fits or fits is None and vocabulary.may_follow(*pair):
+                        last.append(token)
                         break
             else:
                 raise ValueError("the vocabulary lacks a single byte")
@@ -124,14 +125,14 @@ class TextEncoder(dict):
     """
 
     _joined_gap = regex.compile(r"[\s\x1c-\x1f\x85] ")
-    _pieces = regex.compile(PATTERN)
 
-    def __init__(self, encode_piece: Callable[[str], list[int]]) -> None:
+    def __init__(self, encode_whole: Callable[[str], list[int]]) -> None:
+        """``encode_whole`` splits a text by the pattern and encodes it."""
         super().__init__()
-        self._encode_piece = encode_piece
+        self._encode_whole = encode_whole
 
     def _encode_split(self, text: str) -> bytes:
-        ids = [token for piece in self._pieces.findall(text) for token in self._encode_piece(piece)]
+        ids = self._encode_whole(text)
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
@@ -149,6 +150,27 @@ class TextEncoder(dict):
         return self._encode_split(first) + b"".join(map(self.__getitem__, others))
 
 
+class PieceEncoder(dict):
+    """Encodes texts piece by piece with stored prefixes; remembers the pieces that it has met."""
+
+    _pieces = regex.compile(PATTERN)
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        super().__init__()
+        self.vocabulary = vocabulary
+
+    def __missing__(self, piece: str) -> list[int]:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        ids = EncodedPiece(self.vocabulary, piece.encode()).ids()
+        if len(piece) < 100:
+            self[piece] = ids
+        return ids
+
+    def encode(self, text: str) -> list[int]:
+        return [token for piece in self._pieces.findall(text) for token in self[piece]]
+
+
 _encoders: dict[int, tuple[Vocabulary, TextEncoder]] = {}
 
 
@@ -157,7 +179,7 @@ def _encoder(ranks: bytes) -> tuple[Vocabulary, TextEncoder]:
     key = hash(ranks)
     if key not in _encoders:
         vocabulary = Vocabulary(ranks)
-        _encoders[key] = vocabulary, TextEncoder(lambda piece: EncodedPiece(vocabulary, piece.encode()).ids())
+        _encoders[key] = vocabulary, TextEncoder(PieceEncoder(vocabulary).encode)
     return _encoders[key]
 
 

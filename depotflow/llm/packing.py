@@ -16,10 +16,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.llm.bpe import BATCH_ROWS, TextEncoder
+from depotflow.llm.bpe import BATCH_ROWS, PATTERN, TextEncoder, Vocabulary
 from depotflow.session import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -30,27 +31,24 @@ GROUP_PIECES = 200_000
 _encoders: dict[int, TextEncoder] = {}
 
 
-def _encoder(tokenizer: str) -> TextEncoder:
-    """The worker's encoder for a tokenizer's JSON, built once."""
-    from tokenizers import Tokenizer
-
-    key = hash(tokenizer)
+def _encoder(ranks: bytes) -> TextEncoder:
+    """The worker's encoder for a rank file, built once."""
+    key = hash(ranks)
     if key not in _encoders:
-        library = Tokenizer.from_str(tokenizer)
-        library.encode_special_tokens = True
-        _encoders[key] = TextEncoder(lambda piece: library.encode(piece, add_special_tokens=False).ids)
+        library = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=Vocabulary(ranks).ids, special_tokens={})
+        _encoders[key] = TextEncoder(library.encode_ordinary)
     return _encoders[key]
 
 
-def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, id_column: str = "doc_id",
+def token_pieces(documents: DataFrame, ranks: bytes, capacity: int = SEQUENCE_TOKENS, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
     """doc_id, piece, start, length and ids (little-endian unsigned 32-bit) of each document's pieces.
 
-    ``tokenizer`` is the JSON of a byte-level BPE tokenizer. Every document
+    ``ranks`` is the content of a byte-level BPE rank file. Every document
     ends in ``END_ID``; a null or empty text has only that. Of a document
     longer than ``capacity`` the first piece takes what the full ones leave.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = documents.sparkSession.sparkContext.broadcast(ranks)
     rows = documents.selectExpr(f"`{id_column}` AS doc_id", f"coalesce(`{text_column}`, '') AS text")
     end = np.array([END_ID], "<u4").tobytes()
 
