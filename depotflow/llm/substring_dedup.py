@@ -115,12 +115,14 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                 continue
             rows, starts, hashes, checks = map(np.concatenate, zip(*found))
             order = np.lexsort((checks, hashes))
-            rows, starts, hashes, checks = (column[order] for column in (rows, starts, hashes, checks))
-            new = np.concatenate(([True], (hashes[1:] != hashes[:-1]) | (checks[1:] != checks[:-1])))
+            new = np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0
+            new[1:] |= np.diff(checks[order]) != 0
             first = np.flatnonzero(new)
             local = np.diff(np.append(first, len(rows)))
-            settled = np.repeat(local > 1, local)
-            informers = first[local > 1]
+            # Rows stay in the order of the texts: what repeats from one to the next takes little room in a shuffle.
+            settled = np.empty(len(rows), bool)
+            settled[order] = np.repeat(local > 1, local)
+            informers = order[first[local > 1]]
             # Settled windows leave their group for a key of their own; one row a group tells the other batches.
             own = mixed(rows.astype(np.uint64) << np.uint64(32) ^ starts.astype(np.uint64) ^ hashes)
             keys = np.concatenate((np.where(settled, own, hashes), hashes[informers])).view(np.int64)
@@ -150,17 +152,18 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS, id_column:
     texts = documents.select(F.col(id_column).alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"))
     texts = texts.withColumn("text_key", F.xxhash64("text"))
     found = repeated_windows(texts, window)
-    rows = documents.select(F.struct(*(documents[f"`{name}`"] for name in documents.columns)).alias("document"),
-                            F.coalesce(text_column, F.lit("")).alias("text"))
-    same = (F.col(f"document.{id_column}").eqNullSafe(F.col("doc_id"))) & (F.xxhash64("text") == F.col("text_key"))
-    rows = rows.join(found, same, "left").select("document", "text", "starts")
+    rows = documents.select(F.struct(*(documents[f"`{name}`"] for name in documents.columns)).alias("document"))
+    text = F.coalesce(F.col(f"document.{text_column}"), F.lit(""))
+    same = (F.col(f"document.{id_column}").eqNullSafe(F.col("doc_id"))) & (F.xxhash64(text) == F.col("text_key"))
+    rows = rows.join(found, same, "left").select("document", "starts")
+    text_at = documents.columns.index(text_column)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin in range(0, batch.num_rows, BATCH_ROWS):
                 part, kept = batch.slice(begin, BATCH_ROWS), []
-                for text, starts in zip(part["text"].to_pylist(), part["starts"]):
-                    data = text.encode()
+                for text, starts in zip(part["document"].field(text_at).to_pylist(), part["starts"]):
+                    data = (text or "").encode()
                     bounds = word_bounds(np.frombuffer(data, np.uint8))
                     covered = np.zeros(len(bounds[0]) + 1, np.int64)
                     if starts.is_valid:
