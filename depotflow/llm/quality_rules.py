@@ -9,6 +9,7 @@ documents pass, only how soon the others fail.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +32,26 @@ class Rule:
     rejects: Column
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` and its inner functions name it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def repeated_words(found: Column) -> Column:
+    """How many of the words stand in three-word windows that occur twice or more among them."""
+    # Windows as (hash, position), sorted: equal windows become neighbours.
+    windows = F.transform(F.slice(found, F.lit(1), F.greatest(F.size(found) - 2, F.lit(0))), lambda word, at: F.struct(
+        F.xxhash64(word, F.get(found, at + 1), F.get(found, at + 2)).alias("hash"), at.alias("at")))
+
+    def covered(ordered: Column) -> Column:
+        same = lambda window, other: F.coalesce(window.hash == F.get(ordered, other).hash, F.lit(False))
+        repeated = F.filter(ordered, lambda window, at: same(window, at - 1) | same(window, at + 1))
+        return F.size(F.array_distinct(F.flatten(F.transform(
+            repeated, lambda window: F.array(window["at"], window["at"] + 1, window["at"] + 2)))))
+
+    return _bound(F.sort_array(windows), covered)
+
+
 def measured(documents: DataFrame, text_column: str = "text") -> DataFrame:
     """The documents' columns in a struct ``document``, with text and the measures of each text.
 
@@ -44,21 +65,14 @@ def measured(documents: DataFrame, text_column: str = "text") -> DataFrame:
                             F.coalesce(documents[text_column], F.lit("")).alias("text"))
     rows = rows.select("*", words(F.col("text")).alias("_words"),
                        F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("_lines"))
-    # Windows as (hash, position), sorted: equal windows become neighbours.
-    windows = F.transform(F.slice("_words", 1, F.greatest(F.size("_words") - 2, F.lit(0))), lambda word, at: F.struct(
-        F.xxhash64(word, F.get("_words", at + 1), F.get("_words", at + 2)).alias("hash"), at.alias("at")))
     rows = rows.select("document", "text", F.size("_words").cast("long").alias("n_words"),
                        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
                        (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
                        F.size("_lines").cast("long").alias("n_lines"),
                        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-                       F.sort_array(windows).alias("_windows"))
-    same = lambda window, other: F.coalesce(window.hash == F.get("_windows", other).hash, F.lit(False))
-    repeated = F.filter("_windows", lambda window, at: same(window, at - 1) | same(window, at + 1))
-    covered = F.flatten(F.transform(repeated, lambda window: F.array(window["at"], window["at"] + 1, window["at"] + 2)))
+                       _bound(F.col("_words"), repeated_words).cast("long").alias("n_repeat_words"))
     # Spark moves no filter below a projection with a row number. There it would compute the measures anew for each rule.
-    return rows.select(F.monotonically_increasing_id().alias("row"), *(name for name in rows.columns if name != "_windows"),
-                       F.size(F.array_distinct(covered)).cast("long").alias("n_repeat_words"))
+    return rows.select(F.monotonically_increasing_id().alias("row"), "*")
 
 
 def base_failed() -> Column:
