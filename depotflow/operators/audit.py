@@ -91,7 +91,7 @@ def status_message_column() -> Column:
     simple = obj & (message_is_object | has_detail)
     python = status_message_udf(F.when(~simple, text))
     return (F.when(obj & message_is_object, msg)
-            .when(obj & has_detail, detail)
+            .when(obj & has_detail, F.coalesce(detail, F.lit("null")))
             .otherwise(python))
 
 
@@ -136,11 +136,11 @@ def session_event_columns() -> list[Column]:
     auth = F.col("authorization")
     is_logout = (path == "/logout/") & F.coalesce(auth.startswith(BEARER), F.lit(False))
     return [
-        F.when(is_login, F.substring(token, len(BEARER) + 1, 1 << 20)).alias("login_session_id"),
+        F.when(is_login, token.substr(F.lit(len(BEARER) + 1), F.length(token))).alias("login_session_id"),
         F.when(is_login, F.get_json_object(F.col("response_body"), "$.message.data.user_data.mobile_number"))
         .alias("login_mobile"),
         F.when(is_login, F.get_json_object(F.col("body"), "$.device_token")).alias("device_token"),
-        F.when(is_logout, F.substring(auth, len(BEARER) + 1, 1 << 20)).alias("logout_session_id")]
+        F.when(is_logout, auth.substr(F.lit(len(BEARER) + 1), F.length(auth))).alias("logout_session_id")]
 
 
 def session_events(calls: DataFrame) -> DataFrame:
@@ -202,7 +202,7 @@ def device_registry_from(t: Tables) -> DataFrame:
 
 def bearer_session() -> Column:
     auth = F.col("authorization")
-    return F.when(auth.startswith(BEARER), F.substring(auth, len(BEARER) + 1, 1 << 20))
+    return F.when(auth.startswith(BEARER), auth.substr(F.lit(len(BEARER) + 1), F.length(auth)))
 
 
 def attribute(calls: DataFrame, sessions: DataFrame, users: DataFrame) -> DataFrame:
@@ -353,15 +353,15 @@ def client_version_check_from(t: Tables, version: str = DEFAULT_VERSION,
                          F.lit(app_url).alias("app_url"), F.lit(False).alias("is_sync_required"))
 
 
-def daily_active_users_approx_in(log: DataFrame, relative_sd: float = 0.02) -> DataFrame:
+def daily_active_users_approx_in(log: DataFrame, sketch_bits: int = 12) -> DataFrame:
     """Approximate distinct signed-in users and exact calls per day and endpoint.
 
-    Uses HyperLogLog++ sketches merged across partitions, so no per-group set
-    of users is ever materialised.
+    Theta sketches, merged across partitions, count up to 2**sketch_bits users
+    exactly and estimate beyond, so no group holds its whole set of users.
     """
     return (log.filter(F.col("user_mobile").isNotNull())
             .groupBy("created_date", "endpoint")
-            .agg(F.approx_count_distinct("user_mobile", relative_sd).cast("double").alias("users_approx"),
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("user_mobile", sketch_bits)).cast("double").alias("users_approx"),
                  F.count(F.lit(1)).alias("calls")))
 
 

@@ -43,7 +43,7 @@ def order_slip_header_from(t: Tables) -> DataFrame:
 
 def order_slip_lines_from(t: Tables) -> DataFrame:
     """The slip's line table per order, numbered by line id, closed by a TOTAL row (line 0)."""
-    lines = gapless_rank(order_lines_from(t), "order_item_id", "line_no", keys=["order_id"])
+    lines = gapless_rank(order_lines_from(t).join(t.order_headers, "order_id", "left_semi"), "order_item_id", "line_no", keys=["order_id"])
     numbered = lines.select(
         "order_id", F.col("line_no").cast("int").alias("line_no"),
         F.col("product_name").alias("product"),

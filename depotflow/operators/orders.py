@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotflow.functions.domain import SALES_AGENT, SALES_MANAGER, WAREHOUSE_MANAGER
+from depotflow.functions.domain import ADMINISTRATOR, CONTRIBUTOR, SALES_AGENT, SALES_MANAGER, WAREHOUSE_MANAGER
 from depotflow.sources.schemas import MONEY_SUM
 from depotflow.sources.tables import Tables, load_tables
 
@@ -74,13 +74,13 @@ def orders_list_by_agent_from(t: Tables) -> DataFrame:
 
 
 def scoped_to_viewer(t: Tables, orders: DataFrame, viewer: str | None) -> DataFrame:
-    """Orders a viewer may open: sales roles only those of customers assigned to them."""
+    """Orders a viewer may open: three roles see all, anyone else those of customers assigned to them."""
     if not viewer:
         return orders
     role = t.users.filter(F.col("mobile_number") == viewer).select("user_type").first()
     if role is None:
         return orders.filter(F.lit(False))
-    if role["user_type"] not in (SALES_AGENT, SALES_MANAGER):
+    if role["user_type"] in (ADMINISTRATOR, CONTRIBUTOR, WAREHOUSE_MANAGER):
         return orders
     assigned = t.customer_sales_agents.filter(F.col("sales_agent_mobile") == viewer).select("customer_id")
     return orders.join(assigned, "customer_id", "left_semi")

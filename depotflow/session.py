@@ -8,7 +8,9 @@ setting; callers that run without one (local tests) set it before use.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Broadcast joins stay behind Spark's own size
@@ -57,6 +59,16 @@ def scratch_root(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/depotflow/{purpose}/{uuid.uuid4().hex}"
 
 
+def read_if_exists(read: Callable[[], DataFrame], absent: tuple[str, ...] = ("PATH_NOT_FOUND",)) -> DataFrame | None:
+    """What ``read`` returns, or None if its path does not exist yet. Every other error is raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() not in absent:
+            raise
+        return None
+
+
 def materialize(df: DataFrame, purpose: str = "intermediate") -> DataFrame:
     """Write ``df`` once to a fresh folder under the shared checkpoint location and read it back.
 

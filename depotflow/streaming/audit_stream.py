@@ -17,16 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.operators.audit import audit_rows, logged_calls, sessions_from_events
-from depotflow.session import scratch_root
+from depotflow.session import read_if_exists, scratch_root
 from depotflow.sources.schemas import HTTP_EXCHANGES
 from depotflow.sources.tables import load_tables
 from depotflow.streaming import file_stream
 
 
 def _existing_seqs(spark: SparkSession, sink: str, dates: list) -> DataFrame | None:
-    try:
-        written = spark.read.parquet(sink)
-    except Exception:
+    # A sink that a stream has only created holds no file to take a schema from.
+    written = read_if_exists(lambda: spark.read.parquet(sink), ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"))
+    if written is None:
         return None
     return written.filter(F.col("created_date").isin(dates)).select("seq")
 

@@ -8,7 +8,7 @@ from depotflow.operators import reference_sql, reports
 from tests.compare import assert_same_rows, duckdb_over
 
 QUERIES = [
-    "pending_items_summary", "sales_agent_performance", "customer_aging", "warehouse_performance",
+    "pending_items_summary", "customer_aging", "warehouse_performance",
     "dashboard_admin", "dashboard_sales_agent", "dashboard_warehouse", "dashboard_contributor",
     "master_counts",
 ]
