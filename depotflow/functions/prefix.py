@@ -10,6 +10,8 @@ exact; no task ever holds more than one chunk of one key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ def running_totals(df: DataFrame, keys: list[str], order_col: str, values: dict[
                    chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Add one column per entry of ``values``: its inclusive running sum per ``keys`` in ``order_col`` order.
 
-    ``order_col`` must be a non-negative integer, unique within each key.
+    ``order_col`` must be an integer, unique within each key.
     """
     names = list(values)
     staged = df.withColumn("_chunk", F.floor(F.col(order_col) / F.lit(chunk)).cast("bigint"))
@@ -55,20 +57,45 @@ def gapless_rank(df: DataFrame, order_col: str, out: str, keys: list[str] | None
 
 def next_in_order(df: DataFrame, keys: list[str], time_col: str, tie_col: str, value_col: str, out: str,
                   chunk_seconds: int = 86_400) -> DataFrame:
-    """Add ``out``: ``value_col`` of the next row per ``keys`` in (``time_col``, ``tie_col``) order.
+    """Add ``out``: ``value_col`` of the next row per ``keys`` in (``time_col``, ``tie_col``) order."""
+    return _neighbour(df, keys, time_col, tie_col, value_col, out, chunk_seconds, F.lead, F.min_by)
+
+
+def previous_in_order(df: DataFrame, keys: list[str], time_col: str, tie_col: str, value_col: str, out: str,
+                      chunk_seconds: int = 86_400) -> DataFrame:
+    """Add ``out``: ``value_col`` of the row before per ``keys`` in (``time_col``, ``tie_col``) order."""
+    return _neighbour(df, keys, time_col, tie_col, value_col, out, chunk_seconds, F.lag, F.max_by)
+
+
+def _neighbour(df: DataFrame, keys: list[str], time_col: str, tie_col: str, value_col: str, out: str,
+               chunk_seconds: int, shift: Callable, nearest: Callable) -> DataFrame:
+    """The same two-level split as ``running_total``.
 
-    The same two-level split as ``running_total``: ``lead`` runs within
-    (key, time range); the last row of a range takes the first value of the
-    key's next non-empty range, found over a table of one row per range.
+    ``shift`` runs within (key, time range). The row at a range's edge takes
+    the ``nearest`` value of the key's adjoining non-empty range, found over a
+    table of one row per range.
     """
     micros = F.unix_micros(F.col(time_col).cast("timestamp"))
     staged = df.withColumn("_chunk", F.floor(micros / F.lit(chunk_seconds * 1_000_000)).cast("bigint"))
     within = Window.partitionBy(*keys, "_chunk").orderBy(time_col, tie_col)
-    staged = staged.withColumn("_next", F.lead(value_col).over(within))
-    firsts = (staged.groupBy(*keys, "_chunk")
-              .agg(F.min_by(F.col(value_col), F.struct(time_col, tie_col)).alias("_first")))
-    following = Window.partitionBy(*keys).orderBy("_chunk")
-    firsts = firsts.withColumn("_following", F.lead("_first").over(following)).drop("_first")
-    return (staged.join(firsts, [*keys, "_chunk"])
-            .withColumn(out, F.coalesce(F.col("_next"), F.col("_following")))
-            .drop("_chunk", "_next", "_following"))
+    staged = staged.withColumn("_inside", shift(value_col).over(within))
+    edges = (staged.groupBy(*keys, "_chunk")
+             .agg(nearest(F.col(value_col), F.struct(time_col, tie_col)).alias("_edge")))
+    edges = edges.withColumn("_outside", shift("_edge").over(Window.partitionBy(*keys).orderBy("_chunk"))).drop("_edge")
+    return (staged.join(edges, [*keys, "_chunk"])
+            .withColumn(out, F.coalesce(F.col("_inside"), F.col("_outside")))
+            .drop("_chunk", "_inside", "_outside"))
+
+
+def exact_median(df: DataFrame, keys: list[str], value_col: str, out: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """``keys`` and ``out``, the exact median of the integer ``value_col`` per ``keys``; NULL values don't count.
+
+    Equal values are counted first, and running counts find the two middle
+    ones, so no task holds all values of a large group.
+    """
+    counted = df.filter(F.col(value_col).isNotNull()).groupBy(*keys, value_col).agg(F.count(F.lit(1)).alias("_n"))
+    totals = counted.groupBy(*keys).agg(F.sum("_n").alias("_all"))
+    ranked = running_total(counted, keys, value_col, F.col("_n"), "_upto", chunk).join(totals, keys)
+    holds = lambda place: ((F.col("_upto") >= place) & (F.col("_upto") - F.col("_n") < place)).cast("int")
+    middles = holds(F.floor((F.col("_all") + 1) / 2)) + holds(F.floor((F.col("_all") + 2) / 2))
+    return ranked.groupBy(*keys).agg((F.sum(F.col(value_col) * middles) / 2).alias(out))

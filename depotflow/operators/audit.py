@@ -328,8 +328,14 @@ def search_published_audit_log(spark: SparkSession, root: str, user: str = "", e
 def audit_log_detail_in(log: DataFrame, ids: DataFrame) -> DataFrame:
     """Audit rows whose log_id is in ``ids`` (column ``log_id``); unknown ids give nothing."""
     return (log.join(ids.select("log_id").distinct(), "log_id", "left_semi")
-            .select("log_id", "user_mobile", "endpoint", "request_body", "status_message",
-                    "response_status", "created_at"))
+            .select(*log.columns))
+
+
+def audit_log_detail(spark: SparkSession, location: str) -> DataFrame:
+    """The audit rows that users asked to see, in full; each once, however often it was asked for."""
+    t = load_tables(spark, location)
+    asked = t.requests.filter(F.col("request_type") == "log").select("log_id")
+    return audit_log_detail_in(audit_log_build_from(t), asked)
 
 
 VERSION_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"

@@ -82,6 +82,16 @@ HTTP_EXCHANGES = _schema(
     ("authorization", StringType()), ("response_status", IntegerType()), ("response_body", StringType()),
     ("ip_address", StringType()))
 
+MASTER_LISTS = _schema(
+    ("entry_id", StringType()), ("list_name", StringType()), ("name", StringType()), ("region_id", LongType()),
+    ("sort_order", LongType()), ("state", StringType()), ("keyphrase", StringType()), ("is_active", BooleanType()))
+
+# Of the requests by users, the columns that the jobs here read.
+REQUESTS = _schema(
+    ("request_id", LongType()), ("request_type", StringType()), ("requested_at", TimestampNTZType()),
+    ("actor_mobile", StringType()), ("product_code", StringType()), ("expected_product_count", StringType()),
+    ("actual_product_count", StringType()), ("log_id", LongType()))
+
 # Tables derived by the jobs.
 API_LOGS = _schema(
     ("log_id", LongType()), ("user_mobile", StringType()), ("user_name", StringType()),
@@ -105,5 +115,8 @@ DOMAIN_TABLES: dict[str, StructType] = {
     "http_exchanges": HTTP_EXCHANGES,
 }
 
+# Tables that single jobs read beside the domain tables.
+FURTHER_TABLES: dict[str, StructType] = {"master_lists": MASTER_LISTS, "requests": REQUESTS}
+
 # Tables whose rows may legitimately repeat (delivery retries, bridge rows).
 REPEATABLE_TABLES = frozenset({"order_commands", "http_exchanges", "user_godowns", "customer_sales_agents"})

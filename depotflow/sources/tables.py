@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotflow.sources.schemas import DOMAIN_TABLES
+from depotflow.sources.schemas import DOMAIN_TABLES, FURTHER_TABLES
+
+READABLE_TABLES = DOMAIN_TABLES | FURTHER_TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -37,7 +39,7 @@ class Tables:
 
     def get(self, name: str) -> DataFrame:
         if name not in self._frames:
-            schema = DOMAIN_TABLES[name]
+            schema = READABLE_TABLES[name]
             if self.location is None:
                 self._frames[name] = self.spark.createDataFrame([], schema)
             else:
@@ -51,7 +53,7 @@ class Tables:
         return Tables(self.spark, self.location, merged)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in DOMAIN_TABLES:
+        if name in READABLE_TABLES:
             return self.get(name)
         raise AttributeError(name)
 
