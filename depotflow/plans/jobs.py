@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.operators import audit, inventory, lifecycle
-from depotflow.session import materialize, scratch_root
+from depotflow.session import materialize, read_if_exists, scratch_root
 from depotflow.sources.schemas import DOMAIN_TABLES
 from depotflow.sources.snapshots import read_current, upsert_latest, write_snapshot
 from depotflow.sources.tables import Tables, check_stored_schema, load_tables
@@ -71,15 +71,25 @@ def publish_domain_tables(spark: SparkSession, location: str, warehouse: str | N
 
 
 def stock_ledger_job(spark: SparkSession, location: str, root: str) -> DataFrame:
-    """Validate the scan feed: append accepted scans to the ledger, quarantine the rest."""
+    """Validate the scan feed: append accepted scans to the ledger, quarantine the rest.
+
+    Scans that an earlier run stored are left out, so a re-run adds nothing.
+    """
     t = load_tables(spark, location)
     accepted = inventory.stock_ledger_ingest_from(t)
-    accepted.write.mode("append").parquet(f"{root.rstrip('/')}/stock_ledger")
-    rejects = inventory.stock_ledger_rejects_from(t)
-    rejects.write.mode("append").parquet(f"{root.rstrip('/')}/stock_ledger_quarantine")
+    _append_new(accepted, f"{root.rstrip('/')}/stock_ledger", "record_id")
+    _append_new(inventory.stock_ledger_rejects_from(t), f"{root.rstrip('/')}/stock_ledger_quarantine", "record_id")
     return accepted
 
 
+def _append_new(rows: DataFrame, path: str, key: str) -> None:
+    """Append the rows whose ``key`` isn't stored under ``path`` yet."""
+    stored = read_if_exists(lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
+    if stored is not None:
+        rows = rows.join(stored.select(key), key, "left_anti").select(*rows.columns)
+    rows.write.mode("append").parquet(path)
+
+
 def stock_snapshot_job(spark: SparkSession, location: str, root: str) -> str:
     """Publish the physical stock table rebuilt from the scan ledger."""
     return write_snapshot(inventory.barcode_current_location_from(load_tables(spark, location)), root, "stock")
@@ -120,8 +130,7 @@ def device_job(spark: SparkSession, location: str, root: str) -> str:
 def command_intake_job(spark: SparkSession, location: str, root: str) -> DataFrame:
     """Split the raw command log into valid commands and a quarantine with reasons."""
     checked = materialize(lifecycle.command_intake(load_tables(spark, location).order_commands))
-    checked.filter(F.col("reason").isNotNull()).write.mode("append").parquet(
-        f"{root.rstrip('/')}/order_commands_quarantine")
+    _append_new(checked.filter(F.col("reason").isNotNull()), f"{root.rstrip('/')}/order_commands_quarantine", "seq")
     valid = checked.filter(F.col("reason").isNull()).drop("reason")
     write_snapshot(valid, root, "order_commands_valid")
     return checked

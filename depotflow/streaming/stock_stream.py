@@ -4,7 +4,8 @@ Scan counts commute, so late scans (older timestamps) need no special
 handling: a streaming aggregate keeps inward and outward counts per
 (godown, product) in the state store, and each micro-batch upserts the keys it
 changed into the published balance table. The balance table is bounded by
-godowns x products, whatever the number of scans.
+godowns x products, whatever the number of scans. Names and categories are
+joined when the balance is read, so renaming a product splits no count.
 """
 
 from __future__ import annotations
@@ -26,24 +27,22 @@ BALANCE = "stock_balance"
 BALANCE_KEYS = ["godown_id", "product_code"]
 
 
-def balance_updates(scans: DataFrame, products: DataFrame) -> DataFrame:
-    """Running inward and outward counts per godown and categorised product (streaming aggregate)."""
+def balance_updates(scans: DataFrame) -> DataFrame:
+    """Running inward and outward counts per godown and product code (streaming aggregate)."""
     counted = (validated_scans(scans).filter(F.col("missing_field").isNull())
                .withColumn("direction", direction())
-               .filter(F.col("direction").isin(INWARD, OUTWARD))
-               .join(products, "product_code"))
+               .filter(F.col("direction").isin(INWARD, OUTWARD)))
     d = F.col("direction")
-    return (counted.groupBy("godown_id", "category_id", "product_code", "product_name")
+    return (counted.groupBy(*BALANCE_KEYS)
             .agg(count_where(d == INWARD).alias("inward"), count_where(d == OUTWARD).alias("outward")))
 
 
-def start_stock_balance_stream(spark: SparkSession, tables: str, scans_folder: str, output: str,
+def start_stock_balance_stream(spark: SparkSession, scans_folder: str, output: str,
                                checkpoint: str, pattern: str | None = None,
                                files_per_batch: int | None = None, available_now: bool = True):
     """Start the stream; returns the StreamingQuery."""
-    t = load_tables(spark, tables)
     scans = file_stream(spark, scans_folder, STOCK_MOVEMENT, pattern, files_per_batch)
-    updates = balance_updates(scans, categorised_products(t))
+    updates = balance_updates(scans)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         current = read_current(spark, output, BALANCE)
@@ -58,9 +57,9 @@ def start_stock_balance_stream(spark: SparkSession, tables: str, scans_folder: s
     return writer.start()
 
 
-def read_stock_balance(spark: SparkSession, output: str) -> DataFrame:
-    """The published balance in the columns of the expected stock report."""
-    current = read_current(spark, output, BALANCE)
+def read_stock_balance(spark: SparkSession, tables: str, output: str) -> DataFrame:
+    """The published balance of products with a category, in the columns of the expected stock report."""
+    current = read_current(spark, output, BALANCE).join(categorised_products(load_tables(spark, tables)), "product_code")
     return current.select("godown_id", "category_id", "product_code", "product_name",
                           expected_count(F.col("inward"), F.col("outward")).cast("bigint").alias("product_count"))
 
@@ -68,7 +67,7 @@ def read_stock_balance(spark: SparkSession, output: str) -> DataFrame:
 def stock_balance_stream(spark: SparkSession, location: str) -> DataFrame:
     """Run the scan stream over ``location`` to completion and return the published balance."""
     root = scratch_root(spark, "stock_balance_stream")
-    query = start_stock_balance_stream(spark, location, location, f"{root}/out", f"{root}/checkpoint",
+    query = start_stock_balance_stream(spark, location, f"{root}/out", f"{root}/checkpoint",
                                        pattern="stock_movement.parquet")
     query.awaitTermination()
-    return read_stock_balance(spark, f"{root}/out")
+    return read_stock_balance(spark, location, f"{root}/out")

@@ -79,3 +79,21 @@ def test_bucketed_order_tables_join_without_shuffle(spark, sf001, workdir):
     assert "hashpartitioning(order_id" not in plan
     want = reports.pending_items_summary(spark, sf001)
     assert sorted(map(tuple, df.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_stock_ledger_rerun_adds_nothing(spark, odd, workdir):
+    counts = []
+    for _ in range(2):
+        accepted = jobs.stock_ledger_job(spark, odd, workdir).count()
+        counts.append([spark.read.parquet(os.path.join(workdir, name)).count() for name in ("stock_ledger", "stock_ledger_quarantine")])
+    assert counts[0] == counts[1] and counts[0][0] == accepted
+
+
+def test_unreadable_version_log_is_an_error_not_an_empty_table(spark, workdir):
+    assert read_current(spark, workdir, "absent") is None
+    os.makedirs(os.path.join(workdir, "broken", "_versions"))
+    # Deliberately corrupted for this test: not a gzip file, whatever its name says.
+    with open(os.path.join(workdir, "broken", "_versions", "part-0.json.gz"), "wb") as log:
+        log.write(b"not compressed")
+    with pytest.raises(Exception):
+        read_current(spark, workdir, "broken")

@@ -60,9 +60,9 @@ def run_in_two_legs(start, files, work):
 def test_stock_stream_equals_batch(spark, odd, workdir):
     files = split_table(f"{odd}/stock_movement.parquet", f"{workdir}/split", "record_id", 4, False)
     out = f"{workdir}/out"
-    run_in_two_legs(lambda inc, ck: start_stock_balance_stream(spark, odd, inc, out, ck, files_per_batch=1),
+    run_in_two_legs(lambda inc, ck: start_stock_balance_stream(spark, inc, out, ck, files_per_batch=1),
                     files, workdir)
-    assert same_rows(read_stock_balance(spark, out), expected_stock(spark, odd))
+    assert same_rows(read_stock_balance(spark, odd, out), expected_stock(spark, odd))
 
 
 def test_audit_stream_equals_batch(spark, odd, workdir):
