@@ -107,6 +107,18 @@ def query_parameter(name: str) -> Column:
     return F.coalesce(F.try_url_decode(raw), raw)
 
 
+def json_member_text(body: str, name: str) -> Column:
+    """A JSON object's member: text as it is, a number with the digits it was written with.
+
+    Spark's JSON functions rewrite numbers (28.6100 becomes 28.61), so the one
+    of equal value is looked up in the body.
+    """
+    value = F.get_json_object(F.col(body), f"$.{name}")
+    written = F.regexp_extract_all(F.col(body), F.lit(rf'"{name}"\s*:\s*"?(-?[0-9][-+.0-9eE]*)'), F.lit(1))
+    same = F.filter(written, lambda number: number.try_cast("double") == value.try_cast("double"))
+    return F.coalesce(F.get(same, F.lit(0)), value)
+
+
 def geo_columns() -> tuple[Column, Column]:
     """Latitude and longitude from the query string (GET), a JSON object body or form fields."""
     content = F.coalesce(F.col("content_type"), F.lit(""))
@@ -115,7 +127,7 @@ def geo_columns() -> tuple[Column, Column]:
 
     def pick(name: str) -> Column:
         return (F.when(F.col("method") == "GET", query_parameter(name))
-                .when(json_obj, F.get_json_object(F.col("body"), f"$.{name}"))
+                .when(json_obj, json_member_text("body", name))
                 .when(multipart, F.try_element_at(F.col("form"), F.lit(name))))
     return pick("latitude").alias("latitude"), pick("longitude").alias("longitude")
 

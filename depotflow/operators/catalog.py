@@ -219,6 +219,14 @@ def create_users_from(t: Tables, requests: DataFrame) -> DataFrame:
                          F.col("ts").alias("created_at"))
 
 
+def create_users(spark: SparkSession, location: str) -> DataFrame:
+    """The outcome of every stored request for a new user."""
+    t = load_tables(spark, location)
+    asked = t.requests.filter(F.col("request_type") == "user")
+    return create_users_from(t, asked.withColumnsRenamed({"request_id": "seq", "requested_at": "ts"}).select(
+        "seq", "ts", "actor_mobile", "user_name", "mobile_number", "user_type"))
+
+
 def region_list(spark: SparkSession, location: str) -> DataFrame:
     return region_list_from(load_tables(spark, location))
 

@@ -199,12 +199,12 @@ def create_customers_from(t: Tables, requests: DataFrame) -> DataFrame:
 def assign_sales_agents_from(created: DataFrame) -> DataFrame:
     """Agent assignments of newly created customers.
 
-    An administrator's listed agents are assigned as given (unchecked); anyone
+    An administrator's listed agents are assigned as given (unchecked, nulls left out); anyone
     else is assigned themself and any list is ignored. ``assigned_by`` is the
     creator.
     """
     accepted = created.filter("accepted")
-    agents = F.when(F.col("actor_role") == ADMINISTRATOR, F.col("sales_agents")).otherwise(
+    agents = F.when(F.col("actor_role") == ADMINISTRATOR, F.array_compact("sales_agents")).otherwise(
         F.array(F.col("sales_agent_mobile")))
     return accepted.select("customer_id", F.explode(agents).alias("sales_agent_mobile"),
                            F.col("sales_agent_mobile").alias("assigned_by"))

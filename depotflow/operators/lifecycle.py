@@ -236,7 +236,7 @@ def judge_commands(t: Tables, commands: DataFrame, state: OrderState,
                     .when(kind == "invoice", F.when(~F.coalesce(invoice_ok, F.lit(False)), F.lit("state")))
                     .when(kind == "create",
                           F.when(F.col("unknown_products") > 0, F.lit("product"))
-                          .when(F.coalesce(F.col("amount"), F.lit(0)) >= AMOUNT_LIMIT, F.lit("amount"))))
+                          .when(F.abs(F.coalesce(F.col("amount"), F.lit(0))) >= AMOUNT_LIMIT, F.lit("amount"))))
     cmds = cmds.withColumn("reason", F.coalesce(F.col("pre_reason"), state_reason))
     cmds = cmds.withColumn("accepted", F.col("reason").isNull())
     cmds = cmds.withColumn("closes", F.col("accepted") & F.coalesce(F.col("seq") == F.col("close_seq"), F.lit(False)))

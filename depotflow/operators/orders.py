@@ -73,17 +73,21 @@ def orders_list_by_agent_from(t: Tables) -> DataFrame:
     return orders.join(assigned, "customer_id").select(*VIEWER_LIST_COLUMNS)
 
 
-def scoped_to_viewer(t: Tables, orders: DataFrame, viewer: str | None) -> DataFrame:
-    """Orders a viewer may open: three roles see all, anyone else those of customers assigned to them."""
-    if not viewer:
-        return orders
-    role = t.users.filter(F.col("mobile_number") == viewer).select("user_type").first()
-    if role is None:
-        return orders.filter(F.lit(False))
-    if role["user_type"] in (ADMINISTRATOR, CONTRIBUTOR, WAREHOUSE_MANAGER):
-        return orders
-    assigned = t.customer_sales_agents.filter(F.col("sales_agent_mobile") == viewer).select("customer_id")
-    return orders.join(assigned, "customer_id", "left_semi")
+def agents_shown(t: Tables, viewer: str | None) -> DataFrame:
+    """Customers whose orders a viewer may open, with the assigned agent to show for each.
+
+    Without a viewer, and for three roles, these are all customers with an
+    agent, and the smallest mobile is shown. Anyone else opens those assigned
+    to them and is shown as the agent; an unknown viewer opens none.
+    """
+    agents = t.customer_sales_agents
+    if viewer:
+        role = t.users.filter(F.col("mobile_number") == viewer).select("user_type").first()
+        if role is None:
+            agents = agents.filter(F.lit(False))
+        elif role["user_type"] not in (ADMINISTRATOR, CONTRIBUTOR, WAREHOUSE_MANAGER):
+            agents = agents.filter(F.col("sales_agent_mobile") == viewer)
+    return agents.groupBy("customer_id").agg(F.min("sales_agent_mobile").alias("assigned_mobile"))
 
 
 def order_header_from(t: Tables, viewer: str | None = None) -> DataFrame:
@@ -92,18 +96,16 @@ def order_header_from(t: Tables, viewer: str | None = None) -> DataFrame:
     Orders of customers with no assigned agent are left out. The agent's name
     is that of the smallest assigned mobile of the customer; the mobile shown is
     whoever booked the order. The processor's fields are NULL when processed_by
-    names no user. With ``viewer``, a sales agent or sales manager sees only
-    the orders of customers assigned to them; other roles see every order.
+    names no user. With ``viewer``, only what that user may open is listed
+    (``agents_shown``).
     """
-    agent_of_customer = (t.customer_sales_agents.groupBy("customer_id")
-                         .agg(F.min("sales_agent_mobile").alias("assigned_mobile")))
     users = t.users.select("mobile_number", "user_name")
     agent = users.select(F.col("mobile_number").alias("assigned_mobile"),
                          F.col("user_name").alias("sales_agent_name"))
     processor = users.select(F.col("mobile_number").alias("processed_by_mobile"),
                              F.col("user_name").alias("processed_by_name"))
-    orders = scoped_to_viewer(t, orders_with_customer(t, "business_name", "godown_id", "region_id"), viewer)
-    return (orders.join(agent_of_customer, "customer_id")
+    orders = orders_with_customer(t, "business_name", "godown_id", "region_id")
+    return (orders.join(agents_shown(t, viewer), "customer_id")
             .join(agent, "assigned_mobile", "left")
             .join(processor, F.col("processed_by") == F.col("processed_by_mobile"), "left")
             .select("order_id", "order_number", "order_status", "invoice_status", "total_items",

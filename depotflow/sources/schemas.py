@@ -89,7 +89,12 @@ MASTER_LISTS = _schema(
 # Of the requests by users, the columns that the jobs here read.
 REQUESTS = _schema(
     ("request_id", LongType()), ("request_type", StringType()), ("requested_at", TimestampNTZType()),
-    ("actor_mobile", StringType()), ("product_code", StringType()), ("expected_product_count", StringType()),
+    ("actor_mobile", StringType()), ("business_name", StringType()), ("contact_person_name", StringType()),
+    ("godown_id", StringType()), ("phone_number", StringType()), ("city", StringType()), ("region_id", LongType()),
+    ("gstin", StringType()), ("address", StringType()), ("email", StringType()), ("pin_code", StringType()),
+    ("whatsapp_number", StringType()), ("alternate_phone", StringType()), ("sales_agents", ArrayType(StringType(), True)),
+    ("region_name", StringType()), ("state", StringType()), ("mobile_number", StringType()), ("user_name", StringType()),
+    ("user_type", StringType()), ("product_code", StringType()), ("expected_product_count", StringType()),
     ("actual_product_count", StringType()), ("log_id", LongType()))
 
 # Tables derived by the jobs.

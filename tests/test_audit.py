@@ -114,3 +114,12 @@ def test_version_check(spark, calls):
             want = None
         assert r["is_update_required"] == want, (seq, r["version"])
         assert r["is_sync_required"] is False
+
+
+def test_coordinates_keep_the_digits_they_were_sent_with(spark):
+    # Made-up calls for this test.
+    bodies = ['{"latitude": 28.6100, "longitude": 77.2090210000000001}', '{"latitude": "28.50", "longitude": null}', "[1]"]
+    calls = spark.createDataFrame([("POST", "/x", "application/json", body, None) for body in bodies],
+                                  "method string, url string, content_type string, body string, form map<string,string>")
+    found = calls.select(*audit.geo_columns()).collect()
+    assert [tuple(row) for row in found] == [("28.6100", "77.2090210000000001"), ("28.50", None), (None, None)]
