@@ -1,10 +1,10 @@
 """Main text of web pages, found where the pages of a host agree that it stands.
 
 Pages of one host share a template. Every page names the smallest element that
-holds nearly all of its running text, as a path of tags and classes without
-numbers, and the pages of a host vote on the path. The text is then extracted
-anew from the elements on the winning path. A page that has no such element
-uses its own.
+holds its whole article, headline included, as a path of tags and classes
+without numbers, and the pages of a host vote on the path. The text is then
+extracted anew from the elements on the winning path. A page whose article
+doesn't lie wholly within them uses its own path.
 """
 
 from __future__ import annotations
@@ -48,15 +48,16 @@ NOISE_NAMES = frozenset(
     "contentinfo cookie cookies disqus footer login masthead menu modal nav navbar navigation newsletter notice notices "
     "pagination popup promo promoted recommended related replies respond search share sharing sidebar signup social sponsor "
     "sponsored subscribe subscription toolbar widget widgets".split())
-#: Share of the page's text that the smallest element holding the article must have.
-ARTICLE_SHARE = 0.9
+#: Elements whose text belongs to the article even if all of it is links. Elsewhere, blocks of links are lists of other pages.
+ARTICLE_TAGS = frozenset("article main p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 
 
 class Block(NamedTuple):
-    """A run of text between two block boundaries, and the path of each element around it."""
+    """A run of text between two block boundaries, the path of each element around it, and whether it must be in the article."""
 
     text: str
     paths: tuple[str, ...]
+    in_article: bool
 
 
 def _is_noise(tag: str, attributes: str, in_article: bool) -> bool:
@@ -77,12 +78,16 @@ def text_blocks(page: str) -> list[Block]:
     blocks: list[Block] = []
     run: list[str] = []
     stack: list[tuple[str, str, bool]] = []  # tag, path, whether its text counts as noise
+    in_link = unlinked = False
 
     def end_block() -> None:
+        nonlocal in_link, unlinked
         text = " ".join(html.unescape("".join(run)).split())
         run.clear()
         if text:
-            blocks.append(Block(text, tuple(path for tag, path, _ in stack if tag in CONTAINERS)))
+            in_article = unlinked or any(tag in ARTICLE_TAGS for tag, _, _ in stack)
+            blocks.append(Block(text, tuple(path for tag, path, _ in stack if tag in CONTAINERS), in_article))
+        in_link = unlinked = False
 
     def close(upto: int) -> None:
         end_block()
@@ -93,8 +98,11 @@ def text_blocks(page: str) -> list[Block]:
         if tag is None:
             if part["raw"] is None and not part[0].startswith(("<!", "<?", "</")) and not (stack and stack[-1][2]):
                 run.append(part[0])
+                unlinked = unlinked or not in_link and any(map(str.isalnum, html.unescape(part[0])))
             continue
         tag = tag.lower()
+        if tag == "a":
+            in_link = not part["close"] and "href" in part["attributes"].lower()
         if tag in INLINE:
             # Inline elements matter only if they are noise as a whole; then they hide their text as blocks do.
             if not part["close"] and tag not in VOID and _is_noise(tag, part["attributes"], True):
@@ -128,19 +136,16 @@ def text_blocks(page: str) -> list[Block]:
 
 
 def article_path(blocks: list[Block]) -> str:
-    """Path of the smallest container with nearly all text; empty if no container has it."""
-    held: dict[str, int] = {}
-    for block in blocks:
-        for path in set(block.paths):
-            held[path] = held.get(path, 0) + len(block.text)
-    enough = ARTICLE_SHARE * sum(len(block.text) for block in blocks)
-    return max((path for path, size in held.items() if size >= enough), key=lambda path: (path.count("/"), path), default="")
+    """Path of the smallest container with the whole article; empty if no container has it."""
+    shared = [set(block.paths) for block in blocks if block.in_article]
+    return max(set.intersection(*shared), key=lambda path: path.count("/"), default="") if shared else ""
 
 
 def article_text(page: str, path: str | None) -> str:
-    """The text of the containers on ``path``; of the page's own choice if it has none of them."""
+    """The text of the containers on ``path``; of the page's own choice if they don't hold its whole article."""
     blocks = text_blocks(page)
-    if not any(path in block.paths for block in blocks):
+    articles = [block for block in blocks if block.in_article]
+    if not articles or not all(path in block.paths for block in articles):
         path = article_path(blocks)
     return " ".join(block.text for block in blocks if not path or path in block.paths)
 

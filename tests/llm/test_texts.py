@@ -184,6 +184,18 @@ def test_page_text(spark):
     assert order((row.page_id, row.text) for row in found) == order([(1, "A & b One two x y"), (2, ""), (3, ""), (4, "plain < text"), (4, "plain < text")])
 
 
+def test_whole_article(spark):
+    long = "Some words of the story. " * 40
+    part = lambda title, end="": f'<ul><li><a href="/">Home</a></ul><article><h1>{title}</h1><div class="body"><p>{long}</p></div>{end}</article>'
+    intro = f'<div class="body"><p>Intro.</p></div><div class="story"><p>{long}</p></div>'
+    bare = f'<div class="body"><p>{long}</p></div>'
+    pages = [(1, part("Title")), (2, part("Other", "<div>The end</div>")), (3, intro), *((at, bare) for at in range(4, 9))]
+    rows = [(at, f"http://h.org/{at}", f"<html><body>{page}</body></html>") for at, page in pages]
+    found = {row.page_id: row.text for row in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    long = long.strip()
+    assert found == {1: f"Title {long}", 2: f"Other {long} The end", 3: f"Intro. {long}", **dict.fromkeys(range(4, 9), long)}
+
+
 def test_empty_tables(documents, ranks):
     empty = documents.where("false")
     for found in (exact_dedup.duplicate_groups(empty), near_dedup.near_duplicates(empty), substring_dedup.remove_repeats(empty),
