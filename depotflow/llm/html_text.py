@@ -5,6 +5,10 @@ holds its whole article, headline included, as a path of tags and classes
 without numbers, and the pages of a host vote on the path. The text is then
 extracted anew from the elements on the winning path. A page whose article
 doesn't lie wholly within them uses its own path.
+
+Menus, adverts, comments and the like are told by tags and names. Wrappers of
+the whole page may bear such names too, so elements around the main text are
+never taken for noise.
 """
 
 from __future__ import annotations
@@ -48,6 +52,10 @@ NOISE_NAMES = frozenset(
     "contentinfo cookie cookies disqus footer login masthead menu modal nav navbar navigation newsletter notice notices "
     "pagination popup promo promoted recommended related replies respond search share sharing sidebar signup social sponsor "
     "sponsored subscribe subscription toolbar widget widgets".split())
+#: Words that also name layouts: in "content-sidebar-wrap" or "with-sidebar" they don't say that the element is a sidebar.
+LAYOUT_NAMES = frozenset("banner footer masthead menu nav navbar navigation search sidebar toolbar widget widgets".split())
+#: How much text counts in an element that is surely noise by its look, and in an article, when the main text is sought.
+NOISE_WEIGHT, ARTICLE_WEIGHT = 0.1, 10.0
 #: Elements whose text belongs to the article even if all of it is links. Elsewhere, blocks of links are lists of other pages.
 ARTICLE_TAGS = frozenset("article main p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 
@@ -60,11 +68,30 @@ class Block(NamedTuple):
     in_article: bool
 
 
-def _is_noise(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in NOISE_TAGS or (tag == "header" and not in_article):
-        return True
+class Element(NamedTuple):
+    """An open element: its path, the elements around it that look like noise, itself included, and the weight of its text."""
+
+    tag: str
+    path: str
+    noise: tuple[str, ...]
+    weight: float
+
+
+def _opened(tag: str, path: str, attributes: str, outer: Element, in_article: bool) -> Element:
+    """The element that ``tag`` opens in ``outer``; ``in_article`` says whether an article or main element is around it."""
     names = " ".join("".join(found) for found in ATTRIBUTE.findall(attributes)).lower()
-    return tag not in ("html", "body") and not NOISE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    words = NOISE_NAMES.intersection(re.split(r"[^a-z]+", names)) if names and tag not in ("html", "body", "main") else ()
+    whole = words and not NOISE_NAMES.isdisjoint(re.sub(r"[^a-z]+$", "", name) for name in names.split())
+    article = tag in ("article", "main") and not in_article
+    noise, weight = outer.noise, outer.weight * (ARTICLE_WEIGHT if article else 1)
+    by_tag = tag in NOISE_TAGS or (tag == "header" and not in_article)
+    if by_tag or (words and (whole or tag != "article" or "/article" in outer.path)):
+        noise += (f"{path} {re.sub('[0-9]+', '', names)}",)
+        if by_tag and tag != "form":
+            weight *= NOISE_WEIGHT
+        if whole or not LAYOUT_NAMES.issuperset(words):
+            weight *= NOISE_WEIGHT
+    return Element(tag, path, noise, weight)
 
 
 def _path_step(tag: str, attributes: str) -> str:
@@ -74,10 +101,17 @@ def _path_step(tag: str, attributes: str) -> str:
 
 
 def text_blocks(page: str) -> list[Block]:
-    """The blocks of a page outside scripts, menus, forms, adverts, comments and the like, in page order."""
-    blocks: list[Block] = []
+    """The blocks of a page outside scripts, menus, forms, adverts, comments and the like, in page order.
+
+    Of the elements that look like noise, those around the main text are none.
+    The main text is the largest share of text that has the same such elements
+    around it; text in an article counts more, text in likely noise less.
+    """
+    blocks: list[tuple[tuple[str, ...], Block]] = []
+    sizes: dict[tuple[str, ...], float] = {(): 0.0}
     run: list[str] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, path, whether its text counts as noise
+    page_itself = Element("", "", (), 1.0)
+    stack: list[Element] = []
     in_link = unlinked = False
 
     def end_block() -> None:
@@ -85,8 +119,11 @@ def text_blocks(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join(run)).split())
         run.clear()
         if text:
-            in_article = unlinked or any(tag in ARTICLE_TAGS for tag, _, _ in stack)
-            blocks.append(Block(text, tuple(path for tag, path, _ in stack if tag in CONTAINERS), in_article))
+            inner = stack[-1] if stack else page_itself
+            tagged = any(one.tag in ARTICLE_TAGS for one in stack)
+            blocks.append((inner.noise, Block(text, tuple(one.path for one in stack if one.tag in CONTAINERS), unlinked or tagged)))
+            if unlinked and (tagged or inner.weight >= 1):
+                sizes[inner.noise] = sizes.get(inner.noise, 0.0) + inner.weight * len(text)
         in_link = unlinked = False
 
     def close(upto: int) -> None:
@@ -96,43 +133,49 @@ def text_blocks(page: str) -> list[Block]:
     for part in PARTS.finditer(page):
         tag = part["tag"]
         if tag is None:
-            if part["raw"] is None and not part[0].startswith(("<!", "<?", "</")) and not (stack and stack[-1][2]):
+            if part["raw"] is None and not part[0].startswith(("<!", "<?", "</")):
                 run.append(part[0])
                 unlinked = unlinked or not in_link and any(map(str.isalnum, html.unescape(part[0])))
             continue
         tag = tag.lower()
         if tag == "a":
             in_link = not part["close"] and "href" in part["attributes"].lower()
+        if stack and stack[-1].tag == "head" and not part["close"] and tag not in VOID:
+            close(len(stack) - 1)
         if tag in INLINE:
             # Inline elements matter only if they are noise as a whole; then they hide their text as blocks do.
-            if not part["close"] and tag not in VOID and _is_noise(tag, part["attributes"], True):
-                end_block()
-                stack.append((tag, "", True))
-            elif part["close"] and stack and stack[-1][0] == tag:
+            outer = stack[-1] if stack else page_itself
+            if not part["close"] and tag not in VOID:
+                inner = _opened(tag, outer.path, part["attributes"], outer, True) if part["attributes"] else outer
+                if inner.noise != outer.noise:
+                    end_block()
+                    stack.append(inner)
+            elif part["close"] and outer.tag == tag:
                 close(len(stack) - 1)
             continue
         if part["close"]:
-            opened = next((at for at in range(len(stack) - 1, -1, -1) if stack[at][0] == tag), None)
+            opened = next((at for at in range(len(stack) - 1, -1, -1) if stack[at].tag == tag), None)
             if opened is not None:
                 close(opened)
             else:
                 end_block()
             continue
-        if stack and stack[-1][0] == "p" and tag not in VOID:
+        if stack and stack[-1].tag == "p" and tag not in VOID:
             close(len(stack) - 1)
         if tag in SIBLINGS:
             at = len(stack)
-            while at and stack[at - 1][0] not in LISTS and stack[at - 1][0] not in SIBLINGS[tag]:
+            while at and stack[at - 1].tag not in LISTS and stack[at - 1].tag not in SIBLINGS[tag]:
                 at -= 1
-            if at and stack[at - 1][0] in SIBLINGS[tag]:
+            if at and stack[at - 1].tag in SIBLINGS[tag]:
                 close(at - 1)
         end_block()
         if tag not in VOID:
-            outer = stack[-1] if stack else ("", "", False)
-            noise = outer[2] or _is_noise(tag, part["attributes"], any(one[0] in ("article", "main") for one in stack))
-            stack.append((tag, f"{outer[1]}/{_path_step(tag, part['attributes'])}", noise))
+            outer = stack[-1] if stack else page_itself
+            path = f"{outer.path}/{_path_step(tag, part['attributes'])}"
+            stack.append(_opened(tag, path, part["attributes"], outer, any(one.tag in ("article", "main") for one in stack)))
     end_block()
-    return blocks
+    wrappers = set(max(sizes, key=sizes.get))
+    return [block for noise, block in blocks if wrappers.issuperset(noise)]
 
 
 def article_path(blocks: list[Block]) -> str:

@@ -196,6 +196,22 @@ def test_whole_article(spark):
     assert found == {1: f"Title {long}", 2: f"Other {long} The end", 3: f"Intro. {long}", **dict.fromkeys(range(4, 9), long)}
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<div class="content-sidebar-wrap">', "</div>"), ('<article class="post comments-open">', "</article>"),
+    ('<main class="with-sidebar">', "</main>"), ('<main><article class="post comments-open">', "</article></main>"),
+    ('<form id="aspnetForm">', "</form>"), ('<div class="sidebar"><article>', "</article></div>"), ('<div class="notice">', "</div>"), ("<head>", "")])
+def test_wrappers_named_like_noise(start, end):
+    page = (f'<html>{start}<nav>menu</nav><h1>Title</h1><p>Some words of the story.</p><div class="sidebar">aside</div>'
+            f'<div id="comments"><ol class="comment-list"><li class="comment"><article class="comment-body"><p>{"nice " * 9}</p></article></ol></div>'
+            f'{end}<aside class="related"><article><p>Other</p></article></aside><footer><p>Site</p></footer>')
+    assert html_text.article_text(page, None) == "Title Some words of the story."
+
+
+def test_noise_alone_is_no_article():
+    for page in ("<nav>menu</nav>", '<div class="ad">Buy</div>', '<ul class="menu"><li><a href="/">Home</a></ul>'):
+        assert html_text.article_text(page, None) == ""
+
+
 def test_empty_tables(documents, ranks):
     empty = documents.where("false")
     for found in (exact_dedup.duplicate_groups(empty), near_dedup.near_duplicates(empty), substring_dedup.remove_repeats(empty),
