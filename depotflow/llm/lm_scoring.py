@@ -1,19 +1,22 @@
 """Text scoring with a hierarchical Pitman-Yor language model.
 
-Words sit in one restaurant, whose parent spells them: a hierarchy of
+Every word has a restaurant with the words that follow it. The parent of these
+is one restaurant for all words, whose own parent spells them: a hierarchy of
 restaurants with bytes as dishes. Words that no training text holds are scored
-as one unknown word, which has what the parent gives to all of them together. A spelling context is the class of the last
+as one unknown word, which has what the spelling gives to all of them together.
+A spelling context is the class of the last
 byte with a hash of the two before it, within the word; its parent is the class
 alone, whose parent is the restaurant without context, and below all lies the
 uniform distribution.
 
 Spark counts all words and symbols of the training texts. The number of
 spelling contexts is fixed, so that part of the model has the same bounded size
-for any corpus; it is sampled on the driver and broadcast. Words are unbounded;
-they stay in a table, are seated in parallel, and are joined to the texts. A
-Gibbs sweep seats the customers of each dish anew, given the tables of all
-other dishes and the parent's probabilities; tables are the parent's customers.
-Spelling probabilities are averaged over the sweeps after the first ones.
+for any corpus; it is sampled on the driver and broadcast. Words and pairs of
+words are unbounded; they stay in tables, are seated in parallel, and are
+joined to the texts. A Gibbs sweep seats the customers of each dish anew, given
+the tables of all other dishes and the parent's probabilities; tables are the
+parent's customers. Probabilities are averaged over the sweeps after the first
+ones.
 
 Beside the model's score stands that of a unigram model over words.
 """
@@ -28,7 +31,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.llm.hashing import word_bounds, word_hashes
+from depotflow.llm.hashing import run_hashes, word_bounds, word_hashes
 from depotflow.session import materialize
 
 SYMBOLS = 256
@@ -37,12 +40,13 @@ HASH_BITS = 9
 CONTEXTS = CLASSES << HASH_BITS
 SPACE, END = b" ", b"\n"
 DISCOUNT, STRENGTH = 0.5, 1.0
-SWEEPS, FIRST_SWEEPS, WORD_SWEEPS = 12, 4, 3
+SWEEPS, FIRST_SWEEPS = 12, 4
+WORD_SWEEPS, FIRST_WORD_SWEEPS = 3, 1
 #: Bytes that are counted at a time.
 COUNTED_BYTES = 1 << 24
-#: The most frequent words, whose counts every task holds.
-FREQUENT_WORDS = 1 << 16
-#: Stands for the end of a text among the word hashes.
+#: The most frequent pairs of words, whose probabilities every task holds.
+FREQUENT_PAIRS = 1 << 18
+#: Stands for the end of a text among the word hashes, and before its first word.
 END_WORD = 0
 
 
@@ -67,6 +71,12 @@ def word_ids(data: bytes) -> np.ndarray:
     return np.append(word_hashes(codes, *word_bounds(codes)).view(np.int64), END_WORD)
 
 
+def pair_ids(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each of a text's ``word_ids``, the hash of its pair with the word before, and that word."""
+    with_start = np.append(END_WORD, words)
+    return run_hashes(with_start.view(np.uint64), 2).view(np.int64), with_start[:-1]
+
+
 def spelled_words(text: str, model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each word and of the end, and log10 of the probability to spell it."""
     data = _normal(text)
@@ -175,19 +185,82 @@ def word_counts(texts: DataFrame, model: Broadcast) -> DataFrame:
         F.sum("count").alias("count"), F.max("spelling").alias("spelling"))
 
 
-def seated_words(counts: DataFrame, tables: int, discount: float) -> DataFrame:
-    """``word_counts`` with the tables that each word's customers take, given how many tables there are in all."""
+def word_pairs(texts: DataFrame) -> DataFrame:
+    """pair, context, word and count of all pairs in ``texts`` (held_out, text); held-out texts add none to the count."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                texts = [word_ids(_normal(text)) for text in batch["text"].to_pylist()]
+                pairs, contexts = map(np.concatenate, zip(*map(pair_ids, texts)))
+                learned = np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False).astype(bool), [len(words) for words in texts])
+                pairs, first, which = np.unique(pairs, return_index=True, return_inverse=True)
+                counts = np.bincount(which, learned).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(one) for one in (pairs, contexts[first], np.concatenate(texts)[first], counts)],
+                                                 ["pair", "context", "word", "count"])
+
+    return texts.select("held_out", "text").mapInArrow(count, "pair long, context long, word long, count long").groupBy("pair").agg(
+        F.max("context").alias("context"), F.max("word").alias("word"), F.sum("count").alias("count"))
+
+
+def discount_of(counts: DataFrame) -> float:
+    """The usual estimate of a discount, from the dishes that occur once and twice."""
+    once, twice = counts.agg(F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)).first()
+    return min(0.95, (once + 1) / (once + 2 * twice + 2))
+
+
+def seated(dishes: DataFrame, discount: float) -> DataFrame:
+    """``dishes`` with new ``tables``, given count, tables, parent (a probability) and all_tables of the restaurant."""
+    at = dishes.columns.index("tables")
 
     def sit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                customers, spelling = batch["count"].to_numpy(), batch["spelling"].to_numpy()
-                random = np.random.default_rng(abs(batch["word"][0].as_py()))
-                taken = seat(customers, np.full(len(customers), tables - 1), 10 ** spelling, random, discount)
-                yield pa.RecordBatch.from_arrays([*(batch[name] for name in ("word", "count", "spelling")), pa.array(taken)],
-                                                 ["word", "count", "spelling", "tables"])
+                customers, tables, parent, total = (batch[name].to_numpy() for name in ("count", "tables", "parent", "all_tables"))
+                random = np.random.default_rng([abs(batch[0][0].as_py()), int(total.sum())])
+                taken = seat(customers, total - tables, parent, random, discount)
+                yield batch.set_column(at, "tables", pa.array(taken))
+
+    return dishes.mapInArrow(sit, dishes.schema)
+
 
-    return counts.select("word", "count", "spelling").mapInArrow(sit, "word long, count long, spelling double, tables long")
+def predictive(discount: float) -> Column:
+    """The probability of a dish in its restaurant, which has all_customers and all_tables."""
+    own = F.col("count") - discount * F.col("tables")
+    return (own + (STRENGTH + discount * F.col("all_tables")) * F.col("parent")) / (STRENGTH + F.col("all_customers"))
+
+
+def pair_chances(pairs: DataFrame, spellings: DataFrame) -> DataFrame:
+    """pair, word, count and chance: the averaged probability of the pair's word behind its context.
+
+    ``spellings`` has word and spelling (log10) of the words in training texts.
+    """
+    discount, word_discount = discount_of(pairs), None
+    spelled = spellings.agg(F.coalesce(F.sum(F.pow(F.lit(10.0), F.col("spelling"))), F.lit(0.0))).first()[0]
+    base = F.coalesce(F.pow(F.lit(10.0), F.col("spelling")), F.lit(max(1 - spelled, 1e-9)))
+    pairs = pairs.withColumn("tables", F.least("count", F.lit(1)).cast("long")).withColumn("total", F.lit(0.0))
+    word_tables = None
+    for sweep in range(WORD_SWEEPS + 1):
+        # The tables of the pairs are the customers of the words.
+        words = pairs.groupBy("word").agg(F.sum("tables").alias("count")).join(spellings.select("word", "spelling"), "word", "left").select(
+            "word", "count", base.alias("parent"))
+        if word_tables is None:
+            word_discount = discount_of(words)
+            words = words.withColumn("tables", F.least("count", F.lit(1)).cast("long"))
+        else:
+            words = words.join(word_tables, "word").withColumn("tables", F.least("tables", "count"))
+        customers, tables = words.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in ("count", "tables"))).first()
+        words = materialize(seated(words.withColumn("all_tables", F.lit(tables).cast("long")), word_discount), "words")
+        word_tables = words.select("word", "tables")
+        tables = words.agg(F.coalesce(F.sum("tables"), F.lit(0))).first()[0]
+        words = words.withColumn("all_tables", F.lit(tables)).withColumn("all_customers", F.lit(customers))
+        contexts = pairs.groupBy("context").agg(F.sum("count").alias("all_customers"), F.sum("tables").alias("all_tables"))
+        joined = pairs.join(contexts, "context").join(words.select("word", predictive(word_discount).alias("parent")), "word")
+        if sweep > FIRST_WORD_SWEEPS:
+            joined = joined.withColumn("total", F.col("total") + predictive(discount))
+        if sweep < WORD_SWEEPS:
+            pairs = materialize(seated(joined, discount).select(*pairs.columns), "pairs")
+    return joined.select("pair", "word", "count", (F.col("total") / (WORD_SWEEPS - FIRST_WORD_SWEEPS)).alias("chance"))
 
 
 def score_texts(documents: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -203,21 +276,12 @@ def score_texts(documents: DataFrame, held_out: Column, id_column: str = "doc_id
     context = documents.sparkSession.sparkContext
     model = context.broadcast(sample_model(*symbol_counts(training)))
     counts = materialize(word_counts(training, model), "word_counts")
-    tokens, distinct, once, twice = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.count_if(F.col("count") == 1),
-                                               F.count_if(F.col("count") == 2)).first()
-    # The usual estimate of a discount, from the words that occur once and twice.
-    tables, discount = distinct, min(0.95, (once + 1) / (once + 2 * twice + 2))
-    for _ in range(WORD_SWEEPS):
-        counts = materialize(seated_words(counts, tables, discount), "word_counts")
-        tables = counts.agg(F.coalesce(F.sum("tables"), F.lit(0))).first()[0]
-    spelled = counts.agg(F.coalesce(F.sum(F.pow(F.lit(10.0), F.col("spelling"))), F.lit(0.0))).first()[0]
-    spare = (STRENGTH + discount * tables) / (STRENGTH + tokens)
-    unknown = float(np.log10(spare * max(1 - spelled, 1e-9)))
-    own = (F.col("count") - discount * F.col("tables")) / (STRENGTH + tokens)
-    counts = counts.select("word", F.log10(F.col("count") + 1).alias("gain"),
-                           F.log10(own + spare * F.pow(F.lit(10.0), F.col("spelling"))).alias("chance"))
-    top = counts.sort(F.desc("gain"), "word").limit(FREQUENT_WORDS).toArrow().sort_by("word")
-    frequent = context.broadcast(tuple(top[name].to_numpy() for name in ("word", "gain", "chance")))
+    tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    chances = pair_chances(materialize(word_pairs(rows), "pairs"), counts)
+    pairs = materialize(chances.join(counts.select("word", F.col("count").alias("times")), "word", "left").select(
+        "pair", "count", F.log10(F.coalesce("times", F.lit(0)) + 1).alias("gain"), F.log10("chance").alias("chance")), "pair_chances")
+    top = pairs.sort(F.desc("count"), "pair").limit(FREQUENT_PAIRS).toArrow().sort_by("pair")
+    frequent = context.broadcast(tuple(top[name].to_numpy() for name in ("pair", "gain", "chance")))
     smoothed = np.log10(tokens + distinct + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,11 +289,11 @@ def score_texts(documents: DataFrame, held_out: Column, id_column: str = "doc_id
         for batch in batches:
             found = []
             for text in batch["text"].to_pylist():
-                words = word_ids(_normal(text))
+                words = pair_ids(word_ids(_normal(text)))[0]
                 at = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
                 hit = known[at] == words if len(known) else np.zeros(len(words), bool)
                 rare, times = np.unique(words[~hit], return_counts=True)
-                found.append((len(words), int(hit.sum()), float(gains[at[hit]].sum() - smoothed * len(words)),
+                found.append((len(words), int((gains[at[hit]] > 0).sum()), float(gains[at[hit]].sum() - smoothed * len(words)),
                               float(chances[at[hit]].sum()), rare, times))
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int32())]
             columns = zip(*found) if found else [()] * len(kinds)
@@ -241,12 +305,12 @@ def score_texts(documents: DataFrame, held_out: Column, id_column: str = "doc_id
     scored = materialize(rows.withColumn("text_key", F.xxhash64("doc_id", "text")).mapInArrow(
         score, f"doc_id {kind}, held_out boolean, text_key long, n_tokens long, n_known long, base_score double, score double, "
                "rare array<long>, times array<int>"), "scored")
-    # Rare words find their counts by a join. Rows repeated whole share a text_key, so their sums are shared out again.
-    rare = scored.select("text_key", F.explode(F.arrays_zip("rare", "times")).alias("word")).select(
-        "text_key", F.col("word.rare").alias("word"), F.col("word.times").alias("times"))
-    sums = rare.join(counts, "word", "left").groupBy("text_key").agg(
-        F.sum(F.when(F.col("gain").isNotNull(), F.col("times")).otherwise(0)).alias("known"),
-        F.sum(F.col("times") * F.coalesce("gain", F.lit(0.0))).alias("gain"), F.sum(F.col("times") * F.coalesce("chance", F.lit(unknown))).alias("chance"))
+    # Rare pairs find their values by a join. Rows repeated whole share a text_key, so their sums are shared out again.
+    rare = scored.select("text_key", F.explode(F.arrays_zip("rare", "times")).alias("pair")).select(
+        "text_key", F.col("pair.rare").alias("pair"), F.col("pair.times").alias("times"))
+    sums = rare.join(pairs, "pair").groupBy("text_key").agg(
+        F.sum(F.when(F.col("gain") > 0, F.col("times")).otherwise(0)).alias("known"),
+        *(F.sum(F.col("times") * F.col(name)).alias(name) for name in ("gain", "chance")))
     copies = scored.groupBy("text_key").agg(F.count("*").alias("copies"))
     more = copies.join(sums, "text_key").select("text_key", *((F.col(name) / F.col("copies")).alias(name) for name in ("known", "gain", "chance")))
     plus = lambda column, name: F.col(column) + F.coalesce(name, F.lit(0.0))

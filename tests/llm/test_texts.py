@@ -113,6 +113,16 @@ def test_language_model(documents, rows):
     assert all(row.score < 0 and row.train_tokens == total for row in scored)
 
 
+def test_word_order_counts(spark):
+    text = "the cat sat on a mat while it rained"
+    mixed = " ".join(sorted(text.split()))
+    texts = [*((at, text) for at in range(30)), (30, text), (31, mixed)]
+    scored = lm_scoring.score_texts(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") >= 30).collect()
+    found = {row.doc_id: row for row in scored}
+    assert found[30].n_known == found[31].n_known == 10 and found[30].base_score == pytest.approx(found[31].base_score)
+    assert found[30].score > found[31].score + 5
+
+
 def test_seats_and_probabilities():
     cells = np.unique(np.random.default_rng(1).integers(0, lm_scoring.CONTEXTS * 256, 5000))
     model = lm_scoring.sample_model(cells, np.arange(1, len(cells) + 1)).reshape(-1, 256)
