@@ -21,7 +21,8 @@ from depotflow.session import materialize
 
 #: Share of its score that a host passes on.
 DAMPING = 0.85
-ROUNDS = 10
+#: Scores have settled when a round changes them by no more than this in all; those of each kind sum up to 1 at most.
+TOLERANCE = 1e-4
 #: Distrust over trust beyond which a host is blocked.
 THRESHOLD = 1.0
 
@@ -82,9 +83,10 @@ def page_links(pages: DataFrame) -> DataFrame:
         "source != target and source != '' and target != ''").distinct()
 
 
-def spread_trust(seeds: DataFrame, links: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def spread_trust(seeds: DataFrame, links: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """host, trust and distrust. ``seeds`` has host and verdict, ``links`` source and target.
 
+    Rounds go on until the scores have settled and reach no further host.
     Hosts that no score reaches have no row.
     """
     forward = links.select(F.lit("allow").alias("kind"), "source", "target")
@@ -95,12 +97,16 @@ def spread_trust(seeds: DataFrame, links: DataFrame, rounds: int = ROUNDS) -> Da
     sizes = seeds.groupBy("verdict").agg(F.count("*").alias("seeds"))
     start = materialize(seeds.join(sizes, "verdict").select(
         F.col("verdict").alias("kind"), "host", (1 / F.col("seeds")).alias("score")), "host_seeds")
-    scores = start
-    for _ in range(rounds):
+    scores, change, reached = start, 1.0, 0
+    while reached or change > tolerance:
         passed = scores.join(edges, (scores.kind == edges.kind) & (scores.host == edges.source)).select(
             edges.kind, F.col("target").alias("host"), (DAMPING * F.col("score") / F.col("degree")).alias("score"))
-        scores = materialize(passed.unionByName(start.withColumn("score", (1 - DAMPING) * F.col("score")))
-                             .groupBy("kind", "host").agg(F.sum("score").alias("score")), "host_scores")
+        new = passed.unionByName(start.withColumn("score", (1 - DAMPING) * F.col("score"))).withColumn("before", F.lit(0.0))
+        old = scores.select("kind", "host", F.lit(0.0).alias("score"), F.col("score").alias("before"))
+        scores = materialize(new.unionByName(old).groupBy("kind", "host").agg(
+            F.sum("score").alias("score"), F.sum("before").alias("before")), "host_scores")
+        change, reached = scores.agg(F.coalesce(F.sum(F.abs(F.col("score") - F.col("before"))), F.lit(0.0)),
+                                     F.count_if((F.col("before") == 0) & (F.col("score") > 0))).first()
     share = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0))
     return scores.groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust"))
 

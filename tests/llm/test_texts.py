@@ -194,6 +194,13 @@ def test_page_text(spark):
     assert order((row.page_id, row.text) for row in found) == order([(1, "A & b One two x y"), (2, ""), (3, ""), (4, "plain < text"), (4, "plain < text")])
 
 
+def test_far_hosts(spark):
+    pages = spark.createDataFrame([(0, "http://h0.org/"), (1, "http://bad.net/es/")], "page_id long, url string")
+    hosts = [*(f"h{at}.org" for at in range(14)), "bad.net"]
+    links = spark.createDataFrame(list(zip(hosts, hosts[1:])), "source string, target string")
+    assert {row.page_id: row.verdict for row in url_filter.judge_urls(pages, links=links).collect()} == {0: "block", 1: "block"}
+
+
 def test_whole_article(spark):
     long = "Some words of the story. " * 40
     part = lambda title, end="": f'<ul><li><a href="/">Home</a></ul><article><h1>{title}</h1><div class="body"><p>{long}</p></div>{end}</article>'
