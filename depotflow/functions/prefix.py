@@ -15,6 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from depotflow.session import materialize
+
 DEFAULT_CHUNK = 1 << 20
 
 
@@ -55,6 +57,35 @@ def gapless_rank(df: DataFrame, order_col: str, out: str, keys: list[str] | None
     return running_total(df, keys or [], order_col, F.lit(1).cast("bigint"), out, chunk)
 
 
+def rank_by_range(df: DataFrame, order_by: list[str], out: str, keys: list[str] | None = None,
+                  total: str | None = None) -> DataFrame:
+    """Add ``out``: 1, 2, 3, ... in the order of ``order_by`` (per ``keys`` if given), without gaps.
+
+    The columns may be of any type and as sparse as they like: rows are sorted
+    into ranges of equal size, wherever their values lie, and each row adds the
+    rows in the ranges before its own. ``total`` names a further column for the
+    number of rows per ``keys``. NULLs come first. Every row passes through one
+    written table, so ``df`` should be narrow and cheap to compute twice (the
+    ranges are found from a sample).
+    """
+    keys = keys or []
+    ordered = df.repartitionByRange(*keys, *order_by).sortWithinPartitions(*keys, *order_by)
+    # The id counts the rows of a partition in its lower 33 bits; the partition stands above them.
+    placed = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()), "ranked_rows")
+    placed = placed.withColumn("_range", F.shiftright("_place", 33))
+    ranges = placed.groupBy(*keys, "_range").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(*keys)
+    before = F.sum("_n").over(group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = ranges.select(*[F.col(key).alias(f"_k{at}") for at, key in enumerate(keys)], F.col("_range").alias("_of"),
+                            (F.coalesce(before, F.lit(0)) - F.col("_first") + 1).alias("_offset"),
+                            F.sum("_n").over(group).alias("_total"))
+    same = F.col("_range") == F.col("_of")
+    for at, key in enumerate(keys):
+        same = same & F.col(key).eqNullSafe(F.col(f"_k{at}"))
+    added = {out: F.col("_place") + F.col("_offset")} | ({total: F.col("_total")} if total else {})
+    return placed.join(offsets, same).select(*df.columns, *[value.alias(name) for name, value in added.items()])
+
+
 def next_in_order(df: DataFrame, keys: list[str], time_col: str, tie_col: str, value_col: str, out: str,
                   chunk_seconds: int = 86_400) -> DataFrame:
     """Add ``out``: ``value_col`` of the next row per ``keys`` in (``time_col``, ``tie_col``) order."""

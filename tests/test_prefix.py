@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from depotflow.functions.prefix import gapless_rank, next_in_order, running_totals
+from depotflow.functions.prefix import gapless_rank, next_in_order, rank_by_range, running_totals
 
 
 def test_running_totals_across_chunks_with_a_hot_key(spark):
@@ -48,3 +48,19 @@ def test_next_in_order_across_time_ranges(spark):
         for a, b in zip(ordered, ordered[1:] + [None]):
             want[a[2]] = b[1] if b else None
     assert got == want
+
+
+def test_rank_by_range_with_any_order_a_hot_key_and_nulls(spark):
+    rng = random.Random(23)
+    rows = [(None if at % 9 == 0 else "hot" if rng.random() < 0.6 else f"k{rng.randint(0, 3)}",
+             rng.choice([None, rng.random() * 10 ** rng.randint(-9, 300)]), at) for at in range(700)]
+    df = spark.createDataFrame(rows, "key string, value double, id long").repartition(7)
+    got = {r["id"]: (r["r"], r["n"]) for r in rank_by_range(df, ["value", "id"], "r", ["key"], total="n").collect()}
+    want = {}
+    for key in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1] is not None, r[1] or 0, r[2]))
+        want |= {r[2]: (at, len(ordered)) for at, r in enumerate(ordered, 1)}
+    assert got == want
+    whole = [r["id"] for r in rank_by_range(df, ["id"], "r").orderBy("r").collect()]
+    assert whole == list(range(700))
+    assert rank_by_range(df.limit(0), ["id"], "r").count() == 0
