@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.llm import (
-    bpe, exact_dedup, html_text, lm_scoring, near_dedup, packing, quality_rules, substring_dedup, url_filter,
+    bpe, exact_dedup, html_text, license_scan, lm_scoring, near_dedup, packing, quality_rules, substring_dedup, url_filter,
 )
 
 
@@ -74,3 +74,9 @@ def document_scores(spark: SparkSession, tables: str) -> DataFrame:
     """How likely each document is to models that learn from six sevenths of the documents."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     return lm_scoring.score_texts(_table(spark, tables, "documents"), held_out)
+
+
+def license_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """Which licences each document names or quotes."""
+    found = license_scan.scan_licenses(_table(spark, tables, "documents").select("doc_id", "text"))
+    return found.select("document.doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
