@@ -16,13 +16,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotflow.functions.json_text import normalized_body_udf, status_message_udf
+from depotflow.functions.json_text import member_text_udf, normalized_body_udf, status_message_udf
 from depotflow.functions.prefix import next_in_order
 from depotflow.sources.tables import Tables, load_tables
 
 SKIPPED_PREFIX = "/uploads/products/"
 SKIPPED_PATH = "/favicon.ico"
 BEARER = "Bearer "
+#: The escape of a character's half; Python tells whether the other half follows.
+HALF_CHARACTER = r"\\u[dD][89a-fA-F]"
 DEFAULT_VERSION = "1.2"
 DEFAULT_APP_URL = "https://apps.example.test/latest"
 
@@ -66,7 +68,8 @@ def request_body_column() -> Column:
     content = F.coalesce(F.col("content_type"), F.lit(""))
     body = F.col("body")
     parsed = json_value("body")
-    needs_python = (parsed.isNull() | body.contains("password") | body.contains("\\u"))
+    huge_number = body.rlike(r"[0-9][eE][+]?[0-9]{3}")  # Spark would store it as the text "Infinity"
+    needs_python = parsed.isNull() | body.contains("password") | body.contains("\\u") | huge_number
     is_json = content.contains("application/json")
     return (F.when(is_json & needs_python, normalized_body_udf(F.when(is_json & needs_python, body)))
             .when(is_json, F.to_json(parsed))
@@ -88,10 +91,11 @@ def status_message_column() -> Column:
     detail_type = F.schema_of_variant(F.variant_get(parsed, "$.detail", "variant"))
     detail = F.when(detail_type == "STRING", F.variant_get(parsed, "$.detail", "string")).otherwise(
         F.get_json_object(text, "$.detail"))
-    simple = obj & (message_is_object | has_detail)
+    half = text.rlike(HALF_CHARACTER)
+    simple = obj & (message_is_object | has_detail) & ~half
     python = status_message_udf(F.when(~simple, text))
-    return (F.when(obj & message_is_object, msg)
-            .when(obj & has_detail, F.coalesce(detail, F.lit("null")))
+    return (F.when(simple & message_is_object, msg)
+            .when(simple, F.coalesce(detail, F.lit("null")))
             .otherwise(python))
 
 
@@ -108,15 +112,18 @@ def query_parameter(name: str) -> Column:
 
 
 def json_member_text(body: str, name: str) -> Column:
-    """A JSON object's member: text as it is, a number with the digits it was written with.
+    """A JSON object's own member: text as it is, a number with the digits it was written with.
 
-    Spark's JSON functions rewrite numbers (28.6100 becomes 28.61), so the one
-    of equal value is looked up in the body.
+    Spark's JSON functions rewrite numbers (28.6100 becomes 28.61), so the
+    digits are taken from the body. Where the name stands there more than once,
+    a nested object may have it too, and Python finds the right one.
     """
-    value = F.get_json_object(F.col(body), f"$.{name}")
-    written = F.regexp_extract_all(F.col(body), F.lit(rf'"{name}"\s*:\s*"?(-?[0-9][-+.0-9eE]*)'), F.lit(1))
-    same = F.filter(written, lambda number: number.try_cast("double") == value.try_cast("double"))
-    return F.coalesce(F.get(same, F.lit(0)), value)
+    text = F.col(body)
+    value = F.get_json_object(text, f"$.{name}")
+    number = F.regexp_extract(text, rf'"{name}"\s*:\s*(-?[0-9][-+.0-9eE]*)', 1)
+    several = F.regexp_count(text, F.lit(f'"{name}"')) > 1
+    python = member_text_udf(F.when(several & is_json_object(body), text), F.lit(name))
+    return F.when(several, python).when(value.isNotNull() & (number != ""), number).otherwise(value)
 
 
 def geo_columns() -> tuple[Column, Column]:

@@ -7,7 +7,7 @@ is aggregated per product before it meets the catalogue.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.operators.inventory import barcode_current_location_from
@@ -68,82 +68,46 @@ def user_list_from(t: Tables) -> DataFrame:
     return t.users.select("mobile_number", "user_name", "user_type")
 
 
-def category_list_from(t: Tables) -> DataFrame:
-    """Every product category with its name, display order and active flag.
-
-    The catalogue stores a category id per product and no category table, so
-    the id doubles as the name, the order is the smallest sort order of its
-    products and a category is active while it has products.
-    """
-    cat = F.col("product_category")
-    return (t.products.filter(cat.isNotNull() & (cat != ""))
-            .groupBy(cat.alias("category_id"))
-            .agg(F.min("sort_order").alias("sort_order"))
-            .select("category_id", F.col("category_id").alias("category_name"), "sort_order",
-                    F.lit(True).alias("is_active")))
+def master_list(t: Tables, list_name: str) -> DataFrame:
+    """The entries of one of the short lists that people maintain: category, region, unit or moulder."""
+    return t.master_lists.filter(F.col("list_name") == list_name)
 
 
-def units_of_measure(t: Tables) -> DataFrame:
-    """Distinct units named by products, primary or secondary."""
-    names = (t.products.select(F.col("product_primary_unit").alias("unit_name"))
-             .unionByName(t.products.select(F.col("product_secondary_unit").alias("unit_name")))
-             .filter(F.col("unit_name").isNotNull() & (F.col("unit_name") != "")).distinct())
-    return names.select("unit_name", F.col("unit_name").alias("unit_friendly_name"),
-                        F.lit(True).alias("is_active"))
+def category_list_from(t: Tables) -> DataFrame:
+    """Every product category with its name, display order and active flag, also those without products."""
+    return master_list(t, "category").select(F.col("entry_id").alias("category_id"), F.col("name").alias("category_name"),
+                                             "sort_order", "is_active")
 
 
 def unit_lookup_from(t: Tables, names: DataFrame) -> DataFrame:
-    """Units of measure whose name is in ``names`` (column ``unit_name``); no conversion."""
-    return units_of_measure(t).join(names.select("unit_name").distinct(), "unit_name", "left_semi")
-
-
-def moulders(t: Tables) -> DataFrame:
-    """Manufacturers (moulders) as named by the product catalogue.
-
-    The catalogue carries no manufacturer column; a product's manufacturer is
-    taken to be its product family, the first word of its name, with the
-    lower-cased family as the keyphrase that marks its products.
-    """
-    family = F.split(F.trim(F.col("product_name")), " ").getItem(0)
-    return (t.products.select(family.alias("moulder_name"))
-            .filter(F.col("moulder_name") != "").distinct()
-            .select(F.concat(F.lit("MLD-"), F.upper("moulder_name")).alias("moulder_id"), "moulder_name",
-                    F.lower("moulder_name").alias("moulder_keyphrase"), F.lit(True).alias("is_active")))
-
-
-def product_moulders(t: Tables) -> DataFrame:
-    """The manufacturer id of every product, by the same rule as ``moulders``."""
-    family = F.split(F.trim(F.col("product_name")), " ").getItem(0)
-    return t.products.select("product_code", F.concat(F.lit("MLD-"), F.upper(family)).alias("moulder_id"))
+    """Units of measure whose name is in ``names`` (column ``unit_name``), compared exactly, with their friendly names."""
+    units = master_list(t, "unit").select(F.col("entry_id").alias("unit_name"), F.col("name").alias("unit_friendly_name"), "is_active")
+    return units.join(names.select("unit_name"), "unit_name", "left_semi")
 
 
 def moulder_lookup_from(t: Tables, ids: DataFrame) -> DataFrame:
-    """Moulders whose id is in ``ids`` (column ``moulder_id``)."""
-    return moulders(t).join(ids.select("moulder_id").distinct(), "moulder_id", "left_semi")
+    """Manufacturers (moulders) whose id is in ``ids`` (column ``moulder_id``)."""
+    moulders = master_list(t, "moulder").select(F.col("entry_id").alias("moulder_id"), F.col("name").alias("moulder_name"),
+                                                F.col("keyphrase").alias("moulder_keyphrase"), "is_active")
+    return moulders.join(ids.select("moulder_id"), "moulder_id", "left_semi")
 
 
-def region_list_from(t: Tables) -> DataFrame:
-    """Regions named by customers, labelled '<region> - <state>'.
+def region_label(region: str = "region", state: str = "state") -> Column:
+    """'<region> - <state>'; an unknown state reads 'None'."""
+    return F.concat(F.col(region), F.lit(" - "), F.coalesce(F.col(state), F.lit("None")))
 
-    Customers carry a region id only; with no region table the id is the
-    region's name and the state is unknown, which the label prints as 'None'.
-    """
-    return (t.customers.select("region_id").filter(F.col("region_id").isNotNull()).distinct()
-            .select("region_id", F.col("region_id").cast("string").alias("region"),
-                    F.lit(None).cast("string").alias("state"))
-            .withColumn("region_name", F.concat(F.col("region"), F.lit(" - "),
-                                                F.coalesce(F.col("state"), F.lit("None")))))
 
+def region_list_from(t: Tables) -> DataFrame:
+    """Every region with its name, state and label."""
+    regions = master_list(t, "region").select("region_id", F.col("name").alias("region"), "state")
+    return regions.withColumn("region_name", region_label())
 
-def user_product_codes_from(t: Tables, user_products: DataFrame) -> DataFrame:
-    """Per user, the product codes they may see, empty and NULL codes dropped.
 
-    ``user_products`` holds (user_mobile, product_code) rows; a user whose
-    rows hold only empty codes gets an empty list.
-    """
+def user_product_codes_from(t: Tables) -> DataFrame:
+    """Per user, the product codes they may see, empty codes dropped; a user with none but empty codes gets an empty list."""
     code = F.when(F.col("product_code") == "", F.lit(None)).otherwise(F.col("product_code"))
     users = t.users.select(F.col("mobile_number").alias("user_mobile"))
-    return (user_products.join(users, "user_mobile", "left_semi")
+    return (t.user_products.join(users, "user_mobile", "left_semi")
             .groupBy("user_mobile")
             .agg(F.array_sort(F.collect_list(code)).alias("product_codes")))
 
@@ -170,66 +134,26 @@ def category_list(spark: SparkSession, location: str) -> DataFrame:
     return category_list_from(load_tables(spark, location))
 
 
-# Master data requests.
-
-def administrator_requests(t: Tables, requests: DataFrame) -> DataFrame:
-    """Requests once per seq with ``accepted``/``reason``: only administrators may create master data."""
-    roles = t.users.select(F.col("mobile_number").alias("actor_mobile"), F.col("user_type").alias("actor_role"))
-    judged = requests.dropDuplicates(["seq"]).join(roles, "actor_mobile", "left")
-    reason = F.when(F.coalesce(F.col("actor_role") != F.lit("Administrator"), F.lit(True)), F.lit("role"))
-    return judged.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
-
-
-def create_regions_from(t: Tables, requests: DataFrame) -> DataFrame:
-    """Regions appended from administrators' requests (region_name, state); others rejected.
-
-    New ids follow the highest region id in use, in seq order.
-    """
-    from depotflow.functions.prefix import gapless_rank
+def region_list(spark: SparkSession, location: str) -> DataFrame:
+    return region_list_from(load_tables(spark, location))
 
-    judged = administrator_requests(t, requests)
-    top = region_list_from(t).agg(F.coalesce(F.max("region_id"), F.lit(0))).first()[0]
-    ids = (gapless_rank(judged.filter("accepted"), "seq", "r")
-           .select("seq", (F.lit(top) + F.col("r")).alias("region_id")))
-    return (judged.join(ids, "seq", "left")
-            .select("seq", "accepted", "reason", "region_id", "region_name", "state",
-                    F.when(F.col("accepted"), F.concat(F.col("region_name"), F.lit(" - "),
-                                                       F.coalesce(F.col("state"), F.lit("None"))))
-                    .alias("label")))
 
+def product_stock_units(spark: SparkSession, location: str) -> DataFrame:
+    return product_stock_units_from(load_tables(spark, location))
 
-def create_users_from(t: Tables, requests: DataFrame) -> DataFrame:
-    """Users appended from administrators' requests; the role text is stored unchecked.
 
-    A mobile number already in users, or requested earlier by another accepted
-    request, is rejected ('exists'), as the user key is the mobile number. No
-    password is carried.
-    """
-    judged = administrator_requests(t, requests)
-    existing = t.users.select("mobile_number", F.lit(True).alias("known"))
-    judged = judged.join(existing, "mobile_number", "left")
-    first = (judged.filter(F.col("accepted") & F.col("known").isNull())
-             .groupBy("mobile_number").agg(F.min("seq").alias("first_seq")))
-    judged = judged.join(first, "mobile_number", "left")
-    reason = F.coalesce(F.col("reason"),
-                        F.when(F.col("known") | (F.col("seq") != F.col("first_seq")), F.lit("exists")))
-    return judged.select("seq", reason.isNull().alias("accepted"), reason.alias("reason"),
-                         "user_name", "mobile_number", "user_type",
-                         F.when(reason.isNull(), F.lit(True)).alias("is_active"),
-                         F.col("ts").alias("created_at"))
-
-
-def create_users(spark: SparkSession, location: str) -> DataFrame:
-    """The outcome of every stored request for a new user."""
+def unit_lookup(spark: SparkSession, location: str) -> DataFrame:
+    """The units of measure that products are sold in. A unit missing from the list has no row."""
     t = load_tables(spark, location)
-    asked = t.requests.filter(F.col("request_type") == "user")
-    return create_users_from(t, asked.withColumnsRenamed({"request_id": "seq", "requested_at": "ts"}).select(
-        "seq", "ts", "actor_mobile", "user_name", "mobile_number", "user_type"))
+    used = F.explode(F.array("product_primary_unit", "product_secondary_unit"))
+    return unit_lookup_from(t, t.products.select(used.alias("unit_name")))
 
 
-def region_list(spark: SparkSession, location: str) -> DataFrame:
-    return region_list_from(load_tables(spark, location))
+def moulder_lookup(spark: SparkSession, location: str) -> DataFrame:
+    """The manufacturers of the registered units."""
+    t = load_tables(spark, location)
+    return moulder_lookup_from(t, t.stock_units)
 
 
-def product_stock_units(spark: SparkSession, location: str) -> DataFrame:
-    return product_stock_units_from(load_tables(spark, location))
+def user_product_codes(spark: SparkSession, location: str) -> DataFrame:
+    return user_product_codes_from(load_tables(spark, location))

@@ -1,6 +1,2 @@
--- Categories named by products: id as name, smallest product sort order, active.
-SELECT product_category AS category_id, product_category AS category_name, MIN(sort_order) AS sort_order,
-       TRUE AS is_active
-FROM products
-WHERE product_category IS NOT NULL AND product_category <> ''
-GROUP BY product_category
+-- The list of categories as people maintain it.
+SELECT entry_id AS category_id, name AS category_name, sort_order, is_active FROM master_lists WHERE list_name = 'category'

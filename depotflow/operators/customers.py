@@ -165,37 +165,6 @@ CUSTOMER_REQUEST_FIELDS = ("business_name", "contact_person_name", "godown_id",
                            "alternate_phone")
 
 
-def create_customers_from(t: Tables, requests: DataFrame) -> DataFrame:
-    """New customers from create requests, with the creator stored as their agent.
-
-    ``requests`` holds ``seq``, ``ts``, ``actor_mobile``, the customer fields
-    and ``sales_agents`` (array). A request by an unknown user is rejected
-    ('role'), as is an administrator's request listing no agents ('agents').
-    Accepted requests get ids after the highest existing customer id, in seq
-    order. Customers carry a region id only, so the returned ``region_name``
-    is NULL until a region table exists.
-    """
-    from depotflow.functions.prefix import gapless_rank
-
-    roles = t.users.select(F.col("mobile_number").alias("actor_mobile"), F.col("user_type").alias("actor_role"))
-    judged = requests.dropDuplicates(["seq"]).join(roles, "actor_mobile", "left")
-    agents = F.col("sales_agents")
-    reason = (F.when(F.col("actor_role").isNull(), F.lit("role"))
-              .when((F.col("actor_role") == ADMINISTRATOR) & (agents.isNull() | (F.size(agents) == 0)),
-                    F.lit("agents")))
-    judged = judged.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
-    top = t.customers.agg(F.coalesce(F.max("customer_id"), F.lit(0))).first()[0]
-    accepted = gapless_rank(judged.filter("accepted"), "seq", "r")
-    created = accepted.select("seq", (F.lit(top) + F.col("r")).alias("customer_id"))
-    return (judged.join(created, "seq", "left")
-            .select("seq", "accepted", "reason", "customer_id", *CUSTOMER_REQUEST_FIELDS,
-                    F.col("actor_mobile").alias("sales_agent_mobile"),
-                    F.when(F.col("accepted"), F.lit(True)).alias("is_active"),
-                    F.col("ts").alias("created_at"),
-                    F.lit(None).cast("string").alias("region_name"),
-                    "actor_role", "sales_agents"))
-
-
 def assign_sales_agents_from(created: DataFrame) -> DataFrame:
     """Agent assignments of newly created customers.
 
@@ -203,8 +172,7 @@ def assign_sales_agents_from(created: DataFrame) -> DataFrame:
     else is assigned themself and any list is ignored. ``assigned_by`` is the
     creator.
     """
-    accepted = created.filter("accepted")
     agents = F.when(F.col("actor_role") == ADMINISTRATOR, F.array_compact("sales_agents")).otherwise(
         F.array(F.col("sales_agent_mobile")))
-    return accepted.select("customer_id", F.explode(agents).alias("sales_agent_mobile"),
+    return created.select("customer_id", F.explode(agents).alias("sales_agent_mobile"),
                            F.col("sales_agent_mobile").alias("assigned_by"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotflow.functions.prefix import gapless_rank
+from depotflow.functions.prefix import gapless_rank, rank_by_range
 from depotflow.operators.orders import order_detail_from, order_header_from, order_lines_from
 from depotflow.session import scratch_root
 from depotflow.sources.tables import Tables, load_tables
@@ -86,26 +86,29 @@ def slip_texts(t: Tables) -> DataFrame:
 
 
 def order_slip_batch_from(t: Tables, requests: DataFrame) -> DataFrame:
-    """Slips for batches of requested orders.
+    """The slips of orders that are printed together.
 
-    ``requests`` holds ``request_id`` and ``order_ids`` (array). One row per
-    requested id that names a known order, in request order; unknown ids are
-    skipped and repeated ids kept.
+    ``requests`` holds ``request_id``, ``batch_id`` and ``order_id``, one row per
+    slip asked for. A batch's slips are numbered in the order of the requests;
+    orders asked for twice are printed twice, unknown ones not at all. Requests
+    without a batch are printed together.
     """
-    wanted = requests.select("request_id", F.posexplode("order_ids").alias("pos", "order_id"))
-    return (wanted.join(slip_texts(t), "order_id")
-            .select("request_id", (F.col("pos") + 1).alias("position"), "order_id", "slip_text"))
+    known = requests.select("batch_id", "request_id", "order_id").join(order_slip_header_from(t), "order_id", "left_semi")
+    numbered = rank_by_range(known, ["request_id"], "position", keys=["batch_id"])
+    return numbered.join(slip_texts(t), "order_id").select("batch_id", "position", "request_id", "order_id", "slip_text")
 
 
-def write_slip_documents(batch: DataFrame, folder: str) -> None:
-    """Write one text document per request, slips in request order, under ``folder``."""
-    separator = "\n\n" + "-" * 40 + "\n\n"
-    documents = (batch.groupBy("request_id")
-                 .agg(F.array_sort(F.collect_list(F.struct("position", "slip_text"))).alias("slips"))
-                 .select("request_id",
-                         F.array_join(F.transform("slips", lambda s: s["slip_text"]), separator)
-                         .alias("value")))
-    documents.write.mode("errorifexists").partitionBy("request_id").text(folder)
+SLIP_END = "-" * 40
+
+
+def write_slip_documents(slips: DataFrame, folder: str) -> None:
+    """Write the slips as text under ``folder``, batch after batch and each in its order, a line of dashes after every slip.
+
+    The files follow each other by name, and each holds as much as any other,
+    whatever the size of a batch.
+    """
+    ordered = slips.repartitionByRange("batch_id", "position").sortWithinPartitions("batch_id", "position")
+    ordered.select(F.concat_ws("\n", "slip_text", F.lit(SLIP_END)).alias("value")).write.mode("errorifexists").text(folder)
 
 
 def export_order_documents_from(t: Tables, folder: str) -> DataFrame:
@@ -132,3 +135,9 @@ def order_slip_lines(spark: SparkSession, location: str) -> DataFrame:
 def export_order_documents(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
     target = folder or scratch_root(spark, "order_documents")
     return export_order_documents_from(load_tables(spark, location), target)
+
+
+def order_slip_batch(spark: SparkSession, location: str) -> DataFrame:
+    """The slips that users asked to print."""
+    t = load_tables(spark, location)
+    return order_slip_batch_from(t, t.requests.filter(F.col("request_type") == "slip"))

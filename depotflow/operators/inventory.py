@@ -193,34 +193,31 @@ def upsert_stock_variance(spark: SparkSession, location: str, as_of: str = DEFAU
     return upsert_stock_variance_from(load_tables(spark, location), as_of)
 
 
-def stock_units(t: Tables) -> DataFrame:
-    """The physical stock table: one row per barcoded unit with its manufacturer and location.
+def located_units(t: Tables) -> DataFrame:
+    """The registered units with their product and place, as last scanned.
 
-    Rebuilt from the scan ledger: the lot is the batch id of the unit's first
-    counted scan, the sell date the time of its last scan when that moved it
-    out. Print and manufacture dates are not in the ledger and stay NULL.
+    The sell date is that of the last scan if it moved the unit out. A unit that
+    was never scanned has neither product nor place.
     """
-    from depotflow.operators.catalog import product_moulders
+    units = t.stock_units.join(barcode_current_location_from(t), "barcode_id", "left")
+    return units.select("barcode_id", "lot_code", "series_number", "product_code", "moulder_id", "date_of_print", "date_of_manufacture",
+                        F.when(~F.col("in_stock"), F.to_date("last_seen")).alias("date_of_sell"),
+                        "current_godown", F.col("last_seen").alias("date_time_last_update"))
 
-    first = F.min_by(F.col("batch_id"), F.struct("datetime_timestamp", "record_id"))
-    lots = counted_scans(t).groupBy("barcode_id").agg(first.alias("lot_code"))
-    units = barcode_current_location_from(t).join(lots, "barcode_id", "left")
-    return (units.join(product_moulders(t), "product_code", "left")
-            .select("barcode_id", "lot_code", F.lit(None).cast("string").alias("series_number"),
-                    "product_code", "moulder_id",
-                    F.lit(None).cast("date").alias("date_of_print"),
-                    F.lit(None).cast("date").alias("date_of_manufacture"),
-                    F.when(~F.col("in_stock"), F.to_date("last_seen")).alias("date_of_sell"),
-                    "current_godown", F.col("last_seen").alias("date_time_last_update")))
+
+LOOKUP_KEYS = ["product_code", "moulder_id", "current_godown"]
 
 
 def stock_lookup_from(t: Tables, keys: DataFrame) -> DataFrame:
-    """Units matching product, manufacturer and current godown together.
+    """Registered units of a product and manufacturer that are in a godown.
 
-    ``keys`` holds ``product_code``, ``moulder_id`` and ``current_godown``; a
-    NULL in any of them matches nothing, as plain equality does.
+    ``keys`` holds the wanted ``product_code``, ``moulder_id`` and
+    ``current_godown``; a NULL in any of them matches nothing.
     """
-    on = ["product_code", "moulder_id", "current_godown"]
-    wanted = keys.select(*on).dropna().distinct()
-    units = stock_units(t)
-    return units.join(wanted, on, "left_semi").select(*units.columns)
+    units = located_units(t)
+    return units.join(keys.select(*LOOKUP_KEYS), LOOKUP_KEYS, "left_semi").select(*units.columns)
+
+
+def stock_lookup(spark: SparkSession, location: str) -> DataFrame:
+    """Every unit that can be looked up, as its product, manufacturer and godown are known."""
+    return located_units(load_tables(spark, location)).dropna(subset=LOOKUP_KEYS)

@@ -1,4 +1,3 @@
--- Regions named by customers, labelled '<region> - <state>' with an unknown state.
-SELECT DISTINCT region_id, CAST(region_id AS VARCHAR) AS region, CAST(NULL AS VARCHAR) AS state,
-       CAST(region_id AS VARCHAR) || ' - None' AS region_name
-FROM customers WHERE region_id IS NOT NULL
+-- The list of regions; an unknown state reads 'None'.
+SELECT region_id, name AS region, state, name || ' - ' || COALESCE(state, 'None') AS region_name
+FROM master_lists WHERE list_name = 'region'

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from depotflow.functions.domain import ADMINISTRATOR
 from depotflow.functions.prefix import gapless_rank
+from depotflow.operators.catalog import region_label, region_list_from
 from depotflow.operators.customers import CUSTOMER_REQUEST_FIELDS, assign_sales_agents_from
 from depotflow.session import materialize, scratch_root
 from depotflow.sources.snapshots import read_current, write_snapshot
@@ -61,13 +62,60 @@ def number_accepted(t: Tables, judged: DataFrame) -> DataFrame:
     return judged.join(ranked.select("request_id", (start + F.col("place")).alias("new_id")), "request_id", "left")
 
 
+def judged_requests(t: Tables, *kinds: str) -> DataFrame:
+    """The stored requests of these kinds with their outcome, judged against the stored tables."""
+    requests = t.requests.filter(F.col("request_type").isin(*kinds)).dropDuplicates(["request_id"])
+    return number_accepted(t, materialize(judge_requests(t, requests), "judged_requests"))
+
+
+def outcome() -> list[str | Column]:
+    """The columns that say what became of a request."""
+    return ["request_id", F.col("reason").isNull().alias("accepted"), "reason"]
+
+
+def create_customers(spark: SparkSession, location: str) -> DataFrame:
+    """Each request for a new customer with its outcome, and for accepted ones the new id and the region's label.
+
+    Whoever asks becomes the customer's agent on record. A region that isn't in
+    the list has no label.
+    """
+    t = load_tables(spark, location)
+    regions = region_list_from(t).select("region_id", F.col("region_name").alias("region_label"))
+    return judged_requests(t, CUSTOMER).join(regions, "region_id", "left").select(
+        *outcome(), F.col("new_id").alias("customer_id"), *CUSTOMER_REQUEST_FIELDS, F.col("region_label").alias("region_name"),
+        F.col("actor_mobile").alias("sales_agent_mobile"), F.col("requested_at").alias("created_at"))
+
+
+def assign_sales_agents(spark: SparkSession, location: str) -> DataFrame:
+    """The agents of the new customers: those an administrator lists, anyone else only themself."""
+    return assign_sales_agents_from(accepted_customers(judged_requests(load_tables(spark, location), CUSTOMER)))
+
+
+def create_regions(spark: SparkSession, location: str) -> DataFrame:
+    """Each request for a new region with its outcome; only administrators create regions."""
+    judged = judged_requests(load_tables(spark, location), REGION)
+    return judged.select(*outcome(), F.col("new_id").alias("region_id"), "region_name", "state",
+                         F.when(F.col("reason").isNull(), region_label("region_name")).alias("label"))
+
+
+def create_users(spark: SparkSession, location: str) -> DataFrame:
+    """Each request for a new user with its outcome. Only administrators create users, whose role text is stored unchecked."""
+    return judged_requests(load_tables(spark, location), USER).select(
+        *outcome(), "mobile_number", "user_name", "user_type", F.col("requested_at").alias("created_at"))
+
+
+def accepted_customers(judged: DataFrame) -> DataFrame:
+    """The new customers, with the role of whoever asked and the agents that the request lists."""
+    return judged.filter(F.col("reason").isNull() & _is(CUSTOMER)).select(
+        F.col("new_id").alias("customer_id"), *CUSTOMER_REQUEST_FIELDS, F.col("actor_mobile").alias("sales_agent_mobile"),
+        F.lit(True).alias("is_active"), F.col("requested_at").alias("created_at"), "actor_role", "sales_agents")
+
+
 def with_accepted(t: Tables, ledger: DataFrame) -> Tables:
     """The tables plus the customers, agent assignments, users and regions that the ledger accepted."""
     accepted = ledger.filter(F.col("reason").isNull())
     active, created_at = F.lit(True).alias("is_active"), F.col("requested_at").alias("created_at")
-    customers = accepted.filter(_is(CUSTOMER)).select(
-        F.col("new_id").alias("customer_id"), *CUSTOMER_REQUEST_FIELDS, F.col("actor_mobile").alias("sales_agent_mobile"),
-        active, created_at, "actor_role", "sales_agents", F.lit(True).alias("accepted"))
+    customers = accepted_customers(ledger)
     users = accepted.filter(_is(USER)).select("mobile_number", "user_name", "user_type", active, created_at)
     regions = accepted.filter(_is(REGION)).select(
         F.format_string("REG-%02d", "new_id").alias("entry_id"), F.lit("region").alias("list_name"),

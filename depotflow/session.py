@@ -69,7 +69,7 @@ def read_if_exists(read: Callable[[], DataFrame], absent: tuple[str, ...] = ("PA
         return None
 
 
-def materialize(df: DataFrame, purpose: str = "intermediate") -> DataFrame:
+def materialize(df: DataFrame, purpose: str = "intermediate", compression: str = "snappy") -> DataFrame:
     """Write ``df`` once to a fresh folder under the shared checkpoint location and read it back.
 
     Used where one intermediate result feeds several branches of a plan: later
@@ -80,5 +80,5 @@ def materialize(df: DataFrame, purpose: str = "intermediate") -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_root(spark, purpose)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)

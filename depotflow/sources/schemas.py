@@ -86,7 +86,6 @@ MASTER_LISTS = _schema(
     ("entry_id", StringType()), ("list_name", StringType()), ("name", StringType()), ("region_id", LongType()),
     ("sort_order", LongType()), ("state", StringType()), ("keyphrase", StringType()), ("is_active", BooleanType()))
 
-# Of the requests by users, the columns that the jobs here read.
 REQUESTS = _schema(
     ("request_id", LongType()), ("request_type", StringType()), ("requested_at", TimestampNTZType()),
     ("actor_mobile", StringType()), ("business_name", StringType()), ("contact_person_name", StringType()),
@@ -95,7 +94,13 @@ REQUESTS = _schema(
     ("whatsapp_number", StringType()), ("alternate_phone", StringType()), ("sales_agents", ArrayType(StringType(), True)),
     ("region_name", StringType()), ("state", StringType()), ("mobile_number", StringType()), ("user_name", StringType()),
     ("user_type", StringType()), ("product_code", StringType()), ("expected_product_count", StringType()),
-    ("actual_product_count", StringType()), ("log_id", LongType()))
+    ("actual_product_count", StringType()), ("batch_id", LongType()), ("order_id", LongType()), ("log_id", LongType()))
+
+USER_PRODUCTS = _schema(("user_mobile", StringType()), ("product_code", StringType()))
+
+STOCK_UNITS = _schema(
+    ("stock_unit_id", LongType()), ("barcode_id", StringType()), ("moulder_id", StringType()), ("lot_code", StringType()),
+    ("series_number", LongType()), ("date_of_print", DateType()), ("date_of_manufacture", DateType()))
 
 # Tables derived by the jobs.
 API_LOGS = _schema(
@@ -121,7 +126,8 @@ DOMAIN_TABLES: dict[str, StructType] = {
 }
 
 # Tables that single jobs read beside the domain tables.
-FURTHER_TABLES: dict[str, StructType] = {"master_lists": MASTER_LISTS, "requests": REQUESTS}
+FURTHER_TABLES: dict[str, StructType] = {
+    "master_lists": MASTER_LISTS, "requests": REQUESTS, "user_products": USER_PRODUCTS, "stock_units": STOCK_UNITS}
 
 # Tables whose rows may legitimately repeat (delivery retries, bridge rows).
 REPEATABLE_TABLES = frozenset({"order_commands", "http_exchanges", "user_godowns", "customer_sales_agents"})

@@ -12,9 +12,13 @@ from urllib.parse import parse_qsl
 MASK = "***"
 
 
-def _loads(text):
+def _no_json(constant):
+    raise ValueError(constant)
+
+
+def _loads(text, **options):
     try:
-        return True, json.loads(text)
+        return True, json.loads(text, parse_constant=_no_json, **options)
     except (ValueError, TypeError):
         return False, None
 
@@ -52,14 +56,14 @@ def status_message(row):
         if isinstance(v.get("message"), dict):
             return _text(v["message"].get("msg"))
         if "detail" in v:
-            return _text(v["detail"])
-    return str(v)[:1000]
-
-
-def _json_number_text(v):
-    if v is None or isinstance(v, str):
-        return v
-    return json.dumps(v)
+            return v["detail"] if isinstance(v["detail"], str) else json.dumps(v["detail"], separators=(",", ":"), ensure_ascii=False)
+        return str(v)[:1000]
+    if v is None or isinstance(v, (bool, int, float)):
+        return "Unable to parse response body"
+    words = ("message", "detail")
+    if isinstance(v, str):
+        return "Unable to parse response body" if any(word in v for word in words) else v[:1000]
+    return "Unable to parse response body" if any(item in words for item in v if isinstance(item, str)) else str(v)[:1000]
 
 
 def geo(row):
@@ -71,9 +75,9 @@ def geo(row):
         return params.get("latitude"), params.get("longitude")
     ctype = row["content_type"] or ""
     if "application/json" in ctype:
-        ok, v = _loads(row["body"])
+        ok, v = _loads(row["body"], parse_float=str, parse_int=str)
         if ok and isinstance(v, dict):
-            return _json_number_text(v.get("latitude")), _json_number_text(v.get("longitude"))
+            return _text(v.get("latitude")), _text(v.get("longitude"))
     if "multipart/form-data" in ctype:
         form = dict(row["form"] or [])
         return form.get("latitude"), form.get("longitude")

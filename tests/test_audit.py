@@ -116,10 +116,52 @@ def test_version_check(spark, calls):
         assert r["is_sync_required"] is False
 
 
-def test_coordinates_keep_the_digits_they_were_sent_with(spark):
-    # Made-up calls for this test.
-    bodies = ['{"latitude": 28.6100, "longitude": 77.2090210000000001}', '{"latitude": "28.50", "longitude": null}', "[1]"]
-    calls = spark.createDataFrame([("POST", "/x", "application/json", body, None) for body in bodies],
+GEO = {  # made-up bodies for this test
+    '{"latitude": 28.6100, "longitude": 77.2090210000000001}': ("28.6100", "77.2090210000000001"),
+    '{"latitude": "28.50", "longitude": null}': ("28.50", None),
+    '{"home": {"latitude": 28.610, "longitude": 1}, "latitude": 28.61}': ("28.61", None),
+    '{"latitude": 5.0, "note": "\\"latitude\\": 7"}': ("5.0", None),
+    '{"latitude": "1 \\ud83d", "x": {"latitude": 2}}': ("1 \\ud83d", None),
+    '{"home": {"latitude": 28}}': (None, None),
+    "[1]": (None, None),
+    '{"latitude": 1, "latitude"': (None, None),
+}
+
+
+def test_coordinates_are_the_bodys_own_and_keep_their_digits(spark):
+    calls = spark.createDataFrame([("POST", "/x", "application/json", body, None) for body in GEO],
                                   "method string, url string, content_type string, body string, form map<string,string>")
-    found = calls.select(*audit.geo_columns()).collect()
-    assert [tuple(row) for row in found] == [("28.6100", "77.2090210000000001"), ("28.50", None), (None, None)]
+    found = calls.select("body", *audit.geo_columns()).collect()
+    assert {row["body"]: (row["latitude"], row["longitude"]) for row in found} == GEO
+
+
+UNREADABLE = "Unable to parse response body"
+MESSAGES = {  # made-up responses for this test
+    '{"message":{"msg":"ok"}}': "ok", '{"message":{"msg":7}}': "7", '{"message":{}}': None, '{"message":{"msg":null},"detail":"no"}': None,
+    '{"detail":"no"}': "no", '{"detail":{"a":[1]}}': '{"a":[1]}', '{"detail":null}': "null", '{"message":"x","detail":"no"}': "no",
+    '{"message":"x"}': "{'message': 'x'}", "{}": "{}", '[1, "a"]': "[1, 'a']", '["messages", true, null]': "['messages', True, None]",
+    '"fine"': "fine", '"' + "x" * 1500 + '"': "x" * 1000,
+    "<html>": UNREADABLE, "": UNREADABLE, "5": UNREADABLE, "1.5": UNREADABLE, "true": UNREADABLE, "false": UNREADABLE, "null": UNREADABLE,
+    "NaN": UNREADABLE, '["message"]': UNREADABLE, '[1, "detail"]': UNREADABLE, '"a message here"': UNREADABLE, '"details"': UNREADABLE,
+    '{"detail":"cut \\ud83d"}': "cut \\ud83d", '{"message":{"msg":"\\ud83d\\ude00"}}': "\U0001f600", '"half \\ude00"': "half \\ude00",
+    "[" * 100_000: UNREADABLE,
+}
+
+
+def test_each_kind_of_response_gives_its_message(spark):
+    calls = spark.createDataFrame([(body,) for body in MESSAGES], "response_body string")
+    found = {row[0]: row[1] for row in calls.select("response_body", audit.status_message_column()).collect()}
+    assert found == MESSAGES
+
+
+BODIES = {  # made-up requests for this test
+    '{"a": "cut \\ud83d", "password": "x"}': {"a": "cut \ud83d", "password": "***"}, '"\\ude00"': "\ude00",
+    '{"a": NaN}': '{"a": NaN}', "[Infinity]": "[Infinity]", '{"a": 1, "a": 2}': {"a": 2}, '{"password": ': '{"password": ',
+    "[1e999]": "[1e999]", "[" * 100_000: "[" * 100_000, '{"a": "\\ud83d\\ude00"}': {"a": "\U0001f600"},
+}
+
+
+def test_damaged_bodies_are_stored(spark):
+    calls = spark.createDataFrame([("application/json", body) for body in BODIES], "content_type string, body string")
+    found = {row["body"]: json.loads(row["stored"]) for row in calls.select("body", audit.request_body_column().alias("stored")).collect()}
+    assert found == BODIES

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from depotflow.operators import catalog, customers, documents, inventory, lifecycle, orders, reports
-from depotflow.sources.schemas import DOMAIN_TABLES
-from depotflow.sources.tables import Tables
+from depotflow.sources.tables import READABLE_TABLES, Tables
 
 T0 = dt.datetime(2026, 5, 1, 10, 0, 0)
 
 
 def frame(spark, name, rows):
-    schema = DOMAIN_TABLES[name]
+    schema = READABLE_TABLES[name]
     full = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
     return spark.createDataFrame(full, schema)
 
@@ -229,14 +230,46 @@ def test_outward_only_stock_is_positive_and_lookup_needs_every_key(spark):
              for i, m in enumerate([" OUTWARD", "outward", "return"])]
     scans.append(dict(record_id=9, godown_id=None, product_code="A", barcode_id="B9", movement_type="inward",
                       datetime_timestamp=T0))
-    t = tables(spark, products=[product("A")], stock_movement=scans)
+    units = [dict(stock_unit_id=i, barcode_id=f"B{i}", moulder_id="MLD-01", lot_code="L7", series_number=i) for i in range(4)]
+    t = tables(spark, products=[product("A")], stock_movement=scans, stock_units=units)
     (r,) = inventory.expected_stock_from(t).collect()
     assert r["product_count"] == 2
     keys = spark.createDataFrame([("A", None, "G1")], "product_code string, moulder_id string, current_godown string")
     assert inventory.stock_lookup_from(t, keys).count() == 0
-    mould = catalog.product_moulders(t).first()["moulder_id"]
-    keys = spark.createDataFrame([("A", mould, "G1")], "product_code string, moulder_id string, current_godown string")
-    assert inventory.stock_lookup_from(t, keys).count() == 2
+    keys = spark.createDataFrame([("A", "MLD-01", "G1"), ("A", "MLD-01", "G1")], keys.schema)
+    found = inventory.stock_lookup_from(t, keys).orderBy("barcode_id").collect()
+    assert [(r["barcode_id"], r["lot_code"], r["series_number"], r["date_of_sell"]) for r in found] == [
+        ("B0", "L7", 0, T0.date()), ("B1", "L7", 1, T0.date())]
+
+
+def test_lists_show_the_names_that_people_gave(spark):
+    entry = lambda kind, key, name, **more: dict(list_name=kind, entry_id=key, name=name, is_active=True) | more
+    t = tables(spark, products=[dict(product("A"), product_primary_unit="pcs")], master_lists=[
+        entry("region", "R1", "North", region_id=1, state="Upland"), entry("region", "R2", "South", region_id=2),
+        entry("category", "C9", "Pipes", sort_order=3), entry("unit", "pcs", "Pieces"), entry("unit", "PCS", "Old pieces")])
+    assert [r["region_name"] for r in catalog.region_list_from(t).orderBy("region_id").collect()] == ["North - Upland", "South - None"]
+    assert [tuple(r) for r in catalog.category_list_from(t).collect()] == [("C9", "Pipes", 3, True)]
+    names = t.products.select(F.col("product_primary_unit").alias("unit_name"))
+    assert [tuple(r) for r in catalog.unit_lookup_from(t, names).collect()] == [("pcs", "Pieces", True)]
+
+
+def test_slips_are_printed_in_the_order_of_the_requests(spark, odd, workdir):
+    asked = spark.read.parquet(f"{odd}/requests.parquet").filter("request_type = 'slip'").collect()
+    known = {r[0] for r in spark.read.parquet(f"{odd}/order_headers.parquet").select("order_id").collect()}
+    slips = documents.order_slip_batch(spark, odd)
+    found = {}
+    for r in slips.orderBy("batch_id", "position").collect():
+        found.setdefault(r["batch_id"], []).append((r["position"], r["request_id"], r["order_id"]))
+        assert r["slip_text"].startswith("Order #")
+    texts = {r["order_id"] for r in documents.order_slip_header(spark, odd).collect()}
+    for batch in {r["batch_id"] for r in asked}:
+        wanted = sorted((r["request_id"], r["order_id"]) for r in asked if r["batch_id"] == batch and r["order_id"] in known & texts)
+        assert [(at, *row) for at, row in enumerate(wanted, 1)] == found.get(batch, [])
+    documents.write_slip_documents(slips, f"{workdir}/slips")
+    lines = [line for path in sorted(glob.glob(f"{workdir}/slips/part-*")) for line in open(path, encoding="utf-8").read().splitlines()]
+    titles = [r["slip_text"].splitlines()[0] for r in slips.orderBy("batch_id", "position").collect()]
+    assert [line for line in lines if line.startswith("Order #")] == titles
+    assert lines.count(documents.SLIP_END) == len(titles)
 
 
 @pytest.mark.parametrize("version,expected", [("1.10", False), ("1.3", True), (" 1.3 ", True), ("1.2.1", None),

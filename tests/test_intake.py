@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from depotflow.operators import catalog, lifecycle, orders
-from depotflow.plans.master_data import master_data_intake
+from depotflow.operators import lifecycle, orders
+from depotflow.plans.master_data import create_users, master_data_intake
 from depotflow.plans.timeline import order_timeline_publish
 from depotflow.sources.snapshots import read_current
 from depotflow.sources.tables import load_tables
@@ -54,7 +54,7 @@ def test_requests_are_judged_in_order_and_added_once(spark, folder, workdir, req
 def test_user_requests_each_get_an_outcome(spark, sf001):
     t = load_tables(spark, sf001)
     asked = {r["request_id"] for r in t.requests.filter("request_type = 'user'").collect()}
-    assert {r["seq"] for r in catalog.create_users(spark, sf001).collect()} == asked
+    assert {r["request_id"] for r in create_users(spark, sf001).collect()} == asked
 
 
 def test_timeline_holds_stored_and_new_entries_once(spark, odd, workdir):
