@@ -34,7 +34,7 @@ from depotflow.functions.domain import (
     ACCEPTED, COMMAND_KINDS, COMPLETED, CONTRIBUTOR, DECIDERS, INVOICE_FLAGS, INVOICED, NOT_FLAGGED,
     NOT_INVOICED, PARTIAL, PENDING, REJECTED, WAREHOUSE_MANAGER,
 )
-from depotflow.functions.prefix import gapless_rank, running_totals
+from depotflow.functions.prefix import rank_by_range, running_totals
 from depotflow.session import materialize
 from depotflow.sources.schemas import MONEY
 from depotflow.sources.tables import Tables, load_tables
@@ -143,6 +143,14 @@ def role_allows(kind: Column, role: Column) -> Column:
             .otherwise(role.isNotNull()))
 
 
+def order_free_reason() -> Column:
+    """Why a command fails before any order is looked at: the first failed check of its form, its actor's role or its decision."""
+    kind = F.col("kind")
+    return F.coalesce(intake_reason(),
+                      F.when(~F.coalesce(role_allows(kind, F.col("actor_role")), F.lit(False)), F.lit("role")),
+                      F.when((kind == "decide") & ~F.col("status").isin(ACCEPTED, REJECTED), F.lit("value")))
+
+
 def judge_commands(t: Tables, commands: DataFrame, state: OrderState,
                    kinds: tuple[str, ...] | None = None) -> DataFrame:
     """Every command once per seq with ``accepted``, ``reason`` and what it does.
@@ -177,10 +185,7 @@ def judge_commands(t: Tables, commands: DataFrame, state: OrderState,
 
     kind = F.col("kind")
     found = F.when(kind == "create", F.col("customer_found")).otherwise(F.col("order_found"))
-    pre = (F.when(F.col("reason").isNotNull(), F.col("reason"))
-           .when(~F.coalesce(role_allows(kind, F.col("actor_role")), F.lit(False)), F.lit("role"))
-           .when((kind == "decide") & ~F.col("status").isin(ACCEPTED, REJECTED), F.lit("value"))
-           .when(~F.coalesce(found, F.lit(False)), F.lit("order")))
+    pre = F.coalesce(order_free_reason(), F.when(~F.coalesce(found, F.lit(False)), F.lit("order")))
     cmds = materialize(cmds.withColumn("pre_reason", pre), "commands_with_facts")
 
     # Decisions: the lowest eligible decide of a Pending order wins.
@@ -344,7 +349,7 @@ def new_orders(judged: DataFrame, counts: tuple[int, int], created_before: int =
     """
     n_orders, max_order_id = counts
     creates = judged.filter(F.col("accepted") & (F.col("kind") == "create"))
-    ranked = gapless_rank(creates, "seq", "r")
+    ranked = creates.join(rank_by_range(creates.select("seq"), ["seq"], "r"), "seq")
     number = F.lit(n_orders + created_before + NEW_ORDER_NUMBER_BASE) + F.col("r")
     return ranked.select(
         "seq",
@@ -375,9 +380,8 @@ def new_order_lines(judged: DataFrame, orders: DataFrame, products: DataFrame,
     lines = (creates.select("seq", F.posexplode("items").alias("pos", "item"))
              .join(orders.select("seq", "order_id"), "seq")
              .join(products.select(F.col("product_code").alias("pc"), "price_per_unit"),
-                   F.col("item.product_code") == F.col("pc"))
-             .withColumn("line_key", F.col("seq") * F.lit(1 << 20) + F.col("pos")))
-    lines = gapless_rank(lines, "line_key", "line_no")
+                   F.col("item.product_code") == F.col("pc")))
+    lines = rank_by_range(lines, ["seq", "pos"], "line_no")
     return lines.select(
         (F.lit(max_item_id + lines_before) + F.col("line_no")).alias("order_item_id"), "order_id",
         F.col("item.product_code").alias("product_code"), F.col("item.quantity").alias("quantity"),

@@ -16,7 +16,7 @@ from depotflow.session import materialize, read_if_exists, scratch_root
 from depotflow.sources.schemas import DOMAIN_TABLES
 from depotflow.sources.snapshots import read_current, upsert_latest, write_snapshot
 from depotflow.sources.tables import Tables, check_stored_schema, load_tables
-from depotflow.streaming.lifecycle_stream import LifecycleStore, apply_batch, current_state, stored_counts
+from depotflow.streaming.lifecycle_stream import LifecycleStore, current_state, publish_results, stored_counts
 
 
 def table_quality(t: Tables, names: list[str] | None = None) -> DataFrame:
@@ -136,7 +136,7 @@ def command_intake_job(spark: SparkSession, location: str, root: str) -> DataFra
     return checked
 
 
-def order_replay_job(spark: SparkSession, location: str, root: str, batch_id: int = 0) -> DataFrame:
+def order_replay_job(spark: SparkSession, location: str, root: str) -> DataFrame:
     """Apply the whole command log and publish the resulting order tables.
 
     Commands already applied by an earlier run are skipped, so a re-run after
@@ -148,12 +148,16 @@ def order_replay_job(spark: SparkSession, location: str, root: str, batch_id: in
     """
     t = load_tables(spark, location)
     store = LifecycleStore(spark, f"{root.rstrip('/')}/lifecycle")
-    apply_batch(t, store, t.order_commands, batch_id, stored_counts(t), audit.device_registry_from(t))
+    commands, applied = t.order_commands, store.part("outcomes")
+    if applied is not None:
+        commands = commands.join(applied.select("seq"), "seq", "left_anti")
+    judged, final = lifecycle.apply_commands(t, commands, current_state(t, store))
+    touched = judged.filter("accepted").select("order_id").distinct()
+    publish_results(t, store, judged, final.orders.join(touched, "order_id", "left_semi"), final.lines.join(touched, "order_id", "left_semi"),
+                    store.next_batch(), stored_counts(t), audit.device_registry_from(t))
     state = current_state(t, store)
-    headers = state.orders.unionByName(store.part("new_orders").drop("seq").select(*state.orders.columns))
-    lines = state.lines.unionByName(store.part("new_lines").select(*state.lines.columns))
-    write_snapshot(headers, root, "order_headers")
-    write_snapshot(lines, root, "order_items")
+    write_snapshot(state.orders.unionByName(store.part("new_orders").select(*state.orders.columns)), root, "order_headers")
+    write_snapshot(state.lines.unionByName(store.part("new_lines").select(*state.lines.columns)), root, "order_items")
     return state.orders.select(*lifecycle.REPLAY_COLUMNS)
 
 

@@ -44,10 +44,10 @@ def test_audit_log_rerun_replaces(spark, odd, workdir):
 
 
 def test_order_replay_job_publishes_and_skips_applied_commands(spark, odd, workdir):
-    first = jobs.order_replay_job(spark, odd, workdir, batch_id=0)
+    first = jobs.order_replay_job(spark, odd, workdir)
     want = lifecycle.order_command_replay(spark, odd)
     assert sorted(map(tuple, first.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
-    again = jobs.order_replay_job(spark, odd, workdir, batch_id=1)
+    again = jobs.order_replay_job(spark, odd, workdir)
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
     headers = read_current(spark, workdir, "order_headers")
     new = lifecycle.order_intake(spark, odd).count()

@@ -9,10 +9,14 @@ import pyarrow.parquet as pq
 
 from depotflow.operators.audit import audit_log_build
 from depotflow.operators.inventory import expected_stock
-from depotflow.operators.lifecycle import order_command_replay
+from depotflow.operators.lifecycle import (
+    derive_timeline_events, ingest_attachments, order_command_outcomes, order_command_replay, order_intake, order_items_replay,
+)
 from depotflow.sources.tables import load_tables
 from depotflow.streaming.audit_stream import read_audit_log, start_audit_log_stream
-from depotflow.streaming.lifecycle_stream import read_order_state, read_part, start_order_lifecycle_stream
+from depotflow.streaming.lifecycle_stream import (
+    LifecycleStore, current_state, read_order_state, read_part, read_rejects, start_order_lifecycle_stream,
+)
 from depotflow.streaming.stock_stream import read_stock_balance, start_stock_balance_stream
 
 
@@ -82,6 +86,17 @@ def test_lifecycle_stream_equals_batch(spark, odd, workdir):
     run_in_two_legs(lambda inc, ck: start_order_lifecycle_stream(spark, odd, inc, out, ck, files_per_batch=1),
                     files, workdir)
     assert same_rows(read_order_state(spark, odd, out), order_command_replay(spark, odd))
+    same = lambda name, want: same_rows(read_part(spark, out, name).select(*want.columns), want)
+    assert same("timeline", derive_timeline_events(spark, odd))
+    assert same("new_orders", order_intake(spark, odd))
+    assert same("attachments", ingest_attachments(spark, odd))
+    rejected = order_command_outcomes(spark, odd).filter("NOT accepted").select("seq", "kind", "order_id", "reason")
+    assert same_rows(read_rejects(spark, out), rejected)
+    lines = order_items_replay(spark, odd).select("order_item_id", "fulfilled")
+    assert same_rows(current_state(load_tables(spark, odd), LifecycleStore(spark, out)).lines.select(*lines.columns), lines)
+    new_lines = read_part(spark, out, "new_lines").select("order_item_id").orderBy("order_item_id").collect()
+    top = lines.agg({"order_item_id": "max"}).first()[0]
+    assert [r[0] for r in new_lines] == list(range(top + 1, top + 1 + len(new_lines)))
     outcomes = read_part(spark, out, "outcomes")
     seqs = [r["seq"] for r in outcomes.select("seq").collect()]
     assert len(seqs) == len(set(seqs)) == load_tables(spark, odd).order_commands.select("seq").distinct().count()
