@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose encodings a worker remembers.
 CACHED_WORDS = 400_000
+#: Pairs of tokens of which a worker remembers whether they can stand side by side.
+CACHED_NEIGHBOURS = 2_000_000
 #: Stands for what comes before the first token.
 START = -1
 #: Rows in an Arrow batch of results.
@@ -39,6 +41,12 @@ class Vocabulary:
         for token, rank in self.ids.items():
             self.tokens[rank] = token
         self.longest = max(map(len, self.ids))
+        #: Lengths of the tokens that end in the same two bytes, the longest first; single bytes are tried last.
+        self.lengths: dict[bytes, list[int]] = {}
+        for ending, length in sorted({(token[-2:], len(token)) for token in self.ids if len(token) > 1}, reverse=True):
+            self.lengths.setdefault(ending, []).append(length)
+        for lengths in self.lengths.values():
+            lengths.append(1)
         self.neighbours: dict[tuple[int, int], bool] = {}
 
     def merge(self, data: bytes) -> list[int]:
@@ -55,6 +63,8 @@ class Vocabulary:
         """Whether ``second`` can come right after ``first`` in an encoding; ``first`` is ``START`` for the first token."""
         before = [] if first == START else [first]
         fits = self.merge(b"".join(self.tokens[token] for token in [*before, second])) == [*before, second]
+        if len(self.neighbours) >= CACHED_NEIGHBOURS:
+            self.neighbours.clear()
         self.neighbours[first, second] = fits
         return fits
 
@@ -69,10 +79,11 @@ class EncodedPiece:
     def _encode_until(self, stop: int) -> None:
         """Store the last tokens of the prefixes that lack one, up to the one of ``stop`` bytes."""
         vocabulary, data, last = self.vocabulary, self.data, self.last
-        ids, longest, neighbours = vocabulary.ids, vocabulary.longest, vocabulary.neighbours
+        ids, lengths, neighbours, alone = vocabulary.ids, vocabulary.lengths, vocabulary.neighbours, [1]
         for end in range(len(last) + 1, stop + 1):
-            for start in range(end - longest if end > longest else 0, end):
-                token = ids.get(data[start:end])
+            for length in lengths.get(data[end - 2:end], alone) if end > 1 else alone:
+                start = end - length
+                token = ids.get(data[start:end]) if start >= 0 else None
                 if token is not None:
                     pair = last[start - 1] if start else START, token
                     fits = neighbours.get(pair)
@@ -189,25 +200,35 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
-def encode_texts(documents: DataFrame, ranks: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """doc_id and ids (binary, little-endian unsigned 32-bit) of each whole text.
+def encode_texts(documents: DataFrame, ranks: bytes, id_column: str = "doc_id", text_column: str = "text", decode: bool = False) -> DataFrame:
+    """doc_id and ids (binary, little-endian unsigned 32-bit) of each whole text; with ``decode`` also decoded.
 
-    A null text is empty and has no ids. Control strings are ordinary text.
-    Repeated rows are encoded each; other columns are ignored.
+    decoded has the bytes that the ids stand for, as ``decode_ids`` gives them,
+    without sending the ids to Python once more. A null text is empty and has no
+    ids. Control strings are ordinary text. Repeated rows are encoded each;
+    other columns are ignored.
     """
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
     rows = documents.selectExpr(f"`{id_column}` AS doc_id", f"coalesce(`{text_column}`, '') AS text")
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)[1]
+        vocabulary, encoder = _encoder(shared.value)
         for batch in batches:
             for start in range(0, batch.num_rows, BATCH_ROWS):
                 part = batch.slice(start, BATCH_ROWS)
-                ids = pa.array([encoder.encode(text) for text in part["text"].to_pylist()], pa.binary())
-                yield pa.RecordBatch.from_arrays([part["doc_id"], ids], ["doc_id", "ids"])
+                found = {"doc_id": part["doc_id"], "ids": pa.array([encoder.encode(text) for text in part["text"].to_pylist()], pa.binary())}
+                if decode:
+                    found["decoded"] = _decoded(vocabulary, found["ids"])
+                yield pa.RecordBatch.from_pydict(found)
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(encoded, f"doc_id {kind}, ids binary")
+    return rows.mapInArrow(encoded, f"doc_id {kind}, ids binary" + ", decoded binary" * decode)
+
+
+def _decoded(vocabulary: Vocabulary, encoded: pa.Array) -> pa.Array:
+    """The bytes that each row's ids stand for."""
+    token = vocabulary.tokens.__getitem__
+    return pa.array([b"".join(map(token, memoryview(ids).cast("I"))) for ids in encoded.to_pylist()], pa.binary())
 
 
 def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
@@ -215,12 +236,11 @@ def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = _encoder(shared.value)[0].tokens.__getitem__
+        vocabulary = _encoder(shared.value)[0]
         for batch in batches:
             for start in range(0, batch.num_rows, BATCH_ROWS):
                 part = batch.slice(start, BATCH_ROWS)
-                data = pa.array([b"".join(map(token, memoryview(ids).cast("I"))) for ids in part["ids"].to_pylist()], pa.binary())
-                yield pa.RecordBatch.from_arrays([*part.columns, data], [*part.schema.names, "decoded"])
+                yield pa.RecordBatch.from_arrays([*part.columns, _decoded(vocabulary, part["ids"])], [*part.schema.names, "decoded"])
 
     fields = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in encoded.schema)
     return encoded.mapInArrow(decoded, f"{fields}, decoded binary")

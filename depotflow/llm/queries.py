@@ -45,7 +45,7 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
 def token_digests(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them."""
     ranks = bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizers))
-    decoded = bpe.decode_ids(bpe.encode_texts(_table(spark, tables, "documents"), ranks), ranks)
+    decoded = bpe.encode_texts(_table(spark, tables, "documents"), ranks, decode=True)
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
