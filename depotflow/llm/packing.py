@@ -6,7 +6,8 @@ of open sequences per free length. The rule keeps many different free lengths
 at hand, so that later pieces find one that they fill.
 
 Spark deals the pieces out to groups of a fixed expected size, each packed on
-its own; only ids and lengths travel, never tokens.
+its own. Only row numbers and lengths go there; the places found are joined to
+the pieces, whose tokens no Python process holds again.
 """
 
 from __future__ import annotations
@@ -73,7 +74,11 @@ def token_pieces(documents: DataFrame, ranks: bytes, capacity: int = SEQUENCE_TO
 
 
 def sum_of_squares_places(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sequence number and offset for pieces of the given lengths, placed in their order."""
+    """Sequence number and offset for pieces of the given lengths, placed in their order.
+
+    A new sequence is opened only where it leaves a clearly smaller sum: half a
+    square is added to it. The strict rule opens some more, and fills them less.
+    """
     open_by_gap: list[list[int]] = [[] for _ in range(capacity + 1)]
     counts = np.zeros(capacity + 1, np.int64)
     sequences, offsets, used = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64), 0
@@ -98,16 +103,15 @@ def sum_of_squares_places(lengths: np.ndarray, capacity: int) -> tuple[np.ndarra
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """The pieces with sequence_id and offset, their place. ``pieces`` needs length, from 1 to ``capacity``."""
-    pieces = materialize(pieces, "token_pieces")
-    groups = max(1, round(pieces.count() / group_pieces))
-    columns = pieces.columns
+    numbered = materialize(pieces.withColumn("_row", F.monotonically_increasing_id()), "token_pieces", compression="zstd")
+    groups = max(1, round(numbered.count() / group_pieces))
 
     def packed(rows: pd.DataFrame) -> pd.DataFrame:
         group = int(rows["_group"].iloc[0])
-        rows = rows.sort_values(["length", *(name for name in columns if name != "length")], ascending=False)
+        rows = rows.sort_values(["length", "_row"], ascending=False)
         sequences, offsets = sum_of_squares_places(rows["length"].to_numpy(), capacity)
-        return rows[columns].assign(sequence_id=sequences + (group << 40), offset=offsets)
+        return rows[["_row"]].assign(sequence_id=sequences + (group << 40), offset=offsets)
 
-    fields = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in pieces.schema)
-    return pieces.withColumn("_group", F.pmod(F.xxhash64(*columns), F.lit(groups))).groupBy("_group").applyInPandas(
-        packed, f"{fields}, sequence_id long, offset long")
+    lengths = numbered.select("_row", F.col("length").cast("long").alias("length"), F.pmod(F.xxhash64("_row"), F.lit(groups)).alias("_group"))
+    places = lengths.groupBy("_group").applyInPandas(packed, "_row long, sequence_id long, offset long")
+    return numbered.join(places, "_row").drop("_row")
