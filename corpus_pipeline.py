@@ -34,9 +34,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut passages of 35 words or more that occur elsewhere too; texts without any stay as they are."""
     cleaned = substring_dedup.remove_repeats(docs)
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("document.text"))
-    cleaned = cleaned.select("document.*", text.alias("_kept"))
-    replaced = {"text": F.col("_kept"), "n_chars": F.length("_kept").cast("long")}
-    return cleaned.select(*(replaced[name].alias(name) if name in replaced else F.col(f"`{name}`") for name in docs.columns))
+    replaced = {"text": text, "n_chars": F.length(text).cast("long")}
+    return cleaned.select(*(replaced.get(name, F.col("document")[name]).alias(name) for name in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -81,7 +81,7 @@ def distinct_documents(documents: DataFrame, id_column: str = "doc_id", text_col
     """
     digests = materialize(_digested(documents, id_column, text_column), "digests")
     keepers = merge_digests(digests).select(F.col("keep_id").alias("_keep_id"), F.col("text_sha256").alias("_keep_sha256"))
-    marked = documents.withColumn("_sha256", F.sha2(normalised_text(F.col(text_column)), 256))
-    return (marked.join(keepers, F.col(id_column).eqNullSafe(F.col("_keep_id")) & (F.col("_sha256") == F.col("_keep_sha256")),
-                        "left_semi")
-            .dropDuplicates([id_column, "_sha256"]).drop("_sha256"))
+    marked = documents.select(F.struct("*").alias("document"), F.col(id_column).alias("id"),
+                              F.sha2(normalised_text(F.col(text_column)), 256).alias("sha256"))
+    same = F.col("id").eqNullSafe(F.col("_keep_id")) & (F.col("sha256") == F.col("_keep_sha256"))
+    return marked.join(keepers, same, "left_semi").dropDuplicates(["id", "sha256"]).select("document.*")

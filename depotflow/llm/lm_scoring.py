@@ -2,9 +2,8 @@
 
 Every word has a restaurant with the words that follow it. The parent of these
 is one restaurant for all words, whose own parent spells them: a hierarchy of
-restaurants with bytes as dishes. Words that no training text holds are scored
-as one unknown word, which has what the spelling gives to all of them together.
-A spelling context is the class of the last
+restaurants with bytes as dishes. So a word that no training text holds has the
+probability of its own spelling. A spelling context is the class of the last
 byte with a hash of the two before it, within the word; its parent is the class
 alone, whose parent is the restaurant without context, and below all lies the
 uniform distribution.
@@ -46,6 +45,8 @@ WORD_SWEEPS, FIRST_WORD_SWEEPS = 3, 1
 COUNTED_BYTES = 1 << 24
 #: The most frequent pairs of words, whose probabilities every task holds.
 FREQUENT_PAIRS = 1 << 18
+#: The least probability of a word's spelling.
+SMALLEST = 1e-300
 #: Stands for the end of a text among the word hashes, and before its first word.
 END_WORD = 0
 
@@ -171,20 +172,30 @@ def sample_model(cells: np.ndarray, counts: np.ndarray, seed: int = 0) -> np.nda
 
 
 def word_counts(texts: DataFrame, model: Broadcast) -> DataFrame:
-    """word (a hash), count and spelling (log10) over ``texts`` (text), with a row for the ends of texts."""
+    """word (a hash), count and spelling (log10) over ``texts`` (held_out, text), with a row for the ends of texts.
+
+    Held-out texts add none to the count.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                words, spellings = map(np.concatenate, zip(*(spelled_words(text, model.value) for text in batch["text"].to_pylist())))
-                words, first, counts = np.unique(words, return_index=True, return_counts=True)
+                found = [spelled_words(text, model.value) for text in batch["text"].to_pylist()]
+                words, spellings = map(np.concatenate, zip(*found))
+                words, first, which = np.unique(words, return_index=True, return_inverse=True)
+                counts = np.bincount(which, learned_words(batch, [len(part) for part, _ in found])).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts), pa.array(spellings[first])],
                                                  ["word", "count", "spelling"])
 
-    return texts.mapInArrow(count, "word long, count long, spelling double").groupBy("word").agg(
+    return texts.select("held_out", "text").mapInArrow(count, "word long, count long, spelling double").groupBy("word").agg(
         F.sum("count").alias("count"), F.max("spelling").alias("spelling"))
 
 
+def learned_words(batch: pa.RecordBatch, sizes: list[int]) -> np.ndarray:
+    """For each word of a batch's texts, whether the model learns from it."""
+    return np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False).astype(bool), sizes)
+
+
 def word_pairs(texts: DataFrame) -> DataFrame:
     """pair, context, word and count of all pairs in ``texts`` (held_out, text); held-out texts add none to the count."""
 
@@ -193,7 +204,7 @@ def word_pairs(texts: DataFrame) -> DataFrame:
             if batch.num_rows:
                 texts = [word_ids(_normal(text)) for text in batch["text"].to_pylist()]
                 pairs, contexts = map(np.concatenate, zip(*map(pair_ids, texts)))
-                learned = np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False).astype(bool), [len(words) for words in texts])
+                learned = learned_words(batch, [len(words) for words in texts])
                 pairs, first, which = np.unique(pairs, return_index=True, return_inverse=True)
                 counts = np.bincount(which, learned).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(one) for one in (pairs, contexts[first], np.concatenate(texts)[first], counts)],
@@ -233,16 +244,16 @@ def predictive(discount: float) -> Column:
 def pair_chances(pairs: DataFrame, spellings: DataFrame) -> DataFrame:
     """pair, word, count and chance: the averaged probability of the pair's word behind its context.
 
-    ``spellings`` has word and spelling (log10) of the words in training texts.
+    ``spellings`` has word and spelling (log10) of every word. Spellings too
+    long for a double count as the smallest one.
     """
     discount, word_discount = discount_of(pairs), None
-    spelled = spellings.agg(F.coalesce(F.sum(F.pow(F.lit(10.0), F.col("spelling"))), F.lit(0.0))).first()[0]
-    base = F.coalesce(F.pow(F.lit(10.0), F.col("spelling")), F.lit(max(1 - spelled, 1e-9)))
+    base = F.greatest(F.pow(F.lit(10.0), F.col("spelling")), F.lit(SMALLEST))
     pairs = pairs.withColumn("tables", F.least("count", F.lit(1)).cast("long")).withColumn("total", F.lit(0.0))
     word_tables = None
     for sweep in range(WORD_SWEEPS + 1):
         # The tables of the pairs are the customers of the words.
-        words = pairs.groupBy("word").agg(F.sum("tables").alias("count")).join(spellings.select("word", "spelling"), "word", "left").select(
+        words = pairs.groupBy("word").agg(F.sum("tables").alias("count")).join(spellings.select("word", "spelling"), "word").select(
             "word", "count", base.alias("parent"))
         if word_tables is None:
             word_discount = discount_of(words)
@@ -275,8 +286,8 @@ def score_texts(documents: DataFrame, held_out: Column, id_column: str = "doc_id
     training = rows.where("NOT held_out").select("text")
     context = documents.sparkSession.sparkContext
     model = context.broadcast(sample_model(*symbol_counts(training)))
-    counts = materialize(word_counts(training, model), "word_counts")
-    tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    counts = materialize(word_counts(rows, model), "word_counts")
+    tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
     chances = pair_chances(materialize(word_pairs(rows), "pairs"), counts)
     pairs = materialize(chances.join(counts.select("word", F.col("count").alias("times")), "word", "left").select(
         "pair", "count", F.log10(F.coalesce("times", F.lit(0)) + 1).alias("gain"), F.log10("chance").alias("chance")), "pair_chances")

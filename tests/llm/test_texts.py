@@ -123,6 +123,16 @@ def test_word_order_counts(spark):
     assert found[30].score > found[31].score + 5
 
 
+def test_unseen_words_have_the_probability_of_their_spelling(spark):
+    texts = [*((at, "the other weather then gathered there") for at in range(30)), (30, "the thether"), (31, "the xqzjvkw"),
+             (32, "the thetherthether"), (33, "the " + "thether" * 300)]
+    scored = lm_scoring.score_texts(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") >= 30).collect()
+    score = {row.doc_id: row.score for row in scored}
+    assert {row.n_known for row in scored if row.doc_id >= 30} == {2}
+    assert score[30] > score[31] + 2 and score[30] > score[32] + 1 > score[33] and math.isfinite(score[33])
+    assert len({row.base_score for row in scored if row.doc_id >= 30}) == 1
+
+
 def test_seats_and_probabilities():
     cells = np.unique(np.random.default_rng(1).integers(0, lm_scoring.CONTEXTS * 256, 5000))
     model = lm_scoring.sample_model(cells, np.arange(1, len(cells) + 1)).reshape(-1, 256)
