@@ -269,16 +269,20 @@ AUDIT_COLUMNS = ("log_id", "user_mobile", "user_name", "user_type", "endpoint",
                  "created_date")
 
 
+def is_logged() -> Column:
+    """Whether a call belongs in the log; requests for static files and the favicon don't."""
+    return ~url_path().startswith(SKIPPED_PREFIX) & (url_path() != SKIPPED_PATH)
+
+
 def logged_calls(calls: DataFrame) -> DataFrame:
     """Audit columns of calls that are logged, before user attribution.
 
-    Static file and favicon requests are not logged. The login and logout
+    The login and logout
     fields are kept so that sessions can be rebuilt from the logged rows.
     """
     path = url_path()
     latitude, longitude = geo_columns()
-    kept = calls.filter(~path.startswith(SKIPPED_PREFIX) & (path != SKIPPED_PATH))
-    return kept.select(
+    return calls.select(
         F.col("seq").alias("log_id"), "seq", "captured_at", bearer_session().alias("session_id"),
         path.alias("endpoint"), "method", status_message_column().alias("status_message"),
         request_body_column().alias("request_body"), "response_status", "ip_address", latitude, longitude,
@@ -304,7 +308,7 @@ def audit_log_build_from(t: Tables, captured_from: str | None = None,
         calls = calls.filter(F.col("captured_at") >= F.lit(captured_from).cast("timestamp_ntz"))
     if captured_before:
         calls = calls.filter(F.col("captured_at") < F.lit(captured_before).cast("timestamp_ntz"))
-    return audit_rows(logged_calls(distinct_calls(calls)), sessions, t.users)
+    return audit_rows(logged_calls(distinct_calls(calls.filter(is_logged()))), sessions, t.users)
 
 
 def search_audit_log_in(log: DataFrame, user: str = "", endpoint: str = "orders",
@@ -350,6 +354,13 @@ def audit_log_detail_in(log: DataFrame, ids: DataFrame) -> DataFrame:
             .select(*log.columns))
 
 
+def published_log_entries(spark: SparkSession, root: str, log_ids: list[int]) -> DataFrame:
+    """These entries of the log that ``audit_log_job`` published; the ids reach the scan, which skips what can't hold them."""
+    from depotflow.sources.snapshots import read_current
+
+    return read_current(spark, root, "api_logs").filter(F.col("log_id").isin(log_ids))
+
+
 def audit_log_detail(spark: SparkSession, location: str) -> DataFrame:
     """The audit rows that users asked to see, in full; each once, however often it was asked for."""
     t = load_tables(spark, location)

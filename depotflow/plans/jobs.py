@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from depotflow.operators import audit, inventory, lifecycle
 from depotflow.session import materialize, read_if_exists, scratch_root
 from depotflow.sources.schemas import DOMAIN_TABLES
-from depotflow.sources.snapshots import read_current, upsert_latest, write_snapshot
+from depotflow.sources.keyed_tables import KeyedTable
+from depotflow.sources.snapshots import read_current, write_snapshot
 from depotflow.sources.tables import Tables, check_stored_schema, load_tables
 from depotflow.streaming.lifecycle_stream import LifecycleStore, current_state, publish_results, stored_counts
 
@@ -108,23 +109,25 @@ def audit_log_job(spark: SparkSession, location: str, root: str) -> str:
     Each run publishes a complete new version, so a re-run replaces the log.
     """
     log = audit.audit_log_build_from(load_tables(spark, location))
-    return write_snapshot(log, root, "api_logs", partition_by=["created_date"])
+    return write_snapshot(log, root, "api_logs", partition_by=["created_date"], look_up_by="log_id")
 
 
-def sessions_job(spark: SparkSession, location: str, root: str) -> str:
-    """Upsert rebuilt sessions into the published session table, keyed by session id."""
-    sessions = audit.session_state_from(load_tables(spark, location))
-    existing = read_current(spark, root, "user_sessions")
-    merged = sessions if existing is None else upsert_latest(existing, sessions, ["session_id"])
-    return write_snapshot(merged, root, "user_sessions")
+def published_sessions(spark: SparkSession, root: str) -> KeyedTable:
+    return KeyedTable(spark, root, "user_sessions", ["session_id"])
 
 
-def device_job(spark: SparkSession, location: str, root: str) -> str:
-    """Upsert each user's latest push device into the published device table."""
-    devices = audit.device_registry_from(load_tables(spark, location))
-    existing = read_current(spark, root, "user_devices")
-    merged = devices if existing is None else upsert_latest(existing, devices, ["mobile_number"])
-    return write_snapshot(merged, root, "user_devices")
+def published_devices(spark: SparkSession, root: str) -> KeyedTable:
+    return KeyedTable(spark, root, "user_devices", ["mobile_number"])
+
+
+def sessions_job(spark: SparkSession, location: str, root: str) -> list[int]:
+    """Bring the published sessions up to date; only new and changed ones are written."""
+    return published_sessions(spark, root).refresh(audit.session_state_from(load_tables(spark, location)))
+
+
+def device_job(spark: SparkSession, location: str, root: str) -> list[int]:
+    """Bring each user's published push device up to date; only new and changed ones are written."""
+    return published_devices(spark, root).refresh(audit.device_registry_from(load_tables(spark, location)))
 
 
 def command_intake_job(spark: SparkSession, location: str, root: str) -> DataFrame:

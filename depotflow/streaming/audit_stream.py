@@ -1,9 +1,8 @@
 """The audit log built continuously as captured calls arrive.
 
-Each micro-batch computes the per-call audit columns (a stateless
-projection), drops seqs already written (retried deliveries share a seq and
-their capture date, so only the partitions of the batch's dates are
-consulted) and appends the rest, partitioned by ``created_date``.
+Retried deliveries share a seq. The state store remembers every seq that was
+logged, so a repeated one is found without reading the log again. Spark's file
+sink commits each batch as a whole and once, also if it has to run again.
 
 Users are attributed when the log is read: sessions are rebuilt from the
 login and logout calls in the log itself, so a late call is attributed by its
@@ -16,46 +15,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotflow.operators.audit import audit_rows, logged_calls, sessions_from_events
-from depotflow.session import read_if_exists, scratch_root
+from depotflow.operators.audit import audit_rows, is_logged, logged_calls, sessions_from_events
+from depotflow.session import scratch_root
 from depotflow.sources.schemas import HTTP_EXCHANGES
 from depotflow.sources.tables import load_tables
-from depotflow.streaming import file_stream
+from depotflow.streaming import file_stream, start_stream
 
-
-def _existing_seqs(spark: SparkSession, sink: str, dates: list) -> DataFrame | None:
-    # A sink that a stream has only created holds no file to take a schema from.
-    written = read_if_exists(lambda: spark.read.parquet(sink), ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"))
-    if written is None:
-        return None
-    return written.filter(F.col("created_date").isin(dates)).select("seq")
+#: Calls of one day with seqs in a range of this size are written by one task.
+FILE_CALLS = 1_000_000
 
 
 def start_audit_log_stream(spark: SparkSession, calls_folder: str, sink: str, checkpoint: str,
                            pattern: str | None = None, files_per_batch: int | None = None,
                            available_now: bool = True):
-    """Start the stream of logged calls into ``sink``; returns the StreamingQuery."""
-    calls = file_stream(spark, calls_folder, HTTP_EXCHANGES, pattern, files_per_batch)
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds two actions (its dates, then the write); keep it
-        # rather than re-reading and re-parsing it.
-        rows = logged_calls(batch.dropDuplicates(["seq"])).persist()
-        try:
-            dates = [r[0] for r in rows.select("created_date").distinct().collect()]
-            if not dates:
-                return
-            seen = _existing_seqs(spark, sink, dates)
-            fresh = rows if seen is None else rows.join(seen, "seq", "left_anti")
-            # Rebalance by date so each date gets few files; AQE splits a hot date.
-            (fresh.hint("rebalance", "created_date").write.mode("append")
-             .partitionBy("created_date").parquet(sink))
-        finally:
-            rows.unpersist()
-
-    writer = calls.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    """Start the stream of logged calls into ``sink``, one folder per day; returns the StreamingQuery."""
+    calls = file_stream(spark, calls_folder, HTTP_EXCHANGES, pattern, files_per_batch).filter(is_logged())
+    rows = logged_calls(calls.dropDuplicates(["seq"]))
+    rows = rows.repartition("created_date", F.floor(F.col("seq") / FILE_CALLS))
+    writer = (rows.writeStream.format("parquet").partitionBy("created_date")
+              .option("path", sink).option("checkpointLocation", checkpoint))
+    return start_stream(spark, writer, available_now)
 
 
 def read_audit_log(spark: SparkSession, sink: str, users: DataFrame) -> DataFrame:

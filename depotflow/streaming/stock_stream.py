@@ -3,8 +3,7 @@
 Scan counts commute, so late scans (older timestamps) need no special
 handling: a streaming aggregate keeps inward and outward counts per
 (godown, product) in the state store, and each micro-batch upserts the keys it
-changed into the published balance table. The balance table is bounded by
-godowns x products, whatever the number of scans. Names and categories are
+changed into the published balance table, whose other rows stay as they are. Names and categories are
 joined when the balance is read, so renaming a product splits no count.
 """
 
@@ -19,12 +18,9 @@ from depotflow.operators.inventory import (
 )
 from depotflow.session import scratch_root
 from depotflow.sources.schemas import STOCK_MOVEMENT
-from depotflow.sources.snapshots import read_current, upsert_latest, write_snapshot
+from depotflow.sources.keyed_tables import KeyedTable
 from depotflow.sources.tables import load_tables
-from depotflow.streaming import file_stream
-
-BALANCE = "stock_balance"
-BALANCE_KEYS = ["godown_id", "product_code"]
+from depotflow.streaming import file_stream, start_stream
 
 
 def balance_updates(scans: DataFrame) -> DataFrame:
@@ -33,7 +29,7 @@ def balance_updates(scans: DataFrame) -> DataFrame:
                .withColumn("direction", direction())
                .filter(F.col("direction").isin(INWARD, OUTWARD)))
     d = F.col("direction")
-    return (counted.groupBy(*BALANCE_KEYS)
+    return (counted.groupBy("godown_id", "product_code")
             .agg(count_where(d == INWARD).alias("inward"), count_where(d == OUTWARD).alias("outward")))
 
 
@@ -44,22 +40,20 @@ def start_stock_balance_stream(spark: SparkSession, scans_folder: str, output: s
     scans = file_stream(spark, scans_folder, STOCK_MOVEMENT, pattern, files_per_batch)
     updates = balance_updates(scans)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        current = read_current(spark, output, BALANCE)
-        changed = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        merged = changed if current is None else upsert_latest(current, changed, BALANCE_KEYS)
-        write_snapshot(merged.coalesce(max(1, spark.sparkContext.defaultParallelism)), output, BALANCE,
-                       note=f"batch {batch_id}")
-
+    balance = published_balance(spark, output)
+    # The counts are running totals, so a batch that runs twice leaves the same rows.
     writer = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(publish))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+              .foreachBatch(lambda batch, _: balance.upsert(batch)))
+    return start_stream(spark, writer, available_now)
+
+
+def published_balance(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, output, "stock_balance", ["godown_id", "product_code"])
 
 
 def read_stock_balance(spark: SparkSession, tables: str, output: str) -> DataFrame:
     """The published balance of products with a category, in the columns of the expected stock report."""
-    current = read_current(spark, output, BALANCE).join(categorised_products(load_tables(spark, tables)), "product_code")
+    current = published_balance(spark, output).read().join(categorised_products(load_tables(spark, tables)), "product_code")
     return current.select("godown_id", "category_id", "product_code", "product_name",
                           expected_count(F.col("inward"), F.col("outward")).cast("bigint").alias("product_count"))
 

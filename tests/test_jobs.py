@@ -41,6 +41,10 @@ def test_audit_log_rerun_replaces(spark, odd, workdir):
     published = read_current(spark, workdir, "api_logs")
     assert published.count() == audit.audit_log_build(spark, odd).count()
     assert "created_date" in published.columns
+    wanted = [r["log_id"] for r in published.orderBy("log_id").limit(3).collect()]
+    entries = audit.published_log_entries(spark, workdir, [*wanted, -5])
+    assert "PushedFilters: [In(log_id" in entries._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["log_id"] for r in entries.collect()) == wanted
 
 
 def test_order_replay_job_publishes_and_skips_applied_commands(spark, odd, workdir):
@@ -55,12 +59,11 @@ def test_order_replay_job_publishes_and_skips_applied_commands(spark, odd, workd
 
 
 def test_upserts_are_idempotent(spark, odd, workdir):
-    jobs.sessions_job(spark, odd, workdir)
-    jobs.sessions_job(spark, odd, workdir)
-    assert read_current(spark, workdir, "user_sessions").count() == audit.session_state(spark, odd).count()
-    jobs.device_job(spark, odd, workdir)
-    jobs.device_job(spark, odd, workdir)
-    assert read_current(spark, workdir, "user_devices").count() == audit.device_registry(spark, odd).count()
+    for job, published, query in ((jobs.sessions_job, jobs.published_sessions, audit.session_state),
+                                  (jobs.device_job, jobs.published_devices, audit.device_registry)):
+        assert job(spark, odd, workdir) and job(spark, odd, workdir) == []
+        want = query(spark, odd)
+        assert sorted(map(repr, published(spark, workdir).read().select(*want.columns).collect())) == sorted(map(repr, want.collect()))
     jobs.stock_variance_job(spark, odd, workdir, "2027-01-01 00:00:00")
     jobs.stock_variance_job(spark, odd, workdir, "2027-01-01 00:00:00")
     snap = read_current(spark, workdir, "stock_variance")

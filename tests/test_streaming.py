@@ -17,6 +17,7 @@ from depotflow.streaming.audit_stream import read_audit_log, start_audit_log_str
 from depotflow.streaming.lifecycle_stream import (
     LifecycleStore, current_state, read_order_state, read_part, read_rejects, start_order_lifecycle_stream,
 )
+from depotflow.streaming.order_figures import read_figures, summed
 from depotflow.streaming.stock_stream import read_stock_balance, start_stock_balance_stream
 
 
@@ -97,6 +98,11 @@ def test_lifecycle_stream_equals_batch(spark, odd, workdir):
     new_lines = read_part(spark, out, "new_lines").select("order_item_id").orderBy("order_item_id").collect()
     top = lines.agg({"order_item_id": "max"}).first()[0]
     assert [r[0] for r in new_lines] == list(range(top + 1, top + 1 + len(new_lines)))
+    # The figures equal a count over all orders as they now are.
+    stored = load_tables(spark, odd).order_headers.drop("order_status", "total_fulfilled").join(
+        order_command_replay(spark, odd).select("order_id", "order_status", "total_fulfilled"), "order_id")
+    figures = read_figures(spark, out)
+    assert same_rows(figures, summed(stored.unionByName(order_intake(spark, odd).drop("seq"), allowMissingColumns=True)).select(*figures.columns))
     outcomes = read_part(spark, out, "outcomes")
     seqs = [r["seq"] for r in outcomes.select("seq").collect()]
     assert len(seqs) == len(set(seqs)) == load_tables(spark, odd).order_commands.select("seq").distinct().count()
