@@ -405,8 +405,26 @@ def daily_active_users_approx_from(t: Tables) -> DataFrame:
     return daily_active_users_approx_in(audit_log_build_from(t))
 
 
+def audit_failure_digest_in(log: DataFrame) -> DataFrame:
+    """What fails, how often, since when and for how many users.
+
+    One row per method, endpoint, status and message of responses that report
+    an error. Users are counted after each one's calls are, so a user with
+    many failures is one row by then.
+    """
+    what = ["method", "endpoint", "response_status", "status_message"]
+    failed = log.filter(F.col("response_status") >= 400).withColumn("status_message", F.coalesce("status_message", F.lit("")))
+    by_user = failed.groupBy(*what, "user_mobile").agg(F.count(F.lit(1)).alias("calls"), F.min("created_at").alias("first"), F.max("created_at").alias("last"))
+    return by_user.groupBy(*what).agg(F.sum("calls").alias("failed_calls"), F.count("user_mobile").alias("users"),
+                                      F.min("first").alias("first_failure"), F.max("last").alias("last_failure"))
+
+
 # Entry points over stored tables.
 
+def audit_failure_digest(spark: SparkSession, location: str) -> DataFrame:
+    return audit_failure_digest_in(audit_log_build_from(load_tables(spark, location)))
+
+
 def normalize_request_bodies(spark: SparkSession, location: str) -> DataFrame:
     return normalize_request_bodies_from(load_tables(spark, location))
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotflow.session import scratch_root
+from depotflow.session import materialize, scratch_root
 from depotflow.sources.tables import Tables, load_tables
 
 #: Child table and column, then parent table and key. A key in master_lists names the list that holds it.
@@ -30,50 +30,68 @@ REFERENCES = (
     ("customers", "region_id", "master_lists", "region.region_id"),
     ("products", "product_category", "master_lists", "category.entry_id"),
 )
+CHILDREN = tuple(dict.fromkeys(reference[0] for reference in REFERENCES))
 
 
-def parent_keys(t: Tables, parent: str, key: str) -> DataFrame:
-    """The distinct values (``value``) that a reference may take."""
-    entries = t.get(parent)
-    if "." in key:
-        list_name, key = key.split(".")
-        entries = entries.filter(F.col("list_name") == list_name)
-    return entries.select(F.col(key).alias("value")).distinct()
+def parent_keys(t: Tables) -> DataFrame:
+    """Every value that a reference may take, as text, by the ``parent`` and ``key`` it points to."""
 
+    def values(parent: str, key: str) -> DataFrame:
+        list_name, _, column = key.rpartition(".")
+        entries = t.get(parent).filter(F.col("list_name") == list_name) if list_name else t.get(parent)
+        return entries.select(F.lit(parent).alias("parent"), F.lit(key).alias("key"), F.col(column).cast("string").alias("value")).distinct()
+
+    return reduce(DataFrame.unionByName, (values(*target) for target in dict.fromkeys(reference[2:] for reference in REFERENCES)))
+
+
+def referring_values(t: Tables, child: str, *more: Column) -> DataFrame:
+    """One row per row of ``child`` and reference: ``reference`` (its number), ``parent``, ``key`` and ``value``, all from one scan."""
+    references = [F.struct(F.lit(at).alias("reference"), F.lit(parent).alias("parent"), F.lit(key).alias("key"),
+                           F.col(column).cast("string").alias("value"))
+                  for at, (table, column, parent, key) in enumerate(REFERENCES) if table == child]
+    return t.get(child).select(*more, F.inline(F.array(*references)))
 
-def reference_integrity_from(t: Tables) -> DataFrame:
-    """Per reference: rows, rows without a value, rows that point to nothing and their distinct values."""
 
-    def checked(child: str, column: str, parent: str, key: str) -> DataFrame:
-        # Values are counted before the join, so a hot value arrives there as one row.
-        values = t.get(child).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
-        known = parent_keys(t, parent, key).withColumn("known", F.lit(True))
-        unknown = F.col("value").isNotNull() & F.col("known").isNull()
-        total = lambda rows: F.coalesce(F.sum(rows), F.lit(0)).cast("bigint")
-        return values.join(known, "value", "left").agg(
-            F.lit(child).alias("child_table"), F.lit(column).alias("child_column"), F.lit(parent).alias("parent_table"),
-            total(F.col("n")).alias("row_count"), total(F.when(F.col("value").isNull(), F.col("n"))).alias("null_rows"),
-            total(F.when(unknown, F.col("n"))).alias("unknown_rows"), F.count_if(unknown).alias("unknown_values"))
+def checked_values(t: Tables) -> DataFrame:
+    """How often each reference has each value, and whether that value is ``known``.
 
-    return reduce(DataFrame.unionByName, (checked(*reference) for reference in REFERENCES))
+    Values are counted before the join, so a frequent one arrives there as one row.
+    """
+    counted = [referring_values(t, child).groupBy("reference", "parent", "key", "value").agg(F.count(F.lit(1)).alias("n")) for child in CHILDREN]
+    known = parent_keys(t).withColumn("known", F.lit(True))
+    return reduce(DataFrame.unionByName, counted).join(known, ["parent", "key", "value"], "left").select("reference", "value", "n", "known")
+
+
+def integrity_report(values: DataFrame) -> DataFrame:
+    """Per reference: rows, rows without a value, rows that point to nothing and their distinct values."""
+    names = values.sparkSession.createDataFrame([(at, *reference[:3]) for at, reference in enumerate(REFERENCES)],
+                                                "reference int, child_table string, child_column string, parent_table string")
+    total = lambda rows: F.coalesce(F.sum(rows), F.lit(0)).cast("bigint")
+    unknown = F.col("value").isNotNull() & F.col("known").isNull()
+    counts = names.join(values, "reference", "left").groupBy(*names.columns).agg(
+        total(F.col("n")).alias("row_count"), total(F.when(F.col("value").isNull(), F.col("n"))).alias("null_rows"),
+        total(F.when(unknown, F.col("n"))).alias("unknown_rows"), F.count_if(unknown).alias("unknown_values"))
+    return counts.orderBy("reference").drop("reference")
 
 
-def dangling_rows(t: Tables) -> DataFrame:
+def dangling_rows(t: Tables, values: DataFrame) -> DataFrame:
     """Every row that points to nothing, as JSON, with its reference and value."""
+    unknown = values.filter("value IS NOT NULL AND known IS NULL").select("reference", "value")
 
-    def found(child: str, column: str, parent: str, key: str) -> DataFrame:
-        rows = t.get(child).select(F.col(column).alias("value"), F.to_json(F.struct("*")).alias("row"))
-        return rows.filter("value IS NOT NULL").join(parent_keys(t, parent, key), "value", "left_anti").select(
-            F.lit(child).alias("child_table"), F.lit(column).alias("child_column"), F.col("value").cast("string").alias("value"), "row")
+    def found(child: str) -> DataFrame:
+        column = F.element_at(F.array(*[F.lit(reference[1]) for reference in REFERENCES]), F.col("reference") + 1)
+        rows = referring_values(t, child, F.struct("*").alias("row")).join(unknown, ["reference", "value"], "left_semi")
+        return rows.select(F.lit(child).alias("child_table"), column.alias("child_column"), "value", F.to_json("row").alias("row"))
 
-    return reduce(DataFrame.unionByName, (found(*reference) for reference in REFERENCES))
+    return reduce(DataFrame.unionByName, map(found, CHILDREN))
 
 
 def reference_integrity_job(spark: SparkSession, location: str, output: str) -> DataFrame:
     """Write the rows that point to nothing to the new folder ``output``, one subfolder per reference; return the report."""
     t = load_tables(spark, location)
-    dangling_rows(t).write.mode("errorifexists").partitionBy("child_table", "child_column").parquet(output)
-    return reference_integrity_from(t)
+    values = materialize(checked_values(t), "checked_values")
+    dangling_rows(t, values).write.mode("errorifexists").partitionBy("child_table", "child_column").parquet(output)
+    return integrity_report(values)
 
 
 def reference_integrity_report(spark: SparkSession, location: str) -> DataFrame:

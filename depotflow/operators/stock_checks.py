@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from depotflow.functions.prefix import previous_in_order
 from depotflow.operators.inventory import INWARD, OUTWARD, barcode_current_location_from, counted_scans, signed_text
 from depotflow.session import scratch_root
-from depotflow.sources.snapshots import latest_per_key, read_current, write_snapshot
+from depotflow.sources.snapshots import latest_per_key, read_current, upsert_latest, write_snapshot
 from depotflow.sources.tables import Tables, load_tables
 
 #: A whole number with an optional sign, white space around it ignored.
@@ -50,11 +50,12 @@ def submitted_variance_from(t: Tables, existing: DataFrame | None = None) -> Dat
 
 
 def submitted_variance_job(spark: SparkSession, location: str, root: str) -> DataFrame:
-    """Update the published variances from the submitted counts and publish the unusable counts with reasons."""
+    """Update the published variances from the submitted counts and add the unusable counts, with reasons, to the published list of them."""
     t = load_tables(spark, location)
     table = "submitted_stock_variance"
     write_snapshot(submitted_variance_from(t, read_current(spark, root, table)), root, table)
-    write_snapshot(submitted_counts(t).filter(F.col("reason").isNotNull()), root, "skipped_stock_counts")
+    skipped, earlier = submitted_counts(t).filter(F.col("reason").isNotNull()), read_current(spark, root, "skipped_stock_counts")
+    write_snapshot(skipped if earlier is None else upsert_latest(earlier, skipped, ["request_id"]), root, "skipped_stock_counts")
     return read_current(spark, root, table)
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotflow.functions.prefix import gapless_rank
 from depotflow.operators import lifecycle
 from depotflow.session import scratch_root
 from depotflow.sources.snapshots import read_current, write_snapshot
@@ -39,21 +38,18 @@ def command_entries(t: Tables) -> DataFrame:
 
 
 def order_timeline_publish(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
-    """Append the commands' entries to the timeline published under ``root`` and return all of it.
+    """Publish the stored timeline with the commands' entries under ``root`` and return all of it.
 
-    The first run starts from the stored timeline; from then on the published
-    one is the timeline of record. Entries that it holds keep their
-    timeline_id and are not added again; new ones are numbered after the highest.
+    Entries of commands that an earlier run published stay as they were then.
+    Their ids are below zero and follow from the command's seq, so that they
+    never meet an id that is stored later on.
     """
     root = root or scratch_root(spark, "timeline")
     t = load_tables(spark, location)
-    timeline = read_current(spark, root, "order_timeline")
-    entries = command_entries(t)
-    if timeline is None:
-        timeline = stored_entries(t)
-    else:
-        entries = entries.join(timeline.filter("source = 'command'").select("source_id"), "source_id", "left_anti")
-    top = timeline.agg(F.max("timeline_id")).first()[0] or 0
-    numbered = gapless_rank(entries, "source_id", "place").withColumn("timeline_id", F.lit(top) + F.col("place"))
-    write_snapshot(timeline.unionByName(numbered.select(*timeline.columns)), root, "order_timeline")
+    entries = command_entries(t).withColumn("timeline_id", -1 - F.col("source_id"))
+    earlier = read_current(spark, root, "order_timeline")
+    if earlier is not None:
+        earlier = earlier.filter("source = 'command'")
+        entries = earlier.unionByName(entries.join(earlier.select("source_id"), "source_id", "left_anti"))
+    write_snapshot(stored_entries(t).unionByName(entries), root, "order_timeline")
     return read_current(spark, root, "order_timeline")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,6 +77,25 @@ def test_timeline_holds_stored_and_new_entries_once(spark, odd, workdir):
     assert len({r["timeline_id"] for r in new.values()} - {r["timeline_id"] for r in first if r["source"] == "stored"}) == len(new)
 
 
+def test_entries_stored_after_the_first_run_are_published_too(spark, odd, workdir):
+    os.makedirs(f"{workdir}/tables")
+    for name in os.listdir(odd):
+        if name != "order_timeline.parquet":
+            os.symlink(f"{odd}/{name}", f"{workdir}/tables/{name}")
+    stored = spark.read.parquet(f"{odd}/order_timeline.parquet")
+    middle = stored.approxQuantile("timeline_id", [0.5], 0)[0]
+    runs = []
+    for rows in (stored.filter(F.col("timeline_id") <= middle), stored):
+        path = f"{workdir}/tables/order_timeline.parquet"
+        if os.path.exists(path):
+            os.rename(path, f"{workdir}/earlier")
+        rows.write.parquet(path)
+        runs.append({(r["source"], r["source_id"]): r["timeline_id"] for r in order_timeline_publish(spark, f"{workdir}/tables", f"{workdir}/out").collect()})
+    assert runs[0].items() <= runs[1].items()
+    assert {at for source, at in runs[1] if source == "stored"} == {r[0] for r in stored.select("timeline_id").collect()}
+    assert len(set(runs[1].values())) == len(runs[1])
+
+
 def test_a_sales_agent_sees_themself_as_the_agent(spark, sf001):
     t = load_tables(spark, sf001)
     booked = t.customer_sales_agents.join(t.order_headers, "customer_id", "left_semi").selectExpr(
