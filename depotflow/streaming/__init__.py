@@ -19,13 +19,12 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, pattern: str | None = None,
                 files_per_batch: int | None = None) -> DataFrame:
-    """A stream over the Parquet files of ``folder`` (optionally those matching ``pattern``)."""
+    """A stream over the Parquet files of ``folder``, or over its entries matching ``pattern``, each a file or a folder of files."""
     reader = spark.readStream.schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # Spark streams a single file only if a glob names it; braces around a plain name make it one.
+    return reader.parquet(f"{folder}/{{{pattern}}}" if pattern else folder)
 
 
 def start_stream(spark: SparkSession, writer: DataStreamWriter, available_now: bool) -> StreamingQuery:

@@ -12,13 +12,15 @@ from depotflow.operators.inventory import expected_stock
 from depotflow.operators.lifecycle import (
     derive_timeline_events, ingest_attachments, order_command_outcomes, order_command_replay, order_intake, order_items_replay,
 )
+from depotflow.sources.schemas import DOMAIN_TABLES
 from depotflow.sources.tables import load_tables
-from depotflow.streaming.audit_stream import read_audit_log, start_audit_log_stream
+from depotflow.streaming.audit_stream import audit_log_stream, read_audit_log, start_audit_log_stream
 from depotflow.streaming.lifecycle_stream import (
     LifecycleStore, current_state, read_order_state, read_part, read_rejects, start_order_lifecycle_stream,
 )
 from depotflow.streaming.order_figures import read_figures, summed
 from depotflow.streaming.stock_stream import read_stock_balance, start_stock_balance_stream
+from tests.test_cases import T0, frame
 
 
 def split_table(source: str, folder: str, key: str, parts: int, redeliver: bool) -> list[str]:
@@ -62,6 +64,21 @@ def run_in_two_legs(start, files, work):
     start(incoming, os.path.join(work, "checkpoint")).awaitTermination()
 
 
+def stored_in_parts(spark, folder: str, **rows) -> str:
+    """A folder of tables that are folders of files themselves; tables not given are empty."""
+    for name in DOMAIN_TABLES:
+        frame(spark, name, rows.get(name, [])).repartition(2).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_audit_stream_reads_a_table_in_parts(spark, workdir):
+    # Calls made up for the test.
+    calls = [dict(seq=seq, captured_at=T0, method="POST", url="/orders", body="{}", response_status=200, response_body="{}") for seq in (1, 2, 3)]
+    stored = stored_in_parts(spark, f"{workdir}/tables", http_exchanges=calls)
+    got = audit_log_stream(spark, stored)
+    assert got.count() == 3 and same_rows(got, audit_log_build(spark, stored))
+
+
 def test_stock_stream_equals_batch(spark, odd, workdir):
     files = split_table(f"{odd}/stock_movement.parquet", f"{workdir}/split", "record_id", 4, False)
     out = f"{workdir}/out"
