@@ -16,11 +16,11 @@ from depotflow.sources.schemas import DOMAIN_TABLES
 from depotflow.sources.tables import load_tables
 from depotflow.streaming.audit_stream import audit_log_stream, read_audit_log, start_audit_log_stream
 from depotflow.streaming.lifecycle_stream import (
-    LifecycleStore, current_state, read_order_state, read_part, read_rejects, start_order_lifecycle_stream,
+    LifecycleStore, current_state, order_lifecycle_rejects, read_order_state, read_part, read_rejects, start_order_lifecycle_stream,
 )
 from depotflow.streaming.order_figures import read_figures, summed
 from depotflow.streaming.stock_stream import read_stock_balance, start_stock_balance_stream
-from tests.test_cases import T0, frame
+from tests.test_cases import T0, USERS, frame, order
 
 
 def split_table(source: str, folder: str, key: str, parts: int, redeliver: bool) -> list[str]:
@@ -79,6 +79,12 @@ def test_audit_stream_reads_a_table_in_parts(spark, workdir):
     assert got.count() == 3 and same_rows(got, audit_log_build(spark, stored))
 
 
+def test_rejects_of_commands_stored_in_parts(spark, workdir):
+    commands = [dict(seq=seq, ts=T0, actor_mobile="ADM", kind="decide", order_id=seq, status="Accepted") for seq in (1, 2, 3)]
+    stored = stored_in_parts(spark, f"{workdir}/tables", users=USERS, order_headers=[order(1, "Pending")], order_commands=commands)
+    assert sorted(r["seq"] for r in order_lifecycle_rejects(spark, stored).collect()) == [2, 3]
+
+
 def test_stock_stream_equals_batch(spark, odd, workdir):
     files = split_table(f"{odd}/stock_movement.parquet", f"{workdir}/split", "record_id", 4, False)
     out = f"{workdir}/out"
