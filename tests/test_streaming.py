@@ -19,8 +19,8 @@ from depotflow.streaming.lifecycle_stream import (
     LifecycleStore, current_state, order_lifecycle_rejects, read_order_state, read_part, read_rejects, start_order_lifecycle_stream,
 )
 from depotflow.streaming.order_figures import read_figures, summed
-from depotflow.streaming.stock_stream import read_stock_balance, start_stock_balance_stream
-from tests.test_cases import T0, USERS, frame, order
+from depotflow.streaming.stock_stream import read_stock_balance, start_stock_balance_stream, stock_balance_stream
+from tests.test_cases import T0, USERS, frame, order, product
 
 
 def split_table(source: str, folder: str, key: str, parts: int, redeliver: bool) -> list[str]:
@@ -85,6 +85,13 @@ def test_rejects_of_commands_stored_in_parts(spark, workdir):
     assert sorted(r["seq"] for r in order_lifecycle_rejects(spark, stored).collect()) == [2, 3]
 
 
+def test_stock_stream_reads_a_table_in_parts(spark, workdir):
+    scans = [dict(record_id=at, batch_id="B", godown_id="G", product_code="P", barcode_id=f"U{at}", movement_type="inward", datetime_timestamp=T0)
+             for at in (1, 2, 3)]
+    stored = stored_in_parts(spark, f"{workdir}/tables", products=[product("P")], stock_movement=scans)
+    assert [r["product_count"] for r in stock_balance_stream(spark, stored).collect()] == [3]
+
+
 def test_stock_stream_equals_batch(spark, odd, workdir):
     files = split_table(f"{odd}/stock_movement.parquet", f"{workdir}/split", "record_id", 4, False)
     out = f"{workdir}/out"
