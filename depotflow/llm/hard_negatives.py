@@ -132,10 +132,11 @@ def mine(rows: DataFrame, is_anchor: Column, row_id: str = "vec_id", vector: str
 
     def meet(anchors: DataFrame, work, schema: str) -> DataFrame:
         """Run ``work`` on every block of anchors with every slice of rows."""
-        block = F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")
+        # Both sides need keys of one type: equal numbers of different types hash to different partitions.
+        dealt = lambda count: F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
         every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-        left = anchors.select("*", block, every(slices).alias("slice"))
-        right = usable.select("id", "label", "vector", F.pmod(F.xxhash64("id"), F.lit(slices)).alias("slice"), every(blocks).alias("block"))
+        left = anchors.select("*", dealt(blocks).alias("block"), every(slices).alias("slice"))
+        right = usable.select("id", "label", "vector", dealt(slices).alias("slice"), every(blocks).alias("block"))
         return left.groupBy("block", "slice").cogroup(right.groupBy("block", "slice")).applyInPandas(work, schema)
 
     anchors = usable.where("anchor").select("id", "label", "vector")

@@ -47,6 +47,21 @@ def test_negatives_of_odd_rows_and_ties(spark, monkeypatch, scale):
     assert hard_negatives.mine(table.limit(0), F.lit(True)).collect() == []
 
 
+def test_blocks_meet_in_any_partition(spark, monkeypatch):
+    draw = random.Random(5)
+    monkeypatch.setattr(hard_negatives, "BLOCK_ROWS", 60)
+    monkeypatch.setattr(hard_negatives, "BLOCK_ANCHORS", 7)
+    rows = [(at, [draw.gauss(0.1, 0.3) for _ in range(6)], draw.randint(0, 3)) for at in range(200)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # small blocks would share one partition otherwise
+    try:
+        assert sorted(map(tuple, hard_negatives.mine(table, F.col("vec_id") % 10 == 0).collect())) == all_pairs(rows)
+    finally:
+        spark.conf.set(setting, before)
+
+
 @pytest.mark.parametrize("largest", [0, 1, 300, 10**6, 10**9])
 def test_products_are_exact(largest):
     draw = np.random.default_rng(3)
