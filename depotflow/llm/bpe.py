@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import struct
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 import regex
@@ -26,12 +27,40 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 CACHED_WORDS = 400_000
 #: Pairs of tokens of which a worker remembers whether they can stand side by side.
 CACHED_NEIGHBOURS = 2_000_000
+#: Pairs of a beginning and a byte of which a worker remembers what tokens end there.
+CACHED_ENDINGS = 500_000
 #: Stands for what comes before the first token.
 START = -1
 #: Rows in an Arrow batch of results.
 BATCH_ROWS = 1000
 
 
+class Endings(dict):
+    """Finds the tokens that end at each byte of a text, which is read once from left to right.
+
+    What has been read is summed up by its longest ending with which a token
+    begins, given as 256 times a number; 0 is the empty one. Under that number
+    plus the next byte stand the new number and the tokens that end there, each
+    with its length, the longest first.
+    """
+
+    def __init__(self, ids: dict[bytes, int]) -> None:
+        super().__init__()
+        self._ids = ids
+        self._beginnings = list(dict.fromkeys([b"", *(token[:length] for token in ids for length in range(1, len(token) + 1))]))
+        self._numbers = {beginning: number for number, beginning in enumerate(self._beginnings)}
+
+    def __missing__(self, key: int) -> tuple[int, list[tuple[int, int]]]:
+        if len(self) >= CACHED_ENDINGS:
+            self.clear()
+        read = self._beginnings[key >> 8] + bytes([key & 255])
+        while read not in self._numbers:
+            read = read[1:]
+        endings = [read[start:] for start in range(len(read))]
+        self[key] = found = self._numbers[read] << 8, [(self._ids[ending], len(ending)) for ending in endings if ending in self._ids]
+        return found
+
+
 class Vocabulary:
     """The tokens of a rank file: one base64 token and its id per line."""
 
@@ -41,22 +70,19 @@ class Vocabulary:
         for token, rank in self.ids.items():
             self.tokens[rank] = token
         self.longest = max(map(len, self.ids))
-        #: Lengths of the tokens that end in the same two bytes, the longest first; single bytes are tried last.
-        self.lengths: dict[bytes, list[int]] = {}
-        for ending, length in sorted({(token[-2:], len(token)) for token in self.ids if len(token) > 1}, reverse=True):
-            self.lengths.setdefault(ending, []).append(length)
-        for lengths in self.lengths.values():
-            lengths.append(1)
+        self.endings = Endings(self.ids)
         self.neighbours: dict[tuple[int, int], bool] = {}
 
     def merge(self, data: bytes) -> list[int]:
         """Encode a few bytes by merging the pair of lowest rank again and again."""
-        parts = [data[at:at + 1] for at in range(len(data))]
-        while len(parts) > 1:
-            rank, at = min((self.ids.get(parts[at] + parts[at + 1], len(self.tokens)), at) for at in range(len(parts) - 1))
-            if rank == len(self.tokens):
-                break
+        ids, none, parts = self.ids, len(self.tokens), [data[at:at + 1] for at in range(len(data))]
+        ranks = [ids.get(data[at:at + 2], none) for at in range(len(data) - 1)]
+        while ranks and (rank := min(ranks)) < none:
+            at = ranks.index(rank)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del ranks[at]
+            for pair in range(max(at - 1, 0), min(at + 1, len(ranks))):
+                ranks[pair] = ids.get(parts[pair] + parts[pair + 1], none)
         return [self.ids[part] for part in parts]
 
     def may_follow(self, first: int, second: int) -> bool:
@@ -74,24 +100,30 @@ class EncodedPiece:
 
     def __init__(self, vocabulary: Vocabulary, data: bytes = b"") -> None:
         self.vocabulary, self.data, self.last = vocabulary, b"", []
+        #: How many bytes were read last, and how ``Endings`` sums them up.
+        self._read = 0, 0
         self.append(data)
 
     def _encode_until(self, stop: int) -> None:
         """Store the last tokens of the prefixes that lack one, up to the one of ``stop`` bytes."""
-        vocabulary, data, last = self.vocabulary, self.data, self.last
-        ids, lengths, neighbours, alone = vocabulary.ids, vocabulary.lengths, vocabulary.neighbours, [1]
-        for end in range(len(last) + 1, stop + 1):
-            for length in lengths.get(data[end - 2:end], alone) if end > 1 else alone:
-                start = end - length
-                token = ids.get(data[start:end]) if start >= 0 else None
-                if token is not None:
-                    pair = last[start - 1] if start else START, token
-                    fits = neighbours.get(pair)
-                    if fits or fits is None and vocabulary.may_follow(*pair):
-                        last.append(token)
-                        break
+        vocabulary, last = self.vocabulary, self.last
+        endings, neighbours, known = vocabulary.endings, vocabulary.neighbours, len(last)
+        at, read = self._read
+        if at != known:
+            read = 0
+            for byte in self.data[max(known - vocabulary.longest, 0):known]:
+                read = endings[read | byte][0]
+        for end, byte in enumerate(self.data[known:stop], known + 1):
+            read, tokens = endings[read | byte]
+            for token, length in tokens:
+                pair = last[end - length - 1] if end > length else START, token
+                fits = neighbours.get(pair)
+                if fits or fits is None and vocabulary.may_follow(*pair):
+                    last.append(token)
+                    break
             else:
                 raise ValueError("the vocabulary lacks a single byte")
+        self._read = len(last), read
 
     def append(self, data: bytes) -> None:
         """Add bytes at the end; what is stored stays as it is."""
@@ -179,7 +211,7 @@ class PieceEncoder(dict):
         return ids
 
     def encode(self, text: str) -> list[int]:
-        return [token for piece in self._pieces.findall(text) for token in self[piece]]
+        return list(chain.from_iterable(map(self.__getitem__, self._pieces.findall(text))))
 
 
 _encoders: dict[int, tuple[Vocabulary, TextEncoder]] = {}

@@ -154,6 +154,13 @@ def test_encoding(documents, rows, ranks):
         assert list(memoryview(encoder.encode(text)).cast("I")) == library.encode_ordinary(text)
 
 
+def test_endings_are_the_tokens_that_end_at_each_byte(ranks):
+    vocabulary, data, read = bpe.Vocabulary(ranks), " the theory, überall\n\n\n  1234".encode(), 0
+    for end, byte in enumerate(data, 1):
+        read, found = vocabulary.endings[read | byte]
+        assert found == [(vocabulary.ids[data[at:end]], end - at) for at in range(end) if data[at:end] in vocabulary.ids]
+
+
 def test_edited_piece(ranks):
     vocabulary = bpe.Vocabulary(ranks)
     piece = bpe.EncodedPiece(vocabulary, b"theonorthtionsheringblewh" * 40)
