@@ -12,9 +12,12 @@ Spark counts all words and symbols of the training texts. The number of
 spelling contexts is fixed, so that part of the model has the same bounded size
 for any corpus; it is sampled on the driver and broadcast. Words and pairs of
 words are unbounded; they stay in tables, are seated in parallel, and are
-joined to the texts. A Gibbs sweep seats the customers of each dish anew, given
+joined to the texts. A pair with a single customer always has one table, so such
+pairs, most of all, are not stored: what the counts of the words leave over
+stands for them. Tasks hold the values of the most frequent words and pairs, so
+only the rest of a text's pairs need a join. A Gibbs sweep seats the customers of each dish anew, given
 the tables of all other dishes and the parent's probabilities; tables are the
-parent's customers. Probabilities are averaged over the sweeps after the first
+parent's customers. The results are averaged over the sweeps after the first
 ones.
 
 Beside the model's score stands that of a unigram model over words.
@@ -22,16 +25,18 @@ Beside the model's score stands that of a unigram model over words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotflow.llm.hashing import run_hashes, word_bounds, word_hashes
-from depotflow.session import materialize
+from depotflow.llm.hashing import mixed, word_bounds, word_hashes
+from depotflow.session import materialize, scratch_root
 
 SYMBOLS = 256
 CLASSES = 128
@@ -43,8 +48,14 @@ SWEEPS, FIRST_SWEEPS = 12, 4
 WORD_SWEEPS, FIRST_WORD_SWEEPS = 3, 1
 #: Bytes that are counted at a time.
 COUNTED_BYTES = 1 << 24
-#: The most frequent pairs of words, whose probabilities every task holds.
-FREQUENT_PAIRS = 1 << 18
+#: Bytes of texts that are hashed together.
+GROUP_BYTES = 1 << 18
+#: The most frequent words and pairs of words, whose values every task holds.
+FREQUENT_WORDS, FREQUENT_PAIRS = 1 << 20, 1 << 20
+#: The bitmap of the other pairs has 2 to this power bits.
+PAIR_BITS = 27
+#: The sign bit, set in the codes of words that are not frequent.
+NEGATIVE = np.int64(-2**63)
 #: The least probability of a word's spelling.
 SMALLEST = 1e-300
 #: Stands for the end of a text among the word hashes, and before its first word.
@@ -57,32 +68,43 @@ def _normal(text: str) -> bytes:
 
 
 def context_cells(data: bytes) -> np.ndarray:
-    """For each symbol of normalised text, context * 256 + symbol. Contexts don't reach into the word before."""
+    """For each symbol of normalised texts, context * 256 + symbol. Contexts don't reach into the word or text before."""
     codes = np.frombuffer(SPACE * 3 + data, np.uint8).astype(np.uint32)
-    last = codes[2:-1]
-    second = np.where(last == 32, np.uint32(32), codes[1:-2])
-    third = np.where(second == 32, np.uint32(32), codes[:-3])
+    before = np.where(codes == END[0], np.uint32(32), codes)
+    last = before[2:-1]
+    second = np.where(last == 32, np.uint32(32), before[1:-2])
+    third = np.where(second == 32, np.uint32(32), before[:-3])
     behind = ((second * np.uint32(0x9E3779B1) + third * np.uint32(0x85EBCA77)) >> np.uint32(7)) & np.uint32((1 << HASH_BITS) - 1)
     return (((last % CLASSES) << HASH_BITS | behind) << 8 | codes[3:]).astype(np.int64)
 
 
-def word_ids(data: bytes) -> np.ndarray:
-    """The hash of each word of normalised text, and the one of the end."""
-    codes = np.frombuffer(data, np.uint8)
-    return np.append(word_hashes(codes, *word_bounds(codes)).view(np.int64), END_WORD)
+def groups(texts: list[str]) -> Iterator[tuple[bytes, np.ndarray]]:
+    """Normalised texts in groups of some ``GROUP_BYTES``: their bytes, and where each text ends."""
+    parts, size = [], 0
+    for text in texts:
+        parts.append(_normal(text))
+        size += len(parts[-1])
+        if size > GROUP_BYTES:
+            yield b"".join(parts), np.cumsum([len(part) for part in parts])
+            parts, size = [], 0
+    if parts:
+        yield b"".join(parts), np.cumsum([len(part) for part in parts])
 
 
-def pair_ids(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each of a text's ``word_ids``, the hash of its pair with the word before, and that word."""
-    with_start = np.append(END_WORD, words)
-    return run_hashes(with_start.view(np.uint64), 2).view(np.int64), with_start[:-1]
+def word_ids(data: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For a group of texts, the hash of each word and of the ends, where each starts, and how many each text has."""
+    codes = np.frombuffer(data, np.uint8)
+    starts, stops = word_bounds(codes)
+    before = np.searchsorted(starts, ends)
+    words = np.insert(word_hashes(codes, starts, stops).view(np.int64), before, END_WORD)
+    return words, np.insert(starts, before, ends - 1), np.diff(before, prepend=0) + 1
 
 
-def spelled_words(text: str, model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each word and of the end, and log10 of the probability to spell it."""
-    data = _normal(text)
-    starts = word_bounds(np.frombuffer(data, np.uint8))[0]
-    return word_ids(data), np.add.reduceat(model[context_cells(data)].astype(np.float64), np.append(starts, len(data) - 1))
+def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts ``values``, and where in it each distinct value begins."""
+    order = np.argsort(values)
+    ranked = values[order]
+    return order, np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
 
 
 def symbol_counts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -96,8 +118,8 @@ def symbol_counts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
         parts, size = [], 0
         for batch in batches:
-            for text in batch["text"].to_pylist():
-                parts.append(context_cells(_normal(text)))
+            for data, _ in groups(batch["text"].to_pylist()):
+                parts.append(context_cells(data))
                 size += len(parts[-1])
                 if size > COUNTED_BYTES:
                     yield counted(parts)
@@ -180,98 +202,187 @@ def word_counts(texts: DataFrame, model: Broadcast) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                found = [spelled_words(text, model.value) for text in batch["text"].to_pylist()]
-                words, spellings = map(np.concatenate, zip(*found))
-                words, first, which = np.unique(words, return_index=True, return_inverse=True)
-                counts = np.bincount(which, learned_words(batch, [len(part) for part, _ in found])).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts), pa.array(spellings[first])],
+                found = []
+                for data, ends in groups(batch["text"].to_pylist()):
+                    words, starts, sizes = word_ids(data, ends)
+                    found.append((words, np.add.reduceat(model.value[context_cells(data)].astype(np.float64), starts), sizes))
+                words, spellings, sizes = map(np.concatenate, zip(*found))
+                order, first = runs(words)
+                counts = np.add.reduceat(learned_words(batch, sizes)[order], first, dtype=np.int64)
+                words, spellings = words[order[first]], spellings[order[first]]
+                yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts), pa.array(spellings)],
                                                  ["word", "count", "spelling"])
 
     return texts.select("held_out", "text").mapInArrow(count, "word long, count long, spelling double").groupBy("word").agg(
         F.sum("count").alias("count"), F.max("spelling").alias("spelling"))
 
 
-def learned_words(batch: pa.RecordBatch, sizes: list[int]) -> np.ndarray:
+def learned_words(batch: pa.RecordBatch, sizes: np.ndarray) -> np.ndarray:
     """For each word of a batch's texts, whether the model learns from it."""
     return np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False).astype(bool), sizes)
 
 
-def word_pairs(texts: DataFrame) -> DataFrame:
-    """pair, context, word and count of all pairs in ``texts`` (held_out, text); held-out texts add none to the count."""
+def in_turn(spark: SparkSession, purpose: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that materializes rows in two folders by turns, so that each call replaces what the one before last wrote."""
+    folders = itertools.cycle([scratch_root(spark, purpose), scratch_root(spark, purpose)])
+    return lambda rows: materialize(rows, compression="zstd", folder=next(folders), keep_shuffles=False)
+
+
+def frequent(counts: DataFrame, most: int) -> Column:
+    """Whether a row has one of the highest counts; that is so for at most ``most`` rows, and rows of equal count go together."""
+    rows, least = 0, None
+    for row in counts.groupBy("count").agg(F.count("*").alias("rows")).sort(F.desc("count")).collect():
+        rows += row["rows"]
+        if rows > most:
+            break
+        least = row["count"]
+    return F.lit(False) if least is None else F.col("count") >= least
+
+
+def coded(words: np.ndarray, known: pd.Index) -> np.ndarray:
+    """The place of each word hash in ``known``; hashes that are not there become negative."""
+    at = known.get_indexer(words)
+    return np.where(at >= 0, at, words | NEGATIVE)
+
+
+def coded_words(counts: DataFrame, known: Broadcast) -> DataFrame:
+    """``counts`` with the code of each word in place of its hash."""
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = pd.Index(known.value)
+        for batch in batches:
+            yield batch.set_column(0, "word", pa.array(coded(batch["word"].to_numpy(), index)))
+
+    return counts.mapInArrow(code, counts.schema)
+
+
+def with_contexts(words: np.ndarray, known: pd.Index) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of the words of whole texts, and of the word before each; an end stands before a text's first."""
+    words = coded(words, known)
+    return words, np.append(words[-1], words[:-1])
+
+
+def word_pairs(texts: DataFrame, known: Broadcast) -> DataFrame:
+    """context, word (codes) and count of the pairs in ``texts`` (held_out, text) that are found again.
+
+    Held-out texts add none to the count. A pair that only one place of the
+    training texts holds is left out: its one customer always has a table of
+    its own. The counts of the words tell how many such pairs there are.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = pd.Index(known.value)
         for batch in batches:
             if batch.num_rows:
-                texts = [word_ids(_normal(text)) for text in batch["text"].to_pylist()]
-                pairs, contexts = map(np.concatenate, zip(*map(pair_ids, texts)))
-                learned = learned_words(batch, [len(words) for words in texts])
-                pairs, first, which = np.unique(pairs, return_index=True, return_inverse=True)
-                counts = np.bincount(which, learned).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(one) for one in (pairs, contexts[first], np.concatenate(texts)[first], counts)],
-                                                 ["pair", "context", "word", "count"])
+                words, _, sizes = map(np.concatenate, zip(*(word_ids(*group) for group in groups(batch["text"].to_pylist()))))
+                words, contexts = with_contexts(words, index)
+                order, first = runs(pair_hashes(contexts, words))
+                learned = learned_words(batch, sizes)[order]
+                counts = np.add.reduceat(learned, first, dtype=np.int64)
+                tested = counts < np.diff(first, append=len(order))
+                yield pa.RecordBatch.from_arrays([pa.array(one) for one in (contexts[order[first]], words[order[first]], counts, tested)],
+                                                 ["context", "word", "count", "tested"])
+
+    found = texts.select("held_out", "text").mapInArrow(count, "context long, word long, count long, tested boolean")
+    return found.groupBy("context", "word").agg(F.sum("count").alias("count"), F.max("tested").alias("tested")).where(
+        "count > 1 OR count = 1 AND tested").drop("tested")
 
-    return texts.select("held_out", "text").mapInArrow(count, "pair long, context long, word long, count long").groupBy("pair").agg(
-        F.max("context").alias("context"), F.max("word").alias("word"), F.sum("count").alias("count"))
 
+def pair_hashes(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """A hash for each pair of codes."""
+    return mixed(contexts.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + words.view(np.uint64))
 
-def discount_of(counts: DataFrame) -> float:
+
+def usual_discount(once: int, twice: int) -> float:
     """The usual estimate of a discount, from the dishes that occur once and twice."""
-    once, twice = counts.agg(F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)).first()
     return min(0.95, (once + 1) / (once + 2 * twice + 2))
 
 
 def seated(dishes: DataFrame, discount: float) -> DataFrame:
-    """``dishes`` with new ``tables``, given count, tables, parent (a probability) and all_tables of the restaurant."""
+    """``dishes`` with new ``tables``, given customers, tables, parent (a probability) and all_tables of the restaurant."""
     at = dishes.columns.index("tables")
 
     def sit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                customers, tables, parent, total = (batch[name].to_numpy() for name in ("count", "tables", "parent", "all_tables"))
+                customers, tables, parent, total = (batch[name].to_numpy() for name in ("customers", "tables", "parent", "all_tables"))
                 random = np.random.default_rng([abs(batch[0][0].as_py()), int(total.sum())])
-                taken = seat(customers, total - tables, parent, random, discount)
-                yield batch.set_column(at, "tables", pa.array(taken))
+                yield batch.set_column(at, "tables", pa.array(seat(customers, total - tables, parent, random, discount)))
 
     return dishes.mapInArrow(sit, dishes.schema)
 
 
-def predictive(discount: float) -> Column:
-    """The probability of a dish in its restaurant, which has all_customers and all_tables."""
-    own = F.col("count") - discount * F.col("tables")
-    return (own + (STRENGTH + discount * F.col("all_tables")) * F.col("parent")) / (STRENGTH + F.col("all_customers"))
-
-
-def pair_chances(pairs: DataFrame, spellings: DataFrame) -> DataFrame:
-    """pair, word, count and chance: the averaged probability of the pair's word behind its context.
+def sample_words(words: DataFrame, pairs: DataFrame, store_words: Callable[[DataFrame], DataFrame],
+                 store_pairs: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame, float]:
+    """Seat the customers of words and pairs; the words, the pairs and the discount of the pairs.
 
-    ``spellings`` has word and spelling (log10) of every word. Spellings too
-    long for a double count as the smallest one.
+    ``words`` has word, count and spelling (log10), ``pairs`` what ``word_pairs``
+    returns. All that comes back is averaged over the sweeps that count: the
+    words with ``spare``, the weight of the parent behind this word, and
+    ``parent``, the parent's probability of it; the pairs with ``own``, the
+    weight of their own customers. Spellings too long for a double count as the
+    smallest one.
     """
-    discount, word_discount = discount_of(pairs), None
+    tokens, dishes = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
+    again, once, twice = pairs.agg(F.coalesce(F.sum("count"), F.lit(0)), *(F.count_if(F.col("count") == n) for n in (1, 2))).first()
+    discount, word_discount = usual_discount(tokens - again + once, twice), None
     base = F.greatest(F.pow(F.lit(10.0), F.col("spelling")), F.lit(SMALLEST))
-    pairs = pairs.withColumn("tables", F.least("count", F.lit(1)).cast("long")).withColumn("total", F.lit(0.0))
-    word_tables = None
+    words = words.select("word", "count", base.alias("base"), F.least("count", F.lit(1)).cast("long").alias("tables"),
+                         F.lit(0.0).alias("spares"), F.lit(0.0).alias("parents"))
+    pairs = pairs.select("context", "word", F.col("count").alias("customers"), F.lit(1).cast("long").alias("tables"),
+                         F.lit(0).cast("long").alias("taken"))
+    all_tables = dishes
     for sweep in range(WORD_SWEEPS + 1):
-        # The tables of the pairs are the customers of the words.
-        words = pairs.groupBy("word").agg(F.sum("tables").alias("count")).join(spellings.select("word", "spelling"), "word").select(
-            "word", "count", base.alias("parent"))
-        if word_tables is None:
-            word_discount = discount_of(words)
-            words = words.withColumn("tables", F.least("count", F.lit(1)).cast("long"))
-        else:
-            words = words.join(word_tables, "word").withColumn("tables", F.least("tables", "count"))
-        customers, tables = words.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in ("count", "tables"))).first()
-        words = materialize(seated(words.withColumn("all_tables", F.lit(tables).cast("long")), word_discount), "words")
-        word_tables = words.select("word", "tables")
-        tables = words.agg(F.coalesce(F.sum("tables"), F.lit(0))).first()[0]
-        words = words.withColumn("all_tables", F.lit(tables)).withColumn("all_customers", F.lit(customers))
-        contexts = pairs.groupBy("context").agg(F.sum("count").alias("all_customers"), F.sum("tables").alias("all_tables"))
-        joined = pairs.join(contexts, "context").join(words.select("word", predictive(word_discount).alias("parent")), "word")
-        if sweep > FIRST_WORD_SWEEPS:
-            joined = joined.withColumn("total", F.col("total") + predictive(discount))
+        counts = sweep > FIRST_WORD_SWEEPS
+        # Each customer of a pair who shares a table is one table less behind the context and one customer less of the word.
+        shared = F.col("customers") - F.col("tables")
+        fewer = pairs.where(shared > 0).select(F.explode(F.array(
+            F.struct(F.col("context").alias("word"), shared.alias("behind"), F.lit(0).cast("long").alias("before")),
+            F.struct("word", F.lit(0).cast("long").alias("behind"), shared.alias("before")))).alias("one")).groupBy("one.word").agg(
+            F.sum("one.behind").alias("behind"), F.sum("one.before").alias("before"))
+        less = lambda name: F.col("count") - F.coalesce(name, F.lit(0))
+        words = words.join(fewer, "word", "left").select(
+            "word", "count", less("before").alias("customers"), "tables", F.col("base").alias("parent"), F.lit(all_tables).cast("long").alias("all_tables"),
+            (STRENGTH + discount * less("behind")).alias("spare"), "spares", "parents")
+        if word_discount is None:
+            word_discount = usual_discount(*words.agg(*(F.count_if(F.col("customers") == n) for n in (1, 2))).first())
+        words = store_words(seated(words, word_discount))
+        all_tables, customers = words.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in ("tables", "customers"))).first()
+        chance = (F.col("customers") - word_discount * F.col("tables") + (STRENGTH + word_discount * all_tables) * F.col("parent")) / (
+            STRENGTH + customers)
+        add = lambda name, value: (F.col(name) + value if counts else F.col(name)).alias(name)
+        words = words.select("word", "count", F.col("parent").alias("base"), "tables", "spare", chance.alias("chance"),
+                             add("spares", F.col("spare")), add("parents", chance))
+        if counts:
+            pairs = pairs.withColumn("taken", F.col("taken") + F.col("tables"))
         if sweep < WORD_SWEEPS:
-            pairs = materialize(seated(joined, discount).select(*pairs.columns), "pairs")
-    return joined.select("pair", "word", "count", (F.col("total") / (WORD_SWEEPS - FIRST_WORD_SWEEPS)).alias("chance"))
+            behind = words.select(F.col("word").alias("context"), F.round((F.col("spare") - STRENGTH) / discount).cast("long").alias("all_tables"))
+            joined = pairs.join(behind, "context").join(words.select("word", F.col("chance").alias("parent")), "word")
+            pairs = store_pairs(seated(joined, discount).select(*pairs.columns))
+    sweeps = WORD_SWEEPS - FIRST_WORD_SWEEPS
+    words = words.select("word", "count", (F.col("spares") / sweeps).alias("spare"), (F.col("parents") / sweeps).alias("parent"))
+    own = F.col("customers") - discount / sweeps * F.col("taken")
+    return words, pairs.select("context", "word", F.col("customers").alias("count"), own.alias("own")), discount
+
+
+def pair_bits(pairs: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size, where the bit at ``bit_places`` is set for each of the ``pairs``."""
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(bit_places(batch["context"].to_numpy(), batch["word"].to_numpy()))], ["place"])
+
+    part = 8 * 4096
+    parts = pairs.select("context", "word").mapInArrow(places, "place long").groupBy(F.floor(F.col("place") / part).alias("part")).agg(
+        F.bitmap_construct_agg(F.col("place") % part).alias("bits")).toArrow()
+    bits = np.zeros((1 << PAIR_BITS) // 8, np.uint8).reshape(-1, 4096)
+    for at, found in zip(parts["part"].to_pylist(), parts["bits"]):
+        bits[at] = np.frombuffer(found.as_buffer(), np.uint8)
+    return bits.reshape(-1)
+
+
+def bit_places(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return (pair_hashes(contexts, words) >> np.uint64(64 - PAIR_BITS)).view(np.int64)
 
 
 def score_texts(documents: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -286,45 +397,79 @@ def score_texts(documents: DataFrame, held_out: Column, id_column: str = "doc_id
     training = rows.where("NOT held_out").select("text")
     context = documents.sparkSession.sparkContext
     model = context.broadcast(sample_model(*symbol_counts(training)))
-    counts = materialize(word_counts(rows, model), "word_counts")
+    store_words, store_pairs = (in_turn(documents.sparkSession, name) for name in ("words", "pairs"))
+    counts = store_words(word_counts(rows, model))
+    model.destroy()
     tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
-    chances = pair_chances(materialize(word_pairs(rows), "pairs"), counts)
-    pairs = materialize(chances.join(counts.select("word", F.col("count").alias("times")), "word", "left").select(
-        "pair", "count", F.log10(F.coalesce("times", F.lit(0)) + 1).alias("gain"), F.log10("chance").alias("chance")), "pair_chances")
-    top = pairs.sort(F.desc("count"), "pair").limit(FREQUENT_PAIRS).toArrow().sort_by("pair")
-    frequent = context.broadcast(tuple(top[name].to_numpy() for name in ("pair", "gain", "chance")))
+    known = context.broadcast(np.sort(counts.where(frequent(counts, FREQUENT_WORDS)).select("word").toArrow()["word"].to_numpy()))
+    words, pairs, discount = sample_words(coded_words(counts, known), store_pairs(word_pairs(rows, known)), store_words, store_pairs)
+
+    # The last row of each table stands for words and pairs that are not in it.
+    top = words.where("word >= 0").toArrow().sort_by("word")
+    of_words = context.broadcast(tuple(np.append(top[name].to_numpy(), last) for name, last in (("count", 0), ("spare", 1.0), ("parent", 1.0))))
+    size = len(top) + 1
+    common = F.expr("context >= 0 AND word >= 0")
+    often = common & frequent(pairs, FREQUENT_PAIRS)
+    held = pairs.where(often).select((F.col("context") * size + F.col("word")).alias("pair"), "own").toArrow()
+    of_pairs = context.broadcast((held["pair"].to_numpy(), np.append(held["own"].to_numpy(), 0.0), pair_bits(pairs.where(common & ~often))))
     smoothed = np.log10(tokens + distinct + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, gains, chances = frequent.value
+        (times, spare, parent), (held, weights, bits) = of_words.value, of_pairs.value
+        gains, totals, index, held = np.log10(times + 1), np.log10(times + STRENGTH), pd.Index(known.value), pd.Index(held)
         for batch in batches:
-            found = []
-            for text in batch["text"].to_pylist():
-                words = pair_ids(word_ids(_normal(text)))[0]
-                at = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
-                hit = known[at] == words if len(known) else np.zeros(len(words), bool)
-                rare, times = np.unique(words[~hit], return_counts=True)
-                found.append((len(words), int((gains[at[hit]] > 0).sum()), float(gains[at[hit]].sum() - smoothed * len(words)),
-                              float(chances[at[hit]].sum()), rare, times))
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int32())]
-            columns = zip(*found) if found else [()] * len(kinds)
+            if not batch.num_rows:
+                continue
+            found, done = [], 0
+            for data, ends in groups(batch["text"].to_pylist()):
+                hashes, _, sizes = word_ids(data, ends)
+                words, contexts = with_contexts(hashes, index)
+                tested = np.repeat(batch["held_out"][done:done + len(ends)].to_numpy(zero_copy_only=False).astype(bool), sizes)
+                done += len(ends)
+                word, both = np.maximum(words, -1), (words >= 0) & (contexts >= 0)
+                first, second = np.where(both, contexts, -1), np.where(both, words, -1)
+                prior = spare[first] * parent[second]
+                at = held.get_indexer(np.where(both, first * size + second, -1))
+                own = np.where(at >= 0, weights[at], np.where(tested, 0.0, 1 - discount))
+                place = bit_places(first, second)
+                later = ~both | (at < 0) & (bits[place >> 3] >> (place & 7) & 1).astype(bool)
+                chance = np.where(later, 0.0, np.log10(own + prior)) - np.where(both, totals[first], 0.0)
+                by_text = lambda values: np.add.reduceat(values, np.cumsum(sizes) - sizes, dtype=np.result_type(values, np.int64))
+                found.append((sizes, by_text(times[word] > 0), by_text(gains[word]) - smoothed * sizes, by_text(chance), by_text(later),
+                              contexts[later], words[later], np.where(both, np.log10(prior), np.nan)[later].astype(np.float32)))
+            *sums, left, contexts, words, priors = map(np.concatenate, zip(*found))
+            starts = pa.array(np.append(0, np.cumsum(left)).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["held_out"], batch["text_key"], *(pa.array(column, kind) for column, kind in zip(columns, kinds))],
-                ["doc_id", "held_out", "text_key", "n_tokens", "n_known", "base_score", "score", "rare", "times"])
+                [batch["doc_id"], batch["held_out"], batch["text_key"], *map(pa.array, sums),
+                 *(pa.ListArray.from_arrays(starts, pa.array(values)) for values in (contexts, words, priors))],
+                ["doc_id", "held_out", "text_key", "n_tokens", "n_known", "base_score", "score", "contexts", "words", "priors"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    scored = materialize(rows.withColumn("text_key", F.xxhash64("doc_id", "text")).mapInArrow(
+    scored = store_words(rows.withColumn("text_key", F.xxhash64("doc_id", "held_out", "text")).mapInArrow(
         score, f"doc_id {kind}, held_out boolean, text_key long, n_tokens long, n_known long, base_score double, score double, "
-               "rare array<long>, times array<int>"), "scored")
-    # Rare pairs find their values by a join. Rows repeated whole share a text_key, so their sums are shared out again.
-    rare = scored.select("text_key", F.explode(F.arrays_zip("rare", "times")).alias("pair")).select(
-        "text_key", F.col("pair.rare").alias("pair"), F.col("pair.times").alias("times"))
-    sums = rare.join(pairs, "pair").groupBy("text_key").agg(
-        F.sum(F.when(F.col("gain") > 0, F.col("times")).otherwise(0)).alias("known"),
-        *(F.sum(F.col("times") * F.col(name)).alias(name) for name in ("gain", "chance")))
+               "contexts array<long>, words array<long>, priors array<float>"))
+    for values in (known, of_words, of_pairs):
+        values.destroy()
+    # The other pairs find their values by joins. Rows repeated whole share a text_key, so their sums are shared out again.
+    others = scored.select("text_key", "held_out", F.explode(F.arrays_zip("contexts", "words", "priors")).alias("pair")).select(
+        "text_key", "held_out", F.col("pair.contexts").alias("context"), F.col("pair.words").alias("word"), F.col("pair.priors").alias("prior"))
+    own = F.coalesce("own", F.when(F.col("held_out"), 0.0).otherwise(1 - discount))
+    with_own = lambda found, kept: found.join(pairs.where(kept).select("context", "word", "own"), ["context", "word"], "left")
+    total = lambda name, value: F.sum(value).alias(name)
+    again = with_own(others.where(common), common & ~often).groupBy("text_key").agg(
+        total("known", F.lit(0.0)), total("gain", F.lit(0.0)), total("chance", F.log10(own + F.pow(F.lit(10.0), "prior"))))
+    new = F.col("word") < 0
+    behind = words.select(F.col("word").alias("context"), "spare", F.col("count").alias("customers"))
+    rare = others.where(~common).drop("prior").join(words.select("word", "parent", "count"), "word").join(behind, "context").select(
+        "text_key", "held_out", "context", "word", (F.col("spare") * F.col("parent")).alias("prior"), "customers", F.when(new, F.col("count")).alias("count"))
+    rare = with_own(rare, ~common).groupBy("text_key").agg(
+        total("known", F.when(F.col("count") > 0, 1.0).otherwise(0.0)), total("gain", F.coalesce(F.log10(F.col("count") + 1), F.lit(0.0))),
+        total("chance", F.log10(own + F.col("prior")) - F.log10(F.col("customers") + STRENGTH)))
+    sums = materialize(again, "sums", keep_shuffles=False).unionByName(materialize(rare, "sums", keep_shuffles=False)).groupBy("text_key").agg(
+        *(total(name, F.col(name)) for name in ("known", "gain", "chance")))
     copies = scored.groupBy("text_key").agg(F.count("*").alias("copies"))
     more = copies.join(sums, "text_key").select("text_key", *((F.col(name) / F.col("copies")).alias(name) for name in ("known", "gain", "chance")))
     plus = lambda column, name: F.col(column) + F.coalesce(name, F.lit(0.0))
-    return scored.drop("rare", "times").join(more, "text_key", "left").select(
+    return scored.drop("contexts", "words", "priors").join(more, "text_key", "left").select(
         "doc_id", "held_out", "n_tokens", plus("n_known", "known").cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"), plus("base_score", "gain").alias("base_score"), plus("score", "chance").alias("score"))

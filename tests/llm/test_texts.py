@@ -123,6 +123,32 @@ def test_word_order_counts(spark):
     assert found[30].score > found[31].score + 5
 
 
+def test_pairs_with_one_customer_are_not_stored(spark):
+    texts = spark.createDataFrame([(False, "a b c a b"), (False, "c d"), (True, "c d x y")], "held_out boolean, text string")
+    known = [lm_scoring.word_ids(word.encode() + b" \n", np.array([3]))[0][0] for word in "abcdxy"]
+    pairs = lm_scoring.word_pairs(texts, spark.sparkContext.broadcast(np.array(known))).collect()
+    found = {("abcdxy"[row.context], "abcdxy"[row.word]): row["count"] for row in pairs if row.context >= 0 and row.word >= 0}
+    assert found == {("a", "b"): 2, ("c", "d"): 1}
+
+
+def test_rare_words_and_pairs_score_like_frequent_ones(spark, monkeypatch):
+    texts = [(at, f"the cat sat on a mat while it rained on day {at % 7} of w{at}") for at in range(40)]
+    score = lambda: {row.doc_id: row for row in lm_scoring.score_texts(
+        spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") % 5 == 2).collect()}
+    expected = score()
+    monkeypatch.setattr(lm_scoring, "FREQUENT_WORDS", 6)
+    monkeypatch.setattr(lm_scoring, "FREQUENT_PAIRS", 2)
+    found = score()
+    assert all(found[at].n_known == row.n_known and found[at].base_score == pytest.approx(row.base_score) for at, row in expected.items())
+    assert all(found[at].score == pytest.approx(row.score, rel=0.1) for at, row in expected.items())
+
+
+def test_steps_replace_what_they_no_longer_need(spark):
+    store = lm_scoring.in_turn(spark, "steps")
+    first, second, third = ({os.path.dirname(file) for file in store(spark.range(rows)).inputFiles()} for rows in (1, 2, 3))
+    assert first == third != second and len(first) == 1
+
+
 def test_unseen_words_have_the_probability_of_their_spelling(spark):
     texts = [*((at, "the other weather then gathered there") for at in range(30)), (30, "the thether"), (31, "the xqzjvkw"),
              (32, "the thetherthether"), (33, "the " + "thether" * 300)]
